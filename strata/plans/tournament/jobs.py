@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.relational import ordering
+from strata.operators import quality as Q
+from strata.plans.tournament import layers as L
 from strata.plans.tournament import matches as M
+from strata.plans.tournament import players as P
+from strata.plans.tournament.feeds import SILVER_OF_FEED
 from strata.session import lake_root
 from strata.sources.lake import Lake, RunStamp
+from strata.sources.tables import read_table
 
 GOLD_STAMP = "gold_created_date"
 
@@ -74,3 +79,127 @@ def run_match_details(spark: SparkSession, root: str) -> DataFrame:
     """The served match table, stored in gold."""
     table = M.match_details(M.played_matches(M.fixtures(spark, root)))
     return store(spark, table, "gold", "match_details", GOLD_STAMP)
+
+
+# -- layers ------------------------------------------------------------------------
+def _lake(spark: SparkSession) -> Lake:
+    return Lake(spark, lake_root(spark))
+
+
+def run_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the six feeds as bronze tables; one row per feed with the rows written."""
+    return L.counts_frame(spark, L.run_bronze(spark, root, _lake(spark), RunStamp.now()))
+
+
+def run_silver_transform(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feeds in bronze, then build the seven silver tables from bronze."""
+    lake, run = _lake(spark), RunStamp.now()
+    L.run_bronze(spark, root, lake, run)
+    return L.counts_frame(spark, L.run_silver(spark, lake, run))
+
+
+def run_gold_load(spark: SparkSession, root: str) -> DataFrame:
+    """Land bronze and silver, then build the nine gold tables from silver."""
+    lake, run = _lake(spark), RunStamp.now()
+    L.run_bronze(spark, root, lake, run)
+    L.run_silver(spark, lake, run)
+    return L.counts_frame(spark, L.run_gold(spark, lake, run))
+
+
+def run_tournament_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the 22 tournament tables, reported as rows per table."""
+    return L.refresh(spark, root, _lake(spark))
+
+
+def _silver_job(feed: str):
+    table = SILVER_OF_FEED[feed][0]
+
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        run = RunStamp.now()
+        silver = L.silver_frame(L.bronze_frame(read_table(spark, root, feed), run), feed, run)
+        lake = _lake(spark)
+        lake.write(silver, "silver", table, run)
+        return lake.read("silver", table)
+
+    job.__name__ = f"run_{table}"
+    job.__doc__ = f"The silver table {table}: {feed} renamed to readable columns, still text, stored in silver."
+    return job
+
+
+run_player_standard = _silver_job("player_standard_feed")
+run_player_shooting = _silver_job("player_shooting_feed")
+run_player_playing_time = _silver_job("player_playing_time_feed")
+run_player_miscellaneous = _silver_job("player_misc_feed")
+run_player_goalkeeping = _silver_job("goalkeeping_feed")
+run_match_fixtures = _silver_job("fixture_feed")
+
+
+def run_dim_player(spark: SparkSession, root: str) -> DataFrame:
+    """The player dimension from the standard feed, stored in silver."""
+    run = RunStamp.now()
+    table = L.dim_player(read_table(spark, root, "player_standard_feed"), run)
+    lake = _lake(spark)
+    lake.write(table, "silver", "dim_player", run)
+    return lake.read("silver", "dim_player")
+
+
+def run_duplicate_player_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Player ids listed more than once in any of the five player feeds."""
+    feeds = ["player_standard_feed", "player_shooting_feed", "player_playing_time_feed",
+             "player_misc_feed", "goalkeeping_feed"]
+    parts = [Q.repeated_keys(read_table(spark, root, feed), "player_id", feed) for feed in feeds]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# -- players -------------------------------------------------------------------------
+def _feeds_fact(spark: SparkSession, root: str) -> DataFrame:
+    return P.player_fact_from_feeds(*(read_table(spark, root, f) for f in (
+        "player_standard_feed", "player_shooting_feed", "player_playing_time_feed", "player_misc_feed")))
+
+
+def run_fact_player_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """The wide player fact, all text, stored in gold."""
+    return store(spark, _feeds_fact(spark, root), "gold", "fact_player_statistics", GOLD_STAMP)
+
+
+def run_typed_players(spark: SparkSession, root: str) -> DataFrame:
+    """The player fact with counts and rates typed."""
+    return P.typed_players(_feeds_fact(spark, root))
+
+
+def run_top_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Goal-scoring leaderboard, stored in gold."""
+    table = P.top_scorers(P.typed_players(_feeds_fact(spark, root)))
+    return store(spark, table, "gold", "top_scorers", GOLD_STAMP, P.TOP_SCORERS_ORDER)
+
+
+def run_top_assists(spark: SparkSession, root: str) -> DataFrame:
+    """Assist leaderboard, stored in gold."""
+    table = P.top_assists(P.typed_players(_feeds_fact(spark, root)))
+    return store(spark, table, "gold", "top_assists", GOLD_STAMP, P.TOP_ASSISTS_ORDER)
+
+
+def run_player_offensive_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Offensive ranking of all players, stored in gold."""
+    table = P.offensive_ranking(P.typed_players(_feeds_fact(spark, root)))
+    return store(spark, table, "gold", "player_offensive_ranking", GOLD_STAMP, P.OFFENSIVE_ORDER)
+
+
+def run_player_defensive_discipline(spark: SparkSession, root: str) -> DataFrame:
+    """Defensive-action and discipline-risk ranking, stored in gold."""
+    table = P.defensive_discipline(P.typed_players(_feeds_fact(spark, root)))
+    return store(spark, table, "gold", "player_defensive_discipline", GOLD_STAMP, P.DEFENSIVE_ORDER)
+
+
+def run_typed_goalkeepers(spark: SparkSession, root: str) -> DataFrame:
+    """Goalkeeping statistics with counts and rates typed."""
+    return P.keepers_from_feed(read_table(spark, root, "goalkeeping_feed"))
+
+
+def run_goalkeeper_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Goalkeeper ranking, stored in gold."""
+    table = P.goalkeeper_ranking(P.keepers_from_feed(read_table(spark, root, "goalkeeping_feed")))
+    return store(spark, table, "gold", "goalkeeper_ranking", GOLD_STAMP, P.KEEPER_ORDER)
