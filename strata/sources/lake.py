@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold")  # the tournament layers; other jobs add their own
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,8 @@ class Lake:
 
     # -- paths -----------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
-        if layer not in LAYERS and not layer.startswith("_"):
-            raise ValueError(f"unknown layer {layer!r}")
+        if not (layer.replace("_", "").isalnum() and name.replace("_", "").isalnum()):
+            raise ValueError(f"layer and table names must be simple identifiers: {layer!r}, {name!r}")
         return f"{self.root}/{layer}/{name}"
 
     def _fs(self, path: str):
@@ -90,15 +90,18 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))
 
-    def write(self, df: DataFrame, layer: str, name: str, run: RunStamp, partition_by: list[str] | None = None) -> int:
+    def write(self, df: DataFrame, layer: str, name: str, run: RunStamp, partition_by: list[str] | None = None,
+              metrics: list | None = None) -> int | dict:
         """Replace ``layer.name`` with ``df`` and return the number of rows written.
 
-        The count is observed while the rows are written, so it costs no extra scan.
+        The count, and any extra aggregate ``metrics`` (then a dict is returned), are
+        observed while the rows are written, so they cost no extra scan.
         """
         observation = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"), *(metrics or []))
         writer = counted.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.table_dir(layer, name)}/{run.tag}")
-        return int(observation.get["rows"])
+        observed = observation.get
+        return dict(observed) if metrics else int(observed["rows"])
