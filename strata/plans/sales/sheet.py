@@ -7,12 +7,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import aggregates as A
 from strata.operators.relational import slice_by
+from strata.sources.csv import conform_types, read_csv
 from strata.sources.tables import read_table
 
 SHEET_COLUMNS = ["record_id", "sale_date", "product", "category", "country", "region", "seller", "quantity", "price"]
+SHEET_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("sale_date", T.DateType()),
+    *[T.StructField(c, T.StringType()) for c in ["product", "category", "country", "region", "seller"]],
+    T.StructField("quantity", T.IntegerType()), T.StructField("price", T.IntegerType()),
+])
 DEFAULT_CATEGORY = "Computo"
 DEFAULT_REGIONS = ("Norte", "Sur")
 DEFAULT_YEAR, DEFAULT_COUNTRY = 2025, "Mexico"
@@ -22,6 +29,15 @@ def sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sale_records")
 
 
+def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the sheet from headered CSV with types inferred from the values, then cast to the sheet's types.
+
+    Inference costs one extra pass over the files; where it picks another type than the
+    sheet's (int for record_id, say), the column is cast.
+    """
+    return conform_types(read_csv(spark, path, infer=True), SHEET_SCHEMA)
+
+
 def in_year(year: int):
     """Sale date within ``year``, as a date range so the Parquet scan can skip row groups."""
     return (F.col("sale_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("sale_date") < F.lit(dt.date(year + 1, 1, 1)))

@@ -17,14 +17,39 @@ FEEDS = (
     "goalkeeping_feed",
 )
 
-# Raw header of each feed column, in the export's column order. The goalkeeping
-# sheet repeats 'Save%' (shots saved, then penalties saved).
+# Raw header of each feed column, in the export's column order. Sheets repeat some
+# headers: the standard sheet has 'Gls', 'Ast', 'G+A' and 'G-PK' twice (totals, then
+# per-90 rates) and the goalkeeping sheet 'Save%' twice (shots, then penalties).
+_COMMON_HEAD = [("player", "Player"), ("pos", "Pos"), ("squad", "Squad"), ("age", "Age"), ("born", "Born")]
 RAW_HEADERS = {
     "fixture_feed": [
         ("round", "Round"), ("wk", "Wk"), ("day", "Day"), ("date", "Date"), ("time", "Time"),
         ("home", "Home"), ("score", "Score"), ("away", "Away"), ("attendance", "Attendance"),
         ("venue", "Venue"), ("referee", "Referee"), ("match_report", "MatchReport"), ("notes", "Notes"),
     ],
+    "player_standard_feed": [
+        ("rk", "Rk"), ("player", "Player"), ("pos", "Pos"), ("squad", "Squad"), ("age", "Age"), ("club", "Club"),
+        ("born", "Born"), ("mp", "MP"), ("starts", "Starts"), ("min", "Min"), ("n90s", "90s"), ("gls", "Gls"),
+        ("ast", "Ast"), ("g_a", "G+A"), ("g_pk", "G-PK"), ("pk", "PK"), ("pkatt", "PKatt"), ("crdy", "CrdY"),
+        ("crdr", "CrdR"), ("gls_90", "Gls"), ("ast_90", "Ast"), ("g_a_90", "G+A"), ("g_pk_90", "G-PK"),
+        ("g_a_pk_90", "G+A-PK"), ("matches", "Matches"), ("player_id", "-9999"),
+    ],
+    "player_shooting_feed": _COMMON_HEAD + [
+        ("n90s", "90s"), ("gls", "Gls"), ("sh", "Sh"), ("sot", "SoT"), ("sot_pct", "SoT%"), ("sh_90", "Sh/90"),
+        ("sot_90", "SoT/90"), ("g_sh", "G/Sh"), ("g_sot", "G/SoT"), ("pk", "PK"), ("pkatt", "PKatt"),
+        ("matches", "Matches"), ("player_id", "-9999"),
+    ],
+    "player_playing_time_feed": _COMMON_HEAD + [
+        ("mp", "MP"), ("min", "Min"), ("mn_mp", "Mn/MP"), ("min_pct", "Min%"), ("n90s", "90s"),
+        ("starts", "Starts"), ("mn_start", "Mn/Start"), ("compl", "Compl"), ("subs", "Subs"), ("mn_sub", "Mn/Sub"),
+        ("unsub", "unSub"), ("ppm", "PPM"), ("ong", "onG"), ("onga", "onGA"), ("plus_minus", "+/-"),
+        ("plus_minus_90", "+/-90"), ("on_off", "On-Off"), ("matches", "Matches"), ("player_id", "-9999"),
+    ],
+    "player_misc_feed": _COMMON_HEAD + [
+        ("n90s", "90s"), ("crdy", "CrdY"), ("crdr", "CrdR"), ("crd2y", "2CrdY"), ("fls", "Fls"), ("fld", "Fld"),
+        ("off", "Off"), ("crs", "Crs"), ("intercepts", "Int"), ("tklw", "TklW"), ("pkwon", "PKwon"),
+        ("pkcon", "PKcon"), ("og", "OG"), ("matches", "Matches"), ("player_id", "-9999"),
+    ],
     "goalkeeping_feed": [
         ("rk", "Rk"), ("player", "Player"), ("pos", "Pos"), ("squad", "Squad"), ("age", "Age"),
         ("club", "Club"), ("born", "Born"), ("mp", "MP"), ("starts", "Starts"), ("min", "Min"),
@@ -35,6 +60,17 @@ RAW_HEADERS = {
     ],
 }
 
+
+def feed_columns(feed: str) -> list[str]:
+    """The feed's column names, in export order."""
+    return [name for name, _ in RAW_HEADERS[feed]]
+
+
+def raw_header(feed: str) -> list[str]:
+    """The feed's exported header line, repeated names included."""
+    return [header for _, header in RAW_HEADERS[feed]]
+
+
 # Silver column maps: feed column -> readable silver column, in silver order.
 STANDARD = [
     ("rk", "ranking"), ("player", "player_name"), ("pos", "player_position"), ("squad", "national_team"),
@@ -109,3 +145,22 @@ DIM_PLAYER = [
     ("player_id", "player_id"), ("player", "player_name"), ("pos", "player_position"),
     ("squad", "national_team"), ("club", "player_club"), ("age", "player_age"), ("born", "birth_year"),
 ]
+
+
+def read_feed_csv(spark, path: str, feed: str):
+    """Read a raw feed exported as headered CSV: every column text, under the feed's column names.
+
+    Spark tells repeated header names apart by appending the column's position
+    ('Save%15', 'Save%25'); the header is checked against the export's, position by
+    position, and the columns are then renamed in order.
+    """
+    from strata.sources.csv import read_csv, rename_by_position
+
+    df = read_csv(spark, path)
+    expected = raw_header(feed)
+    if len(df.columns) != len(expected):
+        raise ValueError(f"{feed}: expected {len(expected)} columns, found {len(df.columns)}")
+    for i, (found, wanted) in enumerate(zip(df.columns, expected)):
+        if found not in (wanted, f"{wanted}{i}"):
+            raise ValueError(f"{feed}: column {i} is {found!r}, expected {wanted!r}")
+    return rename_by_position(df, feed_columns(feed))

@@ -145,9 +145,7 @@ def run_dim_player(spark: SparkSession, root: str) -> DataFrame:
 
 def run_duplicate_player_ids(spark: SparkSession, root: str) -> DataFrame:
     """Player ids listed more than once in any of the five player feeds."""
-    feeds = ["player_standard_feed", "player_shooting_feed", "player_playing_time_feed",
-             "player_misc_feed", "goalkeeping_feed"]
-    parts = [Q.repeated_keys(read_table(spark, root, feed), "player_id", feed) for feed in feeds]
+    parts = [Q.repeated_keys(read_table(spark, root, feed), "player_id", feed) for feed in L.PLAYER_FEEDS]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -129,3 +129,40 @@ def refresh(spark: SparkSession, root: str, lake: Lake, run: RunStamp | None = N
     return (counts_frame(spark, bronze, "bronze")
             .unionByName(counts_frame(spark, silver, "silver"))
             .unionByName(counts_frame(spark, gold, "gold")))
+
+
+# -- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+def _counts_sql(pairs: list[tuple[str, str]], layer: str | None = None) -> str:
+    lead = f"'{layer}' AS layer, " if layer else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {lead}'{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({source})"
+        for name, source in pairs)
+
+
+def _gold_sources() -> list[tuple[str, str]]:
+    return [
+        ("fact_player_statistics", P.FACT_PLAYER_STATISTICS_SQL), ("top_scorers", P.TOP_SCORERS_SQL),
+        ("top_assists", P.TOP_ASSISTS_SQL), ("player_offensive_ranking", P.PLAYER_OFFENSIVE_RANKING_SQL),
+        ("player_defensive_discipline", P.PLAYER_DEFENSIVE_DISCIPLINE_SQL),
+        ("goalkeeper_ranking", P.GOALKEEPER_RANKING_SQL), ("team_performance", M.TEAM_PERFORMANCE_SQL),
+        ("tournament_summary", M.TOURNAMENT_SUMMARY_SQL), ("match_details", M.MATCH_DETAILS_SQL),
+    ]
+
+
+_BRONZE = [(feed, f"SELECT * FROM {feed}") for feed in FEEDS]
+_SILVER = [(SILVER_OF_FEED[feed][0], f"SELECT * FROM {feed}") for feed in FEEDS] + [
+    ("dim_player", "SELECT DISTINCT player_id, player, pos, squad, club, age, born FROM player_standard_feed")]
+
+BRONZE_INGEST_SQL = _counts_sql(_BRONZE)
+SILVER_TRANSFORM_SQL = _counts_sql(_SILVER)
+GOLD_LOAD_SQL = _counts_sql(_gold_sources())
+TOURNAMENT_REFRESH_SQL = "\nUNION ALL\n".join(
+    [_counts_sql(_BRONZE, "bronze"), _counts_sql(_SILVER, "silver"), _counts_sql(_gold_sources(), "gold")])
+
+PLAYER_FEEDS = ["player_standard_feed", "player_shooting_feed", "player_playing_time_feed", "player_misc_feed",
+                "goalkeeping_feed"]
+DUPLICATE_PLAYER_IDS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{feed}' AS feed, r.player_id, r.rows, d.distinct_rows FROM
+  (SELECT player_id, CAST(count(*) AS BIGINT) AS rows FROM {feed} GROUP BY player_id HAVING count(*) > 1) r
+  JOIN (SELECT player_id, CAST(count(*) AS BIGINT) AS distinct_rows FROM (SELECT DISTINCT * FROM {feed})
+        GROUP BY player_id) d ON r.player_id IS NOT DISTINCT FROM d.player_id""" for feed in PLAYER_FEEDS)
