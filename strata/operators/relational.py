@@ -56,6 +56,24 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
     return df.withColumns({c: CASTS[t](_c(c)) for c, t in types.items()})
 
 
+def with_literal(df: DataFrame, name: str, value) -> DataFrame:
+    """Add a constant column."""
+    return df.withColumn(name, F.lit(value))
+
+
+def stamp(df: DataFrame, name: str, ts) -> DataFrame:
+    """Add a processing-time column; pass one timestamp per run so every table of the run agrees."""
+    return df.withColumn(name, F.lit(ts).cast("timestamp"))
+
+
+def require(df: DataFrame, columns: Sequence[str], present: bool = True) -> DataFrame:
+    """Rows where every listed column is present (or, with ``present=False``, where any is NULL)."""
+    test = F.lit(True)
+    for c in columns:
+        test = test & _c(c).isNotNull()
+    return df.filter(test if present else ~test)
+
+
 def slice_by(df: DataFrame, **params) -> DataFrame:
     """Keep rows equal to each scalar parameter, or in each list parameter (AND of all).
 

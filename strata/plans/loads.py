@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.text import parse_date_formats
 from strata.operators import quality as Q
+from strata.sources.csv import read_csv
 from strata.sources.tables import read_table
 
 LOG_COLUMNS = ["load_id", "load_date", "country", "file_name", "records", "status"]
@@ -22,6 +24,30 @@ STATUSES = ["OK", "ERROR"]
 HIGH_VOLUME_THRESHOLD = 20000
 
 
+# The log's declared schema: the load id is required, every other field may be missing.
+LOG_SCHEMA = T.StructType([
+    T.StructField("load_id", T.LongType(), nullable=False),
+    T.StructField("load_date", T.StringType()), T.StructField("country", T.StringType()),
+    T.StructField("file_name", T.StringType()), T.StructField("records", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the log from headered CSV under its declared schema (no inference pass).
+
+    File sources do not enforce non-nullable fields; ``required_nulls`` reports them.
+    """
+    return read_csv(spark, path, schema=LOG_SCHEMA)
+
+
+def required_nulls(df: DataFrame, schema: T.StructType = LOG_SCHEMA) -> DataFrame:
+    """(column_name, null_count) for the schema's non-nullable fields, in one pass."""
+    required = [f.name for f in schema.fields if not f.nullable]
+    report = Q.check_contract(df.select(*required), required)
+    return report.select("column_name", "null_count")
+
+
 def load_log_rules() -> list[Q.Rule]:
     """The five load-log rules, in gate order."""
     return [
@@ -163,3 +189,27 @@ LOADS_BY_DAY_SQL = (f"SELECT {_SQL_DATE} AS load_day, CAST(count(*) AS BIGINT) A
                     "GROUP BY load_day ORDER BY load_day NULLS FIRST")
 HIGH_VOLUME_COUNTRIES_SQL = ("SELECT country, CAST(sum(records) AS BIGINT) AS total_records FROM load_log "
                              "GROUP BY country HAVING sum(records) > 20000 ORDER BY total_records DESC, country")
+
+
+# -- single-operator views of the log ----------------------------------------------------------------
+def run_null_column_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every load with the names of its empty (NULL) columns, in column order; '' when complete."""
+    from strata.functions.columns import null_column_names
+
+    return log_table(spark, root).select("load_id", null_column_names(EXPECTED_COLUMNS).alias("missing_columns"))
+
+
+def run_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Store the log, then replace it with its enriched form; the stored table takes the new schema."""
+    from strata.session import lake_root
+    from strata.sources.lake import Lake, RunStamp
+
+    lake = Lake(spark, lake_root(spark))
+    lake.write(log_table(spark, root), "silver", "load_log", RunStamp.now())
+    lake.write(enriched(lake.read("silver", "load_log")), "silver", "load_log", RunStamp.now())
+    return lake.read("silver", "load_log")
+
+
+NULL_COLUMN_NAMES_SQL = ("SELECT load_id, concat_ws(', ', " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in EXPECTED_COLUMNS) + ") AS missing_columns FROM load_log")
+TABLE_OVERWRITE_SQL = LOADS_ENRICHED_SQL

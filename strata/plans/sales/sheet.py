@@ -236,3 +236,108 @@ DISTINCT_PRODUCTS_PER_SELLER_SQL = """
 SELECT seller, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT product) AS BIGINT) AS distinct_products
 FROM sale_records GROUP BY seller
 """
+
+
+# -- single-operator views of the sheet -------------------------------------------------------
+PRICE_THRESHOLD = 1000
+
+
+def run_project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Pick, order and alias columns: one projection, pruned at the scan."""
+    return sheet(spark, root).select(F.col("record_id").alias("line_id"), "seller", "product", "quantity",
+                                     F.col("price").alias("unit_price"))
+
+
+def run_literal_column(spark: SparkSession, root: str) -> DataFrame:
+    """Every line with a constant column naming the sheet it came from."""
+    from strata.operators.relational import with_literal
+
+    return with_literal(sheet(spark, root), "source_table", "sale_records")
+
+
+def run_filter_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with a unit price above 1000 (NULL prices never pass)."""
+    return sheet(spark, root).filter(F.col("price") > PRICE_THRESHOLD)
+
+
+def run_filter_parameter(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Lines of one chosen country, exact text."""
+    return slice_by(sheet(spark, root), country=country)
+
+
+def run_filter_in_list(spark: SparkSession, root: str, regions: Sequence[str] = DEFAULT_REGIONS) -> DataFrame:
+    """Lines of a chosen list of regions."""
+    return slice_by(sheet(spark, root), region=list(regions))
+
+
+def run_filter_conjunction(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, country: str = DEFAULT_COUNTRY,
+                           category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Lines matching a year, a country and a category at once."""
+    return slice_by(sheet(spark, root).filter(in_year(year)), country=country, category=category)
+
+
+def run_group_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per seller."""
+    return sheet(spark, root).groupBy("seller").agg(F.sum(F.col("quantity").cast("long")).alias("units"))
+
+
+def run_group_count(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per category."""
+    return sheet(spark, root).groupBy("category").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def run_group_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean unit price per category, NULL prices skipped."""
+    return sheet(spark, root).groupBy("category").agg(F.avg("price").alias("average_price"))
+
+
+def run_group_min_max(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest and dearest unit price per category."""
+    return sheet(spark, root).groupBy("category").agg(F.min("price").alias("min_price"),
+                                                      F.max("price").alias("max_price"))
+
+
+def run_sort_single_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every line, dearest unit price first (NULL prices last)."""
+    return sheet(spark, root).orderBy(F.col("price").desc_nulls_last())
+
+
+def run_sort_multi_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every line by country ascending, then price descending, then line id."""
+    return sheet(spark, root).orderBy(F.col("country").asc(), F.col("price").desc_nulls_last(),
+                                      F.col("record_id").asc())
+
+
+def run_limit_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first 20 lines by line id (a bounded top-n, never a full sort)."""
+    from strata.operators.relational import top_k
+
+    return top_k(sheet(spark, root), [F.col("record_id").asc()], n)
+
+
+def run_profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The column profile plus approximate quartiles of the numeric columns."""
+    df = sheet(spark, root)
+    numeric = ["record_id", "quantity", "price"]
+    quarts = A.quartiles(df, numeric).select(
+        "column_name", *[F.col(c).cast("string").alias(c) for c in ("p25", "p50", "p75")])
+    return describe(df).join(quarts, "column_name", "left").select(
+        "column_name", "non_null", "mean", "stddev", "min_value", "p25", "p50", "p75", "max_value")
+
+
+PROJECT_COLUMNS_SQL = ("SELECT record_id AS line_id, seller, product, quantity, price AS unit_price "
+                       "FROM sale_records")
+LITERAL_COLUMN_SQL = "SELECT *, 'sale_records' AS source_table FROM sale_records"
+FILTER_COMPARE_SQL = "SELECT * FROM sale_records WHERE price > 1000"
+FILTER_PARAMETER_SQL = "SELECT * FROM sale_records WHERE country = 'Mexico'"
+FILTER_IN_LIST_SQL = "SELECT * FROM sale_records WHERE region IN ('Norte', 'Sur')"
+FILTER_CONJUNCTION_SQL = ("SELECT * FROM sale_records WHERE year(sale_date) = 2025 AND country = 'Mexico' "
+                          "AND category = 'Computo'")
+GROUP_SUM_SQL = "SELECT seller, CAST(sum(quantity) AS BIGINT) AS units FROM sale_records GROUP BY seller"
+GROUP_COUNT_SQL = "SELECT category, CAST(count(*) AS BIGINT) AS lines FROM sale_records GROUP BY category"
+GROUP_AVG_SQL = "SELECT category, CAST(avg(price) AS DOUBLE) AS average_price FROM sale_records GROUP BY category"
+GROUP_MIN_MAX_SQL = ("SELECT category, min(price) AS min_price, max(price) AS max_price FROM sale_records "
+                     "GROUP BY category")
+SORT_SINGLE_KEY_SQL = "SELECT * FROM sale_records ORDER BY price DESC NULLS LAST"
+SORT_MULTI_KEY_SQL = "SELECT * FROM sale_records ORDER BY country NULLS FIRST, price DESC NULLS LAST, record_id"
+LIMIT_ROWS_SQL = "SELECT * FROM sale_records ORDER BY record_id LIMIT 20"

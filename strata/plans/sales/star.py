@@ -342,6 +342,12 @@ SELECT customer_id, trim(customer_name) || ' #' || CAST(customer_id AS VARCHAR)
        lower(trim(customer_name)) AS normalized_name FROM buyers
 """
 
+JOIN_INNER_SQL = f"SELECT {_SALE}, b.customer_name FROM sale_fact f JOIN buyers b ON f.customer_id = b.customer_id"
+JOIN_LEFT_SQL = f"SELECT {_SALE}, b.customer_name FROM sale_fact f LEFT JOIN buyers b ON f.customer_id = b.customer_id"
+TOP_K_SQL = f"""
+SELECT * FROM ({SALES_BY_CUSTOMER_SQL}) ORDER BY amount DESC NULLS LAST, customer_name ASC NULLS LAST LIMIT 10
+"""
+
 FIRST_NONPOSITIVE_SALE_SQL = f"""
 SELECT {', '.join(SALE_COLUMNS)} FROM sale_fact WHERE quantity <= 0 ORDER BY sale_id LIMIT 1
 """

@@ -17,7 +17,7 @@ from strata.operators import quality as Q
 from strata.plans.tournament import layers as L
 from strata.plans.tournament import matches as M
 from strata.plans.tournament import players as P
-from strata.plans.tournament.feeds import SILVER_OF_FEED
+from strata.plans.tournament.feeds import FIXTURES, SILVER_OF_FEED
 from strata.session import lake_root
 from strata.sources.lake import Lake, RunStamp
 from strata.sources.tables import read_table
@@ -201,3 +201,121 @@ def run_goalkeeper_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Goalkeeper ranking, stored in gold."""
     table = P.goalkeeper_ranking(P.keepers_from_feed(read_table(spark, root, "goalkeeping_feed")))
     return store(spark, table, "gold", "goalkeeper_ranking", GOLD_STAMP, P.KEEPER_ORDER)
+
+
+# -- single-operator views of the tournament -------------------------------------------------------
+# Rounds of the tournament in playing order, as a literal lookup (7 rows).
+ROUND_ORDER = [
+    ("Group stage", 1), ("Round of 32", 2), ("Round of 16", 3), ("Quarter-finals", 4),
+    ("Semi-finals", 5), ("Third-place match", 6), ("Final", 7),
+]
+
+
+def round_lookup(spark: SparkSession) -> DataFrame:
+    """The round order as a small dimension built from literal rows."""
+    return spark.createDataFrame(ROUND_ORDER, "tournament_round string, round_order int")
+
+
+def run_inline_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Played matches and goals per round, with each round's place in the tournament from a literal lookup.
+
+    The lookup has a fixed, known size, so it is broadcast; unknown rounds keep a NULL order.
+    """
+    per_round = M.played_matches(M.fixtures(spark, root)).groupBy("tournament_round").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum(F.col("home_goals") + F.col("away_goals")).cast("long").alias("goals"))
+    joined = per_round.join(F.broadcast(round_lookup(spark)), "tournament_round", "left")
+    return joined.select("round_order", "tournament_round", "matches", "goals").orderBy(
+        F.col("round_order").asc_nulls_last(), "tournament_round")
+
+
+def run_conditional_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Home wins, away wins and draws per round, each counted as its own column in one pass."""
+    played = M.played_matches(M.fixtures(spark, root))
+    return played.groupBy("tournament_round").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("match_result") == "Home Win").alias("home_wins"),
+        F.count_if(F.col("match_result") == "Away Win").alias("away_wins"),
+        F.count_if(F.col("match_result") == "Draw").alias("draws"))
+
+
+def run_audit_stamp(spark: SparkSession, root: str) -> DataFrame:
+    """Fixture rows stamped with the run's processing time (one value for the whole run)."""
+    from strata.operators.relational import stamp
+
+    return stamp(M.fixtures(spark, root), "created_date", RunStamp.now().ts)
+
+
+def run_filter_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Fixture rows with both sides and a score present (unplayed and separator rows go)."""
+    from strata.operators.relational import require
+
+    return require(M.fixtures(spark, root), ["home_team", "away_team", "final_score"])
+
+
+def run_union_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """One roster of outfield players and goalkeepers, columns matched by name, repeats kept."""
+    outfield = read_table(spark, root, "player_standard_feed").select(
+        "player_id", F.col("player").alias("player_name"), F.col("squad").alias("national_team"),
+        F.lit("outfield").alias("role"))
+    keepers = read_table(spark, root, "goalkeeping_feed").select(
+        F.lit("goalkeeper").alias("role"), F.col("squad").alias("national_team"),
+        F.col("player").alias("player_name"), "player_id")
+    return outfield.unionByName(keepers)
+
+
+def run_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Land the fixture feed in bronze and scan the stored table back by layer and name."""
+    lake, run = _lake(spark), RunStamp.now()
+    lake.write(L.bronze_frame(read_table(spark, root, "fixture_feed"), run), "bronze", "fixture_feed", run)
+    return lake.read("bronze", "fixture_feed")
+
+
+def run_layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the tournament lake, then count the rows of every table it holds, layer by layer."""
+    lake = Lake(spark, f"{lake_root(spark)}/audited-{RunStamp.now().tag}")
+    L.refresh(spark, root, lake)
+    return lake.audit()
+
+
+SOURCE_TABLES = L.FEEDS + ("sale_fact", "buyers", "products", "buyer_regions", "sale_records", "load_log")
+
+
+def run_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every source table, in one job."""
+    parts = [read_table(spark, root, t).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(t).alias("table_name"), "rows") for t in SOURCE_TABLES]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+INLINE_LOOKUP_SQL = f"""
+SELECT o.round_order, p.tournament_round, CAST(count(*) AS BIGINT) AS matches,
+       CAST(sum(home_goals + away_goals) AS BIGINT) AS goals
+FROM ({M.PLAYED_MATCHES_ALL_SQL}) p
+LEFT JOIN (VALUES {", ".join(f"('{r}', {o})" for r, o in ROUND_ORDER)}) o(tournament_round, round_order)
+  ON p.tournament_round = o.tournament_round
+GROUP BY o.round_order, p.tournament_round
+"""
+
+CONDITIONAL_COUNTS_SQL = f"""
+SELECT tournament_round, CAST(count(*) AS BIGINT) AS matches,
+  CAST(count(*) FILTER (WHERE match_result = 'Home Win') AS BIGINT) AS home_wins,
+  CAST(count(*) FILTER (WHERE match_result = 'Away Win') AS BIGINT) AS away_wins,
+  CAST(count(*) FILTER (WHERE match_result = 'Draw') AS BIGINT) AS draws
+FROM ({M.PLAYED_MATCHES_ALL_SQL}) GROUP BY tournament_round
+"""
+
+FILTER_NULLS_SQL = ("SELECT " + ", ".join(f"{src} AS {dst}" for src, dst in FIXTURES)
+                    + " FROM fixture_feed WHERE home IS NOT NULL AND away IS NOT NULL AND score IS NOT NULL")
+
+UNION_BY_NAME_SQL = """
+SELECT player_id, player AS player_name, squad AS national_team, 'outfield' AS role FROM player_standard_feed
+UNION ALL
+SELECT player_id, player, squad, 'goalkeeper' FROM goalkeeping_feed
+"""
+
+ROW_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in SOURCE_TABLES)

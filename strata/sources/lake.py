@@ -12,6 +12,7 @@ retention is left to the operator of the storage.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -35,7 +36,8 @@ class RunStamp:
 
     @staticmethod
     def at(ts: _dt.datetime) -> "RunStamp":
-        return RunStamp(ts, ts.strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:8])
+        """A run at ``ts``. Version names sort by run time, then by creation time."""
+        return RunStamp(ts, f"{ts:%Y%m%dT%H%M%SZ}-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}")
 
     def column(self):
         """The run timestamp as a literal column."""
@@ -90,6 +92,28 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of the tables of ``layer`` that have a committed version."""
+        fs, base = self._fs(f"{self.root}/{layer}")
+        if not fs.exists(base):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
+        return sorted(n for n in names if self.versions(layer, n))
+
+    def audit(self, layers: list[str] | None = None) -> DataFrame:
+        """(layer, table_name, rows) of the current version of every table, in one Spark job."""
+        parts = [
+            self.read(layer, name).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
+            for layer in (layers or list(LAYERS)) for name in self.tables(layer)
+        ]
+        if not parts:
+            raise FileNotFoundError(f"no tables under {self.root}")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def write(self, df: DataFrame, layer: str, name: str, run: RunStamp, partition_by: list[str] | None = None,
               metrics: list | None = None) -> int | dict:
         """Replace ``layer.name`` with ``df`` and return the number of rows written.
