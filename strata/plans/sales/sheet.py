@@ -67,17 +67,18 @@ def domains(df: DataFrame) -> DataFrame:
 def check_choices(df: DataFrame, year: int, country: str, category: str) -> None:
     """Raise ValueError unless year, country and category are all offered by ``domains``.
 
-    Only the (at most three) matching choice rows reach the driver.
+    A value is offered exactly when some row holds it, so one global aggregation (no
+    shuffle, three pruned columns) answers all three questions; one row reaches the driver.
     """
-    wanted = {("year", str(year)), ("country", country), ("category", category)}
-    hits = domains(df).filter(
-        ((F.col("column_name") == "year") & (F.col("value") == str(year)))
-        | ((F.col("column_name") == "country") & (F.col("value") == country))
-        | ((F.col("column_name") == "category") & (F.col("value") == category))
-    ).select("column_name", "value").collect()
-    missing = wanted - {(r[0], r[1]) for r in hits}
+    found = df.agg(
+        F.max(F.year("sale_date") == F.lit(year)).alias("year"),
+        F.max(F.col("country") == F.lit(country)).alias("country"),
+        F.max(F.col("category") == F.lit(category)).alias("category"),
+    ).collect()[0]
+    missing = [(name, value) for name, value in (("year", year), ("country", country), ("category", category))
+               if not found[name]]
     if missing:
-        raise ValueError(f"not among the offered choices: {sorted(missing)}")
+        raise ValueError(f"not among the offered choices: {missing}")
 
 
 def seller_report(df: DataFrame, year: int = DEFAULT_YEAR, country: str = DEFAULT_COUNTRY,
