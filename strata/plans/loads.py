@@ -109,6 +109,20 @@ run_rule_positive = _rule_job("positive_records")
 run_rule_allowed_status = _rule_job("allowed_status")
 
 
+def load_if_valid(log: DataFrame, lake, run, fail_fast: bool = True) -> int:
+    """Validate the log and store it in silver only if every rule passes; returns rows stored.
+
+    With ``fail_fast`` the first broken rule stops the load; otherwise one error names
+    every broken rule. Nothing is written when the load stops.
+    """
+    report = Q.validate(log, load_log_rules())
+    if fail_fast:
+        Q.gate(report)
+    else:
+        Q.enforce(report)
+    return lake.write(log, "silver", "load_log", run)
+
+
 def run_load_log_validation(spark: SparkSession, root: str) -> DataFrame:
     """Violations of each rule from one pass; ``strata.operators.quality.enforce`` raises on it."""
     return Q.validate(log_table(spark, root), load_log_rules())

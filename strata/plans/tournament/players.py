@@ -9,7 +9,7 @@ measured size allows. Leaderboards are projections and a sort of the typed fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.relational import cast_columns, conform, widen
@@ -119,7 +119,7 @@ def typed_players(fact: DataFrame) -> DataFrame:
     return cast_columns(fact, PLAYER_TYPES)
 
 
-def _int_total(expr) -> F.Column:
+def _int_total(expr) -> Column:
     # Sums are formed in 64 bits and narrowed to int; a total beyond the int range is NULL.
     return expr.try_cast("int")
 
@@ -134,7 +134,7 @@ def top_assists(players: DataFrame) -> DataFrame:
     return players.filter(F.col("assists").isNotNull()).select(*TOP_ASSISTS)
 
 
-def _zero(name: str) -> F.Column:
+def _zero(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(0))
 
 

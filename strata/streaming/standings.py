@@ -13,7 +13,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.operators.relational import conform, ordering
 from strata.plans.tournament import matches as M

@@ -119,3 +119,18 @@ def test_revenue_reports_pre_aggregate_correctly(spark):
     assert [(r.customer_name, r.sales) for r in top] == [("Ana", 2)]
     by_product = {r.product_name: (r.sales, r.units) for r in S.sales_by_product(fact, products).collect()}
     assert by_product == {"Laptop": (4, 6), None: (3, 7)}
+
+
+def test_load_stops_on_broken_rules_and_writes_nothing(spark):
+    import tempfile
+
+    from strata.sources.lake import Lake, RunStamp
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="strata-lake-"))
+    with pytest.raises(Q.DataQualityError, match="valid_date"):
+        loads.load_if_valid(log(spark), lake, RunStamp.now())
+    with pytest.raises(Q.DataQualityError, match="allowed_status"):
+        loads.load_if_valid(log(spark), lake, RunStamp.now(), fail_fast=False)
+    assert not lake.exists("silver", "load_log")
+    assert loads.load_if_valid(log(spark).filter("load_id <= 2"), lake, RunStamp.now()) == 2
+    assert lake.read("silver", "load_log").count() == 2
