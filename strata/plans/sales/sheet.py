@@ -299,8 +299,12 @@ def run_group_min_max(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sort_single_key(spark: SparkSession, root: str) -> DataFrame:
-    """Every line, dearest unit price first (NULL prices last)."""
-    return sheet(spark, root).orderBy(F.col("price").desc_nulls_last())
+    """Every line, dearest unit price first (NULL prices last).
+
+    The line id breaks ties, so the range partitioner of the sort can split a price
+    shared by many lines across tasks instead of sending them all to one.
+    """
+    return sheet(spark, root).orderBy(F.col("price").desc_nulls_last(), F.col("record_id").asc())
 
 
 def run_sort_multi_key(spark: SparkSession, root: str) -> DataFrame:
@@ -339,6 +343,6 @@ GROUP_COUNT_SQL = "SELECT category, CAST(count(*) AS BIGINT) AS lines FROM sale_
 GROUP_AVG_SQL = "SELECT category, CAST(avg(price) AS DOUBLE) AS average_price FROM sale_records GROUP BY category"
 GROUP_MIN_MAX_SQL = ("SELECT category, min(price) AS min_price, max(price) AS max_price FROM sale_records "
                      "GROUP BY category")
-SORT_SINGLE_KEY_SQL = "SELECT * FROM sale_records ORDER BY price DESC NULLS LAST"
+SORT_SINGLE_KEY_SQL = "SELECT * FROM sale_records ORDER BY price DESC NULLS LAST, record_id"
 SORT_MULTI_KEY_SQL = "SELECT * FROM sale_records ORDER BY country NULLS FIRST, price DESC NULLS LAST, record_id"
 LIMIT_ROWS_SQL = "SELECT * FROM sale_records ORDER BY record_id LIMIT 20"

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_KEY = "strata.lake.root"
+SCRATCH_KEY = "strata.scratch.root"
 
 
 def build_session(app: str = "strata", master: str | None = None, partitions: int | None = None) -> SparkSession:
@@ -44,7 +45,7 @@ def scratch_root(spark: SparkSession) -> str:
     local session without the setting gets a fresh private folder, which is then
     also registered as the checkpoint folder.
     """
-    root = _conf(spark, "spark.checkpoint.dir")
+    root = _conf(spark, "spark.checkpoint.dir") or _conf(spark, SCRATCH_KEY)
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -52,7 +53,8 @@ def scratch_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="strata-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    # spark.checkpoint.dir cannot change in a running session; remember the folder under our own key.
+    spark.conf.set(SCRATCH_KEY, root)
     return root
 
 
