@@ -70,3 +70,41 @@ def test_revenue_is_aggregated_before_the_join(spark, root):
     assert "ReadSchema: struct<customer_id:bigint,amount:decimal(18,2)>" in text
     # partial and final aggregation per customer id below the join, then per name above it
     assert text.count("HashAggregate") >= 4
+
+
+def test_hot_customer_is_split_when_dimensions_are_too_big_to_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from strata.plans.sales import star as S
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # One customer holds a third of the sales.
+        fact = spark.range(120000).select(
+            F.col("id").alias("sale_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(100)).otherwise(F.col("id") % 4000).alias("customer_id"),
+            F.concat(F.lit("P"), (F.col("id") % 500).cast("string")).alias("product_id"),
+            F.lit(1).cast("long").alias("quantity"), F.lit(2).cast("decimal(18,2)").alias("amount"))
+        buyers = spark.range(4000).select(F.col("id").alias("customer_id"), F.lit("name").alias("customer_name"))
+        products = spark.range(500).select(F.concat(F.lit("P"), F.col("id").cast("string")).alias("product_id"),
+                                           F.lit("item").alias("product_name"))
+        checked = S.checked_sales(fact, buyers, products)
+        rows = checked.collect()
+        assert len(rows) == 120000 and all(r.accepted for r in rows)
+        assert "SortMergeJoin(skew=true) [customer_id" in plan(checked)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
