@@ -158,7 +158,7 @@ def run_high_volume_countries(spark: SparkSession, root: str, threshold: int = H
         F.col("total_records").desc(), F.col("country").asc_nulls_last())
 
 
-# -- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+# -- expected results as DuckDB SQL, used by the tests to check the jobs above -------
 _SQL_DATE = ("coalesce(CASE WHEN regexp_matches(load_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
              "THEN TRY_CAST(try_strptime(load_date, '%Y-%m-%d') AS DATE) END, "
              "CASE WHEN regexp_matches(load_date, '^[0-9]{4}/[0-9]{2}/[0-9]{2}$') "

@@ -170,7 +170,7 @@ def run_distinct_products_per_seller(spark: SparkSession, root: str) -> DataFram
     return distinct_products_per_seller(sheet(spark, root))
 
 
-# -- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+# -- expected results as DuckDB SQL, used by the tests to check the jobs above -------
 def _totals_sql(where: str, by: str = "") -> str:
     cols = f"{by}, " if by else ""
     group = f" GROUP BY {by}" if by else ""

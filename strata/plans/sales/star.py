@@ -218,7 +218,7 @@ def validation_report(spark: SparkSession, metrics: dict) -> DataFrame:
     return spark.createDataFrame([row], RUN_SCHEMA)
 
 
-# -- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+# -- expected results as DuckDB SQL, used by the tests to check the jobs above -------
 _SALE = ", ".join(f"f.{c}" for c in SALE_COLUMNS)
 _NAMED_DIMS = """c AS (SELECT customer_id, min(customer_name) AS customer_name FROM buyers
        WHERE customer_id IS NOT NULL GROUP BY customer_id),

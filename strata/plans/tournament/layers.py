@@ -131,7 +131,7 @@ def refresh(spark: SparkSession, root: str, lake: Lake, run: RunStamp | None = N
             .unionByName(counts_frame(spark, gold, "gold")))
 
 
-# -- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+# -- expected results as DuckDB SQL, used by the tests to check the jobs above -------
 def _counts_sql(pairs: list[tuple[str, str]], layer: str | None = None) -> str:
     lead = f"'{layer}' AS layer, " if layer else ""
     return "\nUNION ALL\n".join(

@@ -173,7 +173,7 @@ def tournament_summary(matches: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+# -- expected results as DuckDB SQL, used by the tests to check the jobs above -------
 def _sql_trimmed_code(x: str) -> str:
     first, last = r"(?s)^([a-z]{2,3})\s+(.*)$", r"(?s)^(.*?)\s+([a-z]{2,3})$"
     return (f"CASE WHEN {x} IS NULL THEN NULL WHEN regexp_matches({x}, '{first}') THEN regexp_extract({x}, '{first}', 1) "

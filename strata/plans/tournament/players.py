@@ -172,7 +172,7 @@ def keepers_from_feed(goalkeeping_feed: DataFrame) -> DataFrame:
     return typed_goalkeepers(conform(goalkeeping_feed, GOALKEEPING))
 
 
-# -- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+# -- expected results as DuckDB SQL, used by the tests to check the jobs above -------
 def _sql_int(x: str) -> str:
     return f"CASE WHEN regexp_matches(trim({x}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({x}) AS INTEGER) END"
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL agrees with DuckDB on the same Parquet tables.
+"""Every query with expected-result SQL agrees with DuckDB on the same Parquet tables.
 
 Checked on sf0.01 and on the small table copy with NULLs, repeated rows and
 repeated keys.
