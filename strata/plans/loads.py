@@ -60,6 +60,7 @@ def load_log_rules() -> list[Q.Rule]:
 
 
 def rule(name: str) -> Q.Rule:
+    """The load-log rule of that name."""
     return next(r for r in load_log_rules() if r.name == name)
 
 
@@ -72,24 +73,29 @@ def enriched(log: DataFrame) -> DataFrame:
 
 
 def by_country(log: DataFrame) -> DataFrame:
+    """Files and total records per country."""
     return log.groupBy("country").agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("total_records"))
 
 
 def by_status(log: DataFrame) -> DataFrame:
+    """Files per status."""
     return log.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
 
 
 def by_day(log: DataFrame) -> DataFrame:
+    """Files per load day read from either accepted date format."""
     day = parse_date_formats(F.col("load_date")).alias("load_day")
     return log.groupBy(day).agg(F.count(F.lit(1)).alias("files"))
 
 
 def high_volume(log: DataFrame, threshold: int = HIGH_VOLUME_THRESHOLD) -> DataFrame:
+    """Countries whose records total more than ``threshold``."""
     totals = log.groupBy("country").agg(F.sum("records").alias("total_records"))
     return totals.filter(F.col("total_records") > threshold)
 
 
 def log_table(spark: SparkSession, root: str) -> DataFrame:
+    """The load log under ``root``."""
     return read_table(spark, root, "load_log")
 
 
@@ -134,26 +140,32 @@ def run_gate_first_failure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_schema_contract(spark: SparkSession, root: str) -> DataFrame:
+    """The log's column names checked against the expected set, with NULL counts."""
     return Q.check_contract(log_table(spark, root), EXPECTED_COLUMNS)
 
 
 def run_loads_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every load with its year and records in thousands."""
     return enriched(log_table(spark, root))
 
 
 def run_loads_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Files delivered and total records per country."""
     return by_country(log_table(spark, root))
 
 
 def run_loads_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Files per status."""
     return by_status(log_table(spark, root))
 
 
 def run_loads_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Files per load day, oldest first, the unreadable day first of all."""
     return by_day(log_table(spark, root)).orderBy(F.col("load_day").asc_nulls_first())
 
 
 def run_high_volume_countries(spark: SparkSession, root: str, threshold: int = HIGH_VOLUME_THRESHOLD) -> DataFrame:
+    """Countries whose records total more than the threshold, largest first."""
     return high_volume(log_table(spark, root), threshold).orderBy(
         F.col("total_records").desc(), F.col("country").asc_nulls_last())
 

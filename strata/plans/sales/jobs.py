@@ -44,78 +44,95 @@ def run_quarantined_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_split_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sale ids found both accepted and quarantined; 0 for a correct split."""
     return S.split_overlap(_checked(spark, root, names=False))
 
 
 def run_reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Source, accepted and dropped sale rows, from one pass."""
     return S.reconcile_counts(_checked(spark, root, names=False))
 
 
 def run_foreign_key_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per dimension, the share of sales whose key is found in it."""
     fact, buyers, products = _star(spark, root)
     return S.foreign_key_quality(S.checked_sales(fact, buyers, products, names=False), buyers, products)
 
 
 def run_sales_star_inner(spark: SparkSession, root: str) -> DataFrame:
+    """Sales joined to customers and products, keeping only sales that match both."""
     return S.star(*_star(spark, root), how="inner")
 
 
 def run_sales_star_left(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with its customer and product names, NULL where unknown."""
     return S.star(*_star(spark, root), how="left")
 
 
 def run_customer_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose customer is NULL or unknown."""
     return S.customer_orphans(read_table(spark, root, "sale_fact"), read_table(spark, root, "buyers"))
 
 
 def run_product_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose product is NULL or unknown (exact text)."""
     return S.product_orphans(read_table(spark, root, "sale_fact"), read_table(spark, root, "products"))
 
 
 def run_discarded_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Source sales whose id never reached the accepted set."""
     fact, buyers, products = _star(spark, root)
     return S.discarded_sales(fact, S.checked_sales(fact, buyers, products, names=False))
 
 
 def run_sales_with_region(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted sales with each region of their customer."""
     accepted = _checked(spark, root, names=False).filter("accepted")
     return S.sales_with_region(accepted, read_table(spark, root, "buyer_regions"))
 
 
 def run_regions_without_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Regions that have no accepted sale."""
     accepted = _checked(spark, root, names=False).filter("accepted")
     return S.regions_without_sales(accepted, read_table(spark, root, "buyer_regions"))
 
 
 def run_regional_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: accepted sales, distinct customers and amount, highest amount first."""
     accepted = _checked(spark, root, names=False).filter("accepted")
     report = S.regional_report(accepted, read_table(spark, root, "buyer_regions"))
     return report.orderBy(*ordering(S.REGIONAL_ORDER))
 
 
 def run_sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Sale count and amount per customer name, highest amount first."""
     report = S.sales_by_customer(read_table(spark, root, "sale_fact"), read_table(spark, root, "buyers"))
     return report.orderBy(*ordering(S.CUSTOMER_ORDER))
 
 
 def run_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, units and amount per product name, highest amount first."""
     report = S.sales_by_product(read_table(spark, root, "sale_fact"), read_table(spark, root, "products"))
     return report.orderBy(*ordering(S.PRODUCT_ORDER))
 
 
 def run_top_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The customer name with the highest sales amount."""
     return S.top_customer(S.sales_by_customer(read_table(spark, root, "sale_fact"), read_table(spark, root, "buyers")))
 
 
 def run_approx_distinct_buyers_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers with sales per region, for dashboards at scale."""
     return S.approx_buyers_by_region(read_table(spark, root, "sale_fact"), read_table(spark, root, "buyer_regions"))
 
 
 def run_buyer_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Display label and normalised name for each customer row."""
     return S.buyer_labels(read_table(spark, root, "buyers"))
 
 
 def run_first_nonpositive_sale(spark: SparkSession, root: str) -> DataFrame:
+    """The first sale, by id, with a zero or negative quantity."""
     return S.first_nonpositive_sale(read_table(spark, root, "sale_fact"))
 
 

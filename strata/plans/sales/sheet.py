@@ -26,6 +26,7 @@ DEFAULT_YEAR, DEFAULT_COUNTRY = 2025, "Mexico"
 
 
 def sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The flat sales sheet under ``root``."""
     return read_table(spark, root, "sale_records")
 
 
@@ -44,14 +45,17 @@ def in_year(year: int):
 
 
 def category_totals(df: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Sales totals of one category."""
     return A.sales_totals(slice_by(df, category=category))
 
 
 def regions_totals(df: DataFrame, regions: Sequence[str] = DEFAULT_REGIONS) -> DataFrame:
+    """Sales totals over a set of regions."""
     return A.sales_totals(slice_by(df, region=list(regions)))
 
 
 def totals_by_region(df: DataFrame, regions: Sequence[str] = DEFAULT_REGIONS) -> DataFrame:
+    """Sales totals per region, for a set of regions."""
     return A.sales_totals(slice_by(df, region=list(regions)), by=["region"])
 
 
@@ -89,48 +93,59 @@ def seller_report(df: DataFrame, year: int = DEFAULT_YEAR, country: str = DEFAUL
 
 
 def price_stats_by_category(df: DataFrame) -> DataFrame:
+    """Per category: lines, units and mean, minimum and maximum unit price."""
     stats = A.group_stats(df, ["category"], "price", quantity="quantity")
     return stats.select("category", "lines", "units", "average_price", "min_price", "max_price")
 
 
 def price_global_stats(df: DataFrame) -> DataFrame:
+    """Whole-sheet statistics of the unit price."""
     return A.column_stats(df, "price")
 
 
 def describe(df: DataFrame) -> DataFrame:
+    """Column profile of the sheet (the sale date excluded)."""
     return A.profile(df, exclude=["sale_date"])
 
 
 def price_quartiles(df: DataFrame) -> DataFrame:
+    """Approximate quartiles of quantity and unit price."""
     return A.quartiles(df, ["quantity", "price"])
 
 
 def daily_seller_products(df: DataFrame) -> DataFrame:
+    """Per seller and day, every product line sold, as a sorted list."""
     return A.collect(df, ["seller", "sale_date"], "product", alias="products")
 
 
 def category_countries(df: DataFrame) -> DataFrame:
+    """Per category, the distinct countries it sold in."""
     return A.collect(df, ["category"], "country", distinct=True, alias="countries")
 
 
 def distinct_products_per_seller(df: DataFrame) -> DataFrame:
+    """Lines and exact distinct products per seller."""
     return A.count_distinct_per(df, ["seller"], "product", "distinct_products")
 
 
 # -- jobs: each takes (spark, root) -----------------------------------------------------------
 def run_category_sales_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales totals for one chosen category."""
     return category_totals(sheet(spark, root))
 
 
 def run_selected_regions_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales totals over a chosen set of regions."""
     return regions_totals(sheet(spark, root))
 
 
 def run_sales_by_selected_region(spark: SparkSession, root: str) -> DataFrame:
+    """Sales totals per region, for a chosen set of regions."""
     return totals_by_region(sheet(spark, root))
 
 
 def run_value_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Choice lists for the seller report, smallest value marked default."""
     return domains(sheet(spark, root))
 
 
@@ -143,30 +158,37 @@ def run_seller_sales_report(spark: SparkSession, root: str, year: int = DEFAULT_
 
 
 def run_price_stats_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per-category unit-price statistics in one pass."""
     return price_stats_by_category(sheet(spark, root))
 
 
 def run_price_global_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-sheet unit-price statistics."""
     return price_global_stats(sheet(spark, root))
 
 
 def run_sale_records_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the flat sales sheet."""
     return describe(sheet(spark, root))
 
 
 def run_sale_records_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of quantity and unit price."""
     return price_quartiles(sheet(spark, root))
 
 
 def run_daily_seller_products(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and day, the sorted list of product lines sold."""
     return daily_seller_products(sheet(spark, root))
 
 
 def run_category_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the sorted distinct countries."""
     return category_countries(sheet(spark, root))
 
 
 def run_distinct_products_per_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct products each seller sold."""
     return distinct_products_per_seller(sheet(spark, root))
 
 

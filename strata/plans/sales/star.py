@@ -163,10 +163,12 @@ def first_nonpositive_sale(fact: DataFrame) -> DataFrame:
 
 
 def customer_orphans(fact: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Sales whose customer is NULL or found in no customer row."""
     return orphans(fact.select(*SALE_COLUMNS), buyers, "customer_id")
 
 
 def product_orphans(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales whose product is NULL or found in no product row (exact text)."""
     return orphans(fact.select(*SALE_COLUMNS), products, "product_id")
 
 
