@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.streaming.sources import file_stream, run_until_done
+from strata.streaming.sources import file_stream, start
 
 
 def bronze_stream(rows: DataFrame) -> DataFrame:
@@ -17,19 +17,20 @@ def bronze_stream(rows: DataFrame) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, landing: str, bronze: str, checkpoint: str, columns: list[str],
-                fmt: str = "parquet", max_files_per_trigger: int | None = None) -> None:
+                fmt: str = "parquet", max_files_per_trigger: int | None = None, every: str | None = None):
     """Append every file that has landed in ``landing`` and was not ingested before to ``bronze``.
 
     Progress lives in ``checkpoint``: a run stopped at any point resumes with the first
     unprocessed file, and the file sink's commit log keeps retried batches from being
-    appended twice. Runs as an available-now query, so it stops when it has caught up.
+    appended twice. Without ``every`` it stops once it has caught up; with it, it keeps
+    running on that schedule and the running query is returned.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     rows = file_stream(spark, landing, schema, fmt, max_files_per_trigger,
                        **({"header": "true"} if fmt == "csv" else {}))
-    query = (bronze_stream(rows).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(bronze))
-    run_until_done(query)
+    writer = (bronze_stream(rows).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return start(writer, every, bronze)
 
 
 def bronze_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

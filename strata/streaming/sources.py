@@ -21,6 +21,17 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
     return reader.load(folder)
 
 
+def start(writer, every: str | None, path: str | None = None):
+    """Start a stream writer: with ``every`` (such as '1 minute') it keeps running on that
+    schedule and the query is returned; otherwise it processes what has landed, stops, and
+    None is returned."""
+    if every:
+        return writer.trigger(processingTime=every).start(path) if path else writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+    run_until_done(query)
+    return None
+
+
 def run_until_done(query) -> None:
     """Wait for an available-now query to process what has landed, and surface its error."""
     query.awaitTermination()

@@ -18,7 +18,7 @@ from strata.operators.relational import conform, ordering
 from strata.plans.tournament import matches as M
 from strata.plans.tournament.feeds import FIXTURES
 from strata.sources.lake import Lake, RunStamp
-from strata.streaming.sources import run_until_done
+from strata.streaming.sources import start
 
 STANDINGS_COLUMNS = [
     "team_name", "team_code", "matches_played", "wins", "draws", "losses", "goals_for", "goals_against",
@@ -31,16 +31,17 @@ def live_standings(fixture_rows: DataFrame) -> DataFrame:
     return M.standings(M.team_results(M.played_matches(conform(fixture_rows, FIXTURES)))).select(*STANDINGS_COLUMNS)
 
 
-def publish_standings(fixture_rows: DataFrame, lake: Lake, table: str, checkpoint: str) -> None:
-    """Run the standings query over what has landed and publish the current table after every batch."""
+def publish_standings(fixture_rows: DataFrame, lake: Lake, table: str, checkpoint: str, every: str | None = None):
+    """Publish the current standings after every micro-batch: until the landed rows are done,
+    or, with ``every``, continuously (the running query is returned)."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
         run = RunStamp(stamp, f"batch{batch_id:012d}-{uuid.uuid4().hex[:8]}")
         lake.write(batch.withColumn("gold_created_date", run.column()), "gold", table, run)
 
-    query = (live_standings(fixture_rows).writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_done(query)
+    writer = (live_standings(fixture_rows).writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return start(writer, every)
 
 
 def current_standings(lake: Lake, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import Rule
-from strata.streaming.sources import run_until_done
+from strata.streaming.sources import start
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
@@ -24,11 +24,12 @@ def flag_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return flagged.withColumn("outcome", F.when(any_broken, QUARANTINE).otherwise(CLEAN))
 
 
-def validate_stream(rows: DataFrame, rules: Sequence[Rule], table: str, checkpoint: str) -> None:
-    """Append flagged rows to ``table`` (partitioned by outcome) until the landed files are done."""
-    query = (flag_rules(rows, rules).writeStream.format("parquet").partitionBy("outcome")
-             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(table))
-    run_until_done(query)
+def validate_stream(rows: DataFrame, rules: Sequence[Rule], table: str, checkpoint: str, every: str | None = None):
+    """Append flagged rows to ``table`` (partitioned by outcome): until the landed files are
+    done, or, with ``every``, continuously (the running query is returned)."""
+    writer = (flag_rules(rows, rules).writeStream.format("parquet").partitionBy("outcome")
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return start(writer, every, table)
 
 
 def clean_rows(spark: SparkSession, table: str) -> DataFrame:

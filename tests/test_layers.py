@@ -82,3 +82,28 @@ def test_fact_fan_out_on_repeated_ids(spark):
     counts = {r.player_id: r["count"] for r in fact.groupBy("player_id").count().collect()}
     assert counts == {"a": 4, "b": 1, "c": 1}  # 2 x 2 x 1; satellite-only id z is absent
     assert fact.columns == P.FACT_COLUMNS
+
+
+def test_stopped_refresh_leaves_whole_tables_and_rerun_completes(spark, tiny, monkeypatch):
+    from strata.plans.tournament import players
+
+    lake = fresh_lake(spark)
+    first = dt.datetime(2026, 6, 1)
+    layers.refresh(spark, tiny, lake, RunStamp.at(first))
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("stopped")  # a failure part-way through the gold layer
+
+    monkeypatch.setattr(layers.P, "goalkeeper_ranking", broken)
+    with pytest.raises(RuntimeError, match="stopped"):
+        layers.refresh(spark, tiny, lake, RunStamp.at(dt.datetime(2026, 6, 2)))
+    # Every table is still whole: one run stamp per table, and the failed one keeps its old version.
+    for table in layers.GOLD_TABLES:
+        stamps = lake.read("gold", table).select("gold_created_date").distinct().collect()
+        assert len(stamps) == 1
+    assert lake.read("gold", "goalkeeper_ranking").select("gold_created_date").first()[0] == first
+    monkeypatch.undo()
+    third = dt.datetime(2026, 6, 3)
+    layers.refresh(spark, tiny, lake, RunStamp.at(third))
+    for table in layers.GOLD_TABLES:
+        assert lake.read("gold", table).select("gold_created_date").distinct().collect()[0][0] == third

@@ -79,3 +79,22 @@ def test_live_standings_equal_batch(spark, data_dir):
     assert len(lake.versions("gold", "standings_live")) >= 2
     assert [tuple(r)[:2] for r in live] == [tuple(r)[:2] for r in jobs.run_team_performance(
         spark, os.path.join(data_dir, "sf0.001")).collect()]
+
+
+def test_continuous_validation_picks_up_new_files(spark):
+    log = spark.createDataFrame([(i, "2025-01-31", "MX" if i % 2 else "ZZ", "a.csv", 1, "OK") for i in range(40)],
+                                "load_id bigint, load_date string, country string, file_name string, records bigint, "
+                                "status string")
+    base, staging, landing, files = land_waves(spark, log, 2)
+    table = os.path.join(base, "validated")
+    move(staging, landing, files[:1])
+    rows = file_stream(spark, landing, log.schema)
+    query = validation.validate_stream(rows, loads.load_log_rules(), table, os.path.join(base, "cp"), every="1 second")
+    try:
+        query.processAllAvailable()
+        move(staging, landing, files[1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = {r.rule: r.violations for r in validation.violation_counts(spark, table, loads.load_log_rules()).collect()}
+    assert counts["country_code"] == 20 and sum(counts.values()) == 20
