@@ -85,8 +85,6 @@ def test_fact_fan_out_on_repeated_ids(spark):
 
 
 def test_stopped_refresh_leaves_whole_tables_and_rerun_completes(spark, tiny, monkeypatch):
-    from strata.plans.tournament import players
-
     lake = fresh_lake(spark)
     first = dt.datetime(2026, 6, 1)
     layers.refresh(spark, tiny, lake, RunStamp.at(first))
