@@ -1,7 +1,9 @@
 """Parsing of raw feed text: integers, decimals, dates, scores and team labels.
 
 Raw feeds keep every field as text. These expressions turn that text into typed
-values and give NULL, never an error, when the text does not fit.
+values and give NULL, never an error, when the text does not fit. Each function takes
+a column name and returns a Column built from one Spark SQL expression; the ``*_sql``
+forms return the expression text, for use inside larger ``selectExpr`` projections.
 """
 
 from __future__ import annotations
@@ -28,80 +30,104 @@ BRACKETED = r"\([^)]*\)"
 SCORE_SEPARATOR = "[–-]"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def ident(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def parse_int_text(c: Column | str) -> Column:
+def lit(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_int_sql(name: str) -> str:
+    t = f"trim({ident(name)})"
+    return f"CASE WHEN {t} RLIKE {lit(INT_TEXT)} THEN try_cast({t} AS INT) END"
+
+
+def parse_decimal_sql(name: str) -> str:
+    t = f"trim({ident(name)})"
+    return f"CASE WHEN {t} RLIKE {lit(DECIMAL_TEXT)} THEN try_cast({t} AS DOUBLE) END"
+
+
+def parse_ymd_sql(name: str) -> str:
+    c = ident(name)
+    return f"CASE WHEN {c} RLIKE {lit(YMD_TEXT)} THEN try_to_date({c}, 'yyyy-M-d') END"
+
+
+def parse_date_formats_sql(name: str) -> str:
+    c = ident(name)
+    return (f"coalesce(CASE WHEN {c} RLIKE {lit(DASH_DATE)} THEN try_to_date({c}, 'yyyy-MM-dd') END, "
+            f"CASE WHEN {c} RLIKE {lit(SLASH_DATE)} THEN try_to_date({c}, 'yyyy/MM/dd') END)")
+
+
+def score_goals_sql(name: str) -> tuple[str, str]:
+    parts = f"split(trim(regexp_replace({ident(name)}, {lit(BRACKETED)}, '')), {lit(SCORE_SEPARATOR)})"
+    home, away = f"trim(get({parts}, 0))", f"trim(get({parts}, 1))"
+    ok = f"size({parts}) = 2 AND {home} RLIKE {lit(INT_TEXT)} AND {away} RLIKE {lit(INT_TEXT)}"
+    return f"CASE WHEN {ok} THEN try_cast({home} AS INT) END", f"CASE WHEN {ok} THEN try_cast({away} AS INT) END"
+
+
+def team_code_sql(name: str) -> str:
+    t = f"trim({ident(name)})"
+    return (f"CASE WHEN {t} IS NULL THEN NULL "
+            f"WHEN {t} RLIKE {lit(CODE_FIRST)} THEN regexp_extract({t}, {lit(CODE_FIRST)}, 1) "
+            f"WHEN {t} RLIKE {lit(CODE_LAST)} THEN regexp_extract({t}, {lit(CODE_LAST)}, 2) ELSE '' END")
+
+
+def team_name_sql(name: str) -> str:
+    t = f"trim({ident(name)})"
+    return (f"CASE WHEN {t} RLIKE {lit(CODE_FIRST)} THEN trim(regexp_extract({t}, {lit(CODE_FIRST)}, 2)) "
+            f"WHEN {t} RLIKE {lit(CODE_LAST)} THEN trim(regexp_extract({t}, {lit(CODE_LAST)}, 1)) ELSE {t} END")
+
+
+def parse_int_text(name: str) -> Column:
     """Integer text (optional sign, outer spaces ignored) as int; anything else NULL.
 
     '1,080' and '2.6' are not integers; values outside the int range give NULL.
     """
-    t = F.trim(_col(c))
-    return F.when(t.rlike(INT_TEXT), t.try_cast("int"))
+    return F.expr(parse_int_sql(name))
 
 
-def parse_decimal_text(c: Column | str) -> Column:
+def parse_decimal_text(name: str) -> Column:
     """Decimal text (optional sign, outer spaces ignored) as double; anything else NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return F.expr(parse_decimal_sql(name))
 
 
-def parse_ymd(c: Column | str) -> Column:
+def parse_ymd(name: str) -> Column:
     """Year-month-day text with one- or two-digit month and day as a date; NULL otherwise.
 
     Impossible dates such as 2024-02-30 give NULL.
     """
-    t = _col(c)
-    return F.when(t.rlike(YMD_TEXT), F.try_to_date(t, "yyyy-M-d"))
+    return F.expr(parse_ymd_sql(name))
 
 
-def parse_date_formats(c: Column | str) -> Column:
+def parse_date_formats(name: str) -> Column:
     """A real calendar date written as zero-padded yyyy-MM-dd, else yyyy/MM/dd; NULL otherwise."""
-    t = _col(c)
-    return F.coalesce(
-        F.when(t.rlike(DASH_DATE), F.try_to_date(t, "yyyy-MM-dd")),
-        F.when(t.rlike(SLASH_DATE), F.try_to_date(t, "yyyy/MM/dd")),
-    )
+    return F.expr(parse_date_formats_sql(name))
 
 
-def score_goals(score: Column | str) -> tuple[Column, Column]:
+def score_goals(name: str) -> tuple[Column, Column]:
     """Home and away goals of a score text, as two int columns.
 
     Bracketed shoot-out tallies are deleted, the rest is trimmed and split at an en
     dash or hyphen. Exactly two integer parts give the goals; otherwise both are NULL,
     so 'w/o', '3:1' and '?–?' give NULL.
     """
-    cleaned = F.trim(F.regexp_replace(_col(score), BRACKETED, ""))
-    parts = F.split(cleaned, SCORE_SEPARATOR)
-    home = F.trim(F.get(parts, 0))
-    away = F.trim(F.get(parts, 1))
-    ok = (F.size(parts) == 2) & home.rlike(INT_TEXT) & away.rlike(INT_TEXT)
-    return F.when(ok, home.try_cast("int")), F.when(ok, away.try_cast("int"))
+    home, away = score_goals_sql(name)
+    return F.expr(home), F.expr(away)
 
 
-def team_code(label: Column | str) -> Column:
+def team_code(name: str) -> Column:
     """The 2-3 lower-case letter team code of a label; '' when there is none, NULL for NULL.
 
     The label is trimmed; a code in front (followed by white space) wins over one at
     the end (preceded by white space). Matching is case-sensitive, so an upper-case
     short word such as 'IR' belongs to the name.
     """
-    t = F.trim(_col(label))
-    return (
-        F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(t.rlike(CODE_FIRST), F.regexp_extract(t, CODE_FIRST, 1))
-        .when(t.rlike(CODE_LAST), F.regexp_extract(t, CODE_LAST, 2))
-        .otherwise(F.lit(""))
-    )
+    return F.expr(team_code_sql(name))
 
 
-def team_name(label: Column | str) -> Column:
+def team_name(name: str) -> Column:
     """The label without its team code, trimmed; the whole trimmed label when there is no code."""
-    t = F.trim(_col(label))
-    return (
-        F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(t.rlike(CODE_FIRST), F.trim(F.regexp_extract(t, CODE_FIRST, 2)))
-        .when(t.rlike(CODE_LAST), F.trim(F.regexp_extract(t, CODE_LAST, 1)))
-        .otherwise(t)
-    )
+    return F.expr(team_name_sql(name))

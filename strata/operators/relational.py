@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import parse_date_formats, parse_decimal_text, parse_int_text, parse_ymd
+from strata.functions.text import ident, parse_date_formats, parse_decimal_text, parse_int_text, parse_ymd
 
 
 def _c(name: str) -> Column:
@@ -25,12 +25,12 @@ def conform(df: DataFrame, mapping: Sequence[tuple[str, str]], strict: bool = Tr
     missing = [src for src, _ in mapping if src not in present]
     if missing and strict:
         raise ValueError(f"columns missing from input: {missing}")
-    return df.select(*[_c(src).alias(dst) for src, dst in mapping if src in present])
+    return df.selectExpr(*[f"{ident(src)} AS {ident(dst)}" for src, dst in mapping if src in present])
 
 
 def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename the mapped columns, keep the others in place; absent names are ignored."""
-    return df.select(*[_c(c).alias(mapping.get(c, c)) for c in df.columns])
+    return df.selectExpr(*[f"{ident(c)} AS {ident(mapping.get(c, c))}" for c in df.columns])
 
 
 CASTS = {
@@ -53,7 +53,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
     if strict:
         target = {"int": "int", "double": "double", "date": "date", "date_formats": "date"}
         return df.withColumns({c: F.trim(_c(c)).cast(target[t]) for c, t in types.items()})
-    return df.withColumns({c: CASTS[t](_c(c)) for c, t in types.items()})
+    return df.withColumns({c: CASTS[t](c) for c, t in types.items()})
 
 
 def with_literal(df: DataFrame, name: str, value) -> DataFrame:

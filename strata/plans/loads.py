@@ -51,7 +51,7 @@ def required_nulls(df: DataFrame, schema: T.StructType = LOG_SCHEMA) -> DataFram
 def load_log_rules() -> list[Q.Rule]:
     """The five load-log rules, in gate order."""
     return [
-        Q.Rule("valid_date", parse_date_formats(F.col("load_date")).isNull()),
+        Q.Rule("valid_date", parse_date_formats("load_date").isNull()),
         Q.Rule("country_code", ~F.col("country").isin(COUNTRIES) | (F.length("country") != 2)),
         Q.Rule("file_suffix", ~F.col("file_name").endswith(".csv")),
         Q.Rule("positive_records", F.col("records") <= 0),
@@ -67,7 +67,7 @@ def rule(name: str) -> Q.Rule:
 def enriched(log: DataFrame) -> DataFrame:
     """Every row plus the load year and the record count in thousands."""
     return log.withColumns({
-        "load_year": F.year(parse_date_formats(F.col("load_date"))),
+        "load_year": F.year(parse_date_formats("load_date")),
         "records_thousands": F.col("records") / F.lit(1000.0),
     })
 
@@ -84,7 +84,7 @@ def by_status(log: DataFrame) -> DataFrame:
 
 def by_day(log: DataFrame) -> DataFrame:
     """Files per load day read from either accepted date format."""
-    day = parse_date_formats(F.col("load_date")).alias("load_day")
+    day = parse_date_formats("load_date").alias("load_day")
     return log.groupBy(day).agg(F.count(F.lit(1)).alias("files"))
 
 

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import outcome
-from strata.functions.text import parse_int_text, parse_ymd, score_goals, team_code, team_name
+from strata.functions.text import (
+    parse_int_sql,
+    parse_ymd_sql,
+    score_goals,
+    score_goals_sql,
+    team_code,
+    team_code_sql,
+    team_name,
+    team_name_sql,
+)
 from strata.operators.relational import conform
 from strata.plans.tournament.feeds import FIXTURES
 from strata.sources.tables import read_table
@@ -30,8 +39,8 @@ def label_parts(labels: DataFrame, column: str = "label") -> DataFrame:
     """Each label with its team name and code."""
     return labels.select(
         F.col(column).alias("label"),
-        team_name(F.col(column)).alias("team_name"),
-        team_code(F.col(column)).alias("team_code"),
+        team_name(column).alias("team_name"),
+        team_code(column).alias("team_code"),
     )
 
 
@@ -43,7 +52,7 @@ def distinct_labels(fixture_rows: DataFrame) -> DataFrame:
 
 def parse_scores(scores: DataFrame, column: str = "score") -> DataFrame:
     """Each score text with its home and away goals (NULL when it does not parse)."""
-    home, away = score_goals(F.col(column))
+    home, away = score_goals(column)
     return scores.select(F.col(column).alias("score"), home.alias("home_goals"), away.alias("away_goals"))
 
 
@@ -52,29 +61,30 @@ def played_matches(fixture_rows: DataFrame) -> DataFrame:
 
     Rows lacking a side or a score, and scores that do not parse ('w/o', '3:1'),
     are left out. Shoot-outs count as draws, since only the bracketed tallies differ.
+    The parsing is one projection of built-in expressions.
     """
-    home_goals, away_goals = score_goals(F.col("final_score"))
+    home_goals, away_goals = score_goals_sql("final_score")
     typed = fixture_rows.filter(
         F.col("home_team").isNotNull() & F.col("away_team").isNotNull() & F.col("final_score").isNotNull()
-    ).select(
+    ).selectExpr(
         "tournament_round",
         "tournament_week",
         "match_day",
-        parse_ymd(F.col("match_date")).alias("match_date"),
+        f"{parse_ymd_sql('match_date')} AS match_date",
         "match_time",
-        team_name("home_team").alias("home_team_name"),
-        team_code("home_team").alias("home_team_code"),
-        team_name("away_team").alias("away_team_name"),
-        team_code("away_team").alias("away_team_code"),
+        f"{team_name_sql('home_team')} AS home_team_name",
+        f"{team_code_sql('home_team')} AS home_team_code",
+        f"{team_name_sql('away_team')} AS away_team_name",
+        f"{team_code_sql('away_team')} AS away_team_code",
         "final_score",
-        home_goals.alias("home_goals"),
-        away_goals.alias("away_goals"),
-        parse_int_text("attendance").alias("attendance"),
+        f"{home_goals} AS home_goals",
+        f"{away_goals} AS away_goals",
+        f"{parse_int_sql('attendance')} AS attendance",
         "venue",
         "referee",
         "match_notes",
     )
-    played = typed.filter(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
+    played = typed.filter("home_goals IS NOT NULL AND away_goals IS NOT NULL")
     return played.withColumn("match_result", outcome("home_goals", "away_goals", MATCH_RESULTS))
 
 
@@ -97,30 +107,20 @@ def match_details(matches: DataFrame) -> DataFrame:
 
 def team_results(matches: DataFrame) -> DataFrame:
     """Two rows per played match, one from each side's view, from a single scan."""
-    def side(team: str, opponent: str, scored: str, conceded: str):
-        return F.struct(
-            F.col(f"{team}_team_name").alias("team_name"),
-            F.col(f"{team}_team_code").alias("team_code"),
-            F.col(f"{opponent}_team_name").alias("opponent_team_name"),
-            F.col(f"{opponent}_team_code").alias("opponent_team_code"),
-            F.col(scored).alias("goals_for"),
-            F.col(conceded).alias("goals_against"),
-        )
-
-    both = matches.select(
-        "tournament_round",
-        "match_date",
-        "attendance",
-        "venue",
-        "referee",
-        "final_score",
-        F.inline(F.array(side("home", "away", "home_goals", "away_goals"),
-                         side("away", "home", "away_goals", "home_goals"))),
+    def side(team: str, opponent: str) -> str:
+        return (f"named_struct('team_name', {team}_team_name, 'team_code', {team}_team_code, "
+                f"'opponent_team_name', {opponent}_team_name, 'opponent_team_code', {opponent}_team_code, "
+                f"'goals_for', {team}_goals, 'goals_against', {opponent}_goals)")
+
+    both = matches.selectExpr(
+        "tournament_round", "match_date", "attendance", "venue", "referee", "final_score",
+        f"inline(array({side('home', 'away')}, {side('away', 'home')}))",
     )
-    return both.select(
+    return both.selectExpr(
         "tournament_round", "match_date", "team_name", "team_code", "opponent_team_name",
-        "opponent_team_code", "goals_for", "goals_against", "attendance", "venue", "referee",
-        "final_score", outcome("goals_for", "goals_against", TEAM_RESULTS).alias("result"),
+        "opponent_team_code", "goals_for", "goals_against", "attendance", "venue", "referee", "final_score",
+        "CASE WHEN goals_for > goals_against THEN 'Win' WHEN goals_for < goals_against THEN 'Loss' "
+        "ELSE 'Draw' END AS result",
     )
 
 
