@@ -265,10 +265,11 @@ def run_union_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_table_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Land the fixture feed in bronze and scan the stored table back by layer and name."""
+    """Land the fixture feed in bronze and scan the stored table back by its qualified name."""
     lake, run = _lake(spark), RunStamp.now()
     lake.write(L.bronze_frame(read_table(spark, root, "fixture_feed"), run), "bronze", "fixture_feed", run)
-    return lake.read("bronze", "fixture_feed")
+    lake.register_views(["bronze"])
+    return spark.table(lake.view_name("bronze", "fixture_feed"))
 
 
 def run_layer_row_counts(spark: SparkSession, root: str) -> DataFrame:

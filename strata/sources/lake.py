@@ -92,6 +92,19 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))
 
+    def view_name(self, layer: str, name: str) -> str:
+        return f"{layer}_{name}"
+
+    def register_views(self, layers: list[str] | None = None) -> list[str]:
+        """Expose the current version of every table as a temporary view ``<layer>_<table>``,
+        so SQL can read it by name (``spark.table`` or ``SELECT ... FROM gold_team_performance``)."""
+        names = []
+        for layer in layers or list(LAYERS):
+            for name in self.tables(layer):
+                self.read(layer, name).createOrReplaceTempView(self.view_name(layer, name))
+                names.append(self.view_name(layer, name))
+        return names
+
     def tables(self, layer: str) -> list[str]:
         """Names of the tables of ``layer`` that have a committed version."""
         fs, base = self._fs(f"{self.root}/{layer}")

@@ -105,3 +105,10 @@ def test_stopped_refresh_leaves_whole_tables_and_rerun_completes(spark, tiny, mo
     layers.refresh(spark, tiny, lake, RunStamp.at(third))
     for table in layers.GOLD_TABLES:
         assert lake.read("gold", table).select("gold_created_date").distinct().collect()[0][0] == third
+
+
+def test_tables_are_readable_by_name(spark):
+    lake = fresh_lake(spark)
+    lake.write(spark.range(4).withColumnRenamed("id", "n"), "gold", "numbers", RunStamp.now())
+    assert lake.register_views(["gold"]) == ["gold_numbers"]
+    assert spark.sql("SELECT sum(n) AS s FROM gold_numbers").first().s == 6
