@@ -132,7 +132,9 @@ class Lake:
         """Replace ``layer.name`` with ``df`` and return the number of rows written.
 
         The count, and any extra aggregate ``metrics`` (then a dict is returned), are
-        observed while the rows are written, so they cost no extra scan.
+        observed while the rows are written, so they cost no extra scan. The observation
+        sits at the top of the write plan, in the job's final stage, where Spark applies a
+        partition's metrics once even when tasks are retried after an executor is lost.
         """
         observation = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"), *(metrics or []))
