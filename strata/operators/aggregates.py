@@ -54,6 +54,21 @@ def collect(df: DataFrame, keys: Sequence[str], column: str, distinct: bool = Fa
     return df.groupBy(*keys).agg(F.sort_array(gather(_c(column))).alias(alias or column))
 
 
+def collect_counted(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
+    """Per group, the non-NULL values of ``column`` with repeats kept, sorted by code point.
+
+    Lines are first counted per (group, value), combined map-side, so what is shuffled
+    and held while aggregating grows with the distinct values of a group, not with its
+    lines; the repeats are written out only in the final projection. The result equals
+    ``collect(df, keys, column)``.
+    """
+    counted = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("__n"))
+    pairs = F.when(_c(column).isNotNull(), F.struct(_c(column).alias("v"), F.col("__n").alias("n")))
+    lists = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(pairs)).alias("__pairs"))
+    expanded = F.flatten(F.transform("__pairs", lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
+    return lists.select(*keys, expanded.alias(alias or column))
+
+
 def count_distinct_per(df: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
     """Rows and the exact number of distinct non-NULL values of ``column`` per group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(_c(column)).alias(alias))

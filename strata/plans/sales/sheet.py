@@ -115,7 +115,7 @@ def price_quartiles(df: DataFrame) -> DataFrame:
 
 def daily_seller_products(df: DataFrame) -> DataFrame:
     """Per seller and day, every product line sold, as a sorted list."""
-    return A.collect(df, ["seller", "sale_date"], "product", alias="products")
+    return A.collect_counted(df, ["seller", "sale_date"], "product", alias="products")
 
 
 def category_countries(df: DataFrame) -> DataFrame:

@@ -93,3 +93,14 @@ def test_collected_lists(spark):
     assert distinct == {"Ana": (3, 2), None: (1, 1), "Luis": (2, 2)}
     empty = df.withColumn("product", F.lit(None).cast("string"))
     assert all(r.products == [] for r in sheet.daily_seller_products(empty).collect())
+
+
+def test_counted_collection_equals_plain_collection(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 1, None), ("a", 1, "b"), ("b", 2, None), (None, 3, "z"),
+            (None, 3, "z"), (None, 3, "Z"), ("c", 4, "é"), ("c", 4, "e")]
+    df = spark.createDataFrame(rows, "seller string, day int, product string")
+    plain = {(r.seller, r.day): r.products for r in A.collect(df, ["seller", "day"], "product", alias="products").collect()}
+    counted = {(r.seller, r.day): r.products
+               for r in A.collect_counted(df, ["seller", "day"], "product", alias="products").collect()}
+    assert plain == counted
+    assert counted[("a", 1)] == ["b", "x", "x"] and counted[("b", 2)] == [] and counted[(None, 3)] == ["Z", "z", "z"]
