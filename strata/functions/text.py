@@ -64,8 +64,10 @@ def parse_date_formats_sql(name: str) -> str:
 def score_goals_sql(name: str) -> tuple[str, str]:
     parts = f"split(trim(regexp_replace({ident(name)}, {lit(BRACKETED)}, '')), {lit(SCORE_SEPARATOR)})"
     home, away = f"trim(get({parts}, 0))", f"trim(get({parts}, 1))"
-    ok = f"size({parts}) = 2 AND {home} RLIKE {lit(INT_TEXT)} AND {away} RLIKE {lit(INT_TEXT)}"
-    return f"CASE WHEN {ok} THEN try_cast({home} AS INT) END", f"CASE WHEN {ok} THEN try_cast({away} AS INT) END"
+    home_int, away_int = f"try_cast({home} AS INT)", f"try_cast({away} AS INT)"
+    ok = (f"size({parts}) = 2 AND {home} RLIKE {lit(INT_TEXT)} AND {away} RLIKE {lit(INT_TEXT)} "
+          f"AND {home_int} IS NOT NULL AND {away_int} IS NOT NULL")
+    return f"CASE WHEN {ok} THEN {home_int} END", f"CASE WHEN {ok} THEN {away_int} END"
 
 
 def team_code_sql(name: str) -> str:
@@ -111,8 +113,8 @@ def score_goals(name: str) -> tuple[Column, Column]:
     """Home and away goals of a score text, as two int columns.
 
     Bracketed shoot-out tallies are deleted, the rest is trimmed and split at an en
-    dash or hyphen. Exactly two integer parts give the goals; otherwise both are NULL,
-    so 'w/o', '3:1' and '?–?' give NULL.
+    dash or hyphen. Exactly two integer parts, both within the int range, give the goals;
+    otherwise both are NULL, so 'w/o', '3:1' and '?–?' give NULL.
     """
     home, away = score_goals_sql(name)
     return F.expr(home), F.expr(away)

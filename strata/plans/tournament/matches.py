@@ -188,7 +188,8 @@ def _sql_trimmed_name(x: str) -> str:
 
 def _sql_goal(parts: str, i: int) -> str:
     ok = (f"len({parts}) = 2 AND regexp_matches(trim({parts}[1]), '^[+-]?[0-9]+$') "
-          f"AND regexp_matches(trim({parts}[2]), '^[+-]?[0-9]+$')")
+          f"AND regexp_matches(trim({parts}[2]), '^[+-]?[0-9]+$') "
+          f"AND TRY_CAST(trim({parts}[1]) AS INTEGER) IS NOT NULL AND TRY_CAST(trim({parts}[2]) AS INTEGER) IS NOT NULL")
     return f"CASE WHEN {ok} THEN TRY_CAST(trim({parts}[{i}]) AS INTEGER) END"
 
 

@@ -38,15 +38,12 @@ def test_team_labels(spark):
 def test_scores(spark):
     scores = {"1–1": (1, 1), "(4) 1–1 (3)": (1, 1), " 2-0": (2, 0), "w/o": (None, None), "3:1": (None, None),
               "1–": (None, None), "1--2": (None, None), "?–?": (None, None), " (3) 2–2 (4)": (2, 2),
-              "10 – 0": (10, 0), "99999999999–1": (None, 1)}
+              "10 – 0": (10, 0), "99999999999–1": (None, None)}
     home, away = score_goals("v")
     rows = one_col(spark, list(scores)).select("v", home.alias("h"), away.alias("a")).collect()
     for r in rows:
         expected = scores[r.v]
-        if r.v == "99999999999–1":
-            assert r.h is None  # beyond the int range
-        else:
-            assert (r.h, r.a) == expected, r.v
+        assert (r.h, r.a) == expected, r.v  # a side beyond the int range voids both
 
 
 def test_integer_and_decimal_text(spark):
