@@ -22,7 +22,9 @@ def _checked(spark: SparkSession, root: str, names: bool = True) -> DataFrame:
 
 def _split(spark: SparkSession, root: str) -> tuple[Lake, dict]:
     lake = Lake(spark, lake_root(spark))
-    return lake, S.write_split(lake, _checked(spark, root), RunStamp.now())
+    metrics = S.write_split(lake, _checked(spark, root), RunStamp.now())
+    S.register_split_views(lake)
+    return lake, metrics
 
 
 def run_sales_validation_run(spark: SparkSession, root: str) -> DataFrame:

@@ -212,6 +212,12 @@ def stored_quarantine(lake: Lake, layer: str = "silver") -> DataFrame:
     return lake.read(layer, CHECKED_TABLE).filter(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 
+def register_split_views(lake: Lake, layer: str = "silver") -> None:
+    """Expose the newest split to SQL as the views ``accepted_sales`` and ``quarantined_sales``."""
+    stored_accepted(lake, layer).createOrReplaceTempView("accepted_sales")
+    stored_quarantine(lake, layer).createOrReplaceTempView("quarantined_sales")
+
+
 def validation_report(spark: SparkSession, metrics: dict) -> DataFrame:
     """One row of split counts and key quality from the metrics observed by ``write_split``."""
     total, accepted = int(metrics["rows"]), int(metrics["accepted"])

@@ -134,3 +134,14 @@ def test_load_stops_on_broken_rules_and_writes_nothing(spark):
     assert not lake.exists("silver", "load_log")
     assert loads.load_if_valid(log(spark).filter("load_id <= 2"), lake, RunStamp.now()) == 2
     assert lake.read("silver", "load_log").count() == 2
+
+
+def test_stored_split_is_readable_by_name(spark, data_dir):
+    import os
+
+    from strata.plans.sales import jobs
+
+    report = jobs.run_sales_validation_run(spark, os.path.join(data_dir, "sf0.001")).first()
+    assert spark.table("accepted_sales").count() == report.accepted_rows
+    assert spark.table("quarantined_sales").count() == report.quarantined_rows
+    assert report.accepted_rows + report.quarantined_rows == report.source_rows
