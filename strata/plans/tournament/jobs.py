@@ -320,3 +320,65 @@ SELECT player_id, player, squad, 'goalkeeper' FROM goalkeeping_feed
 
 ROW_COUNT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in SOURCE_TABLES)
+
+
+# -- team, venue and referee summaries --------------------------------------------------------------
+def run_squad_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per national team: players listed, goals, assists, minutes and cards, from the typed player fact.
+
+    Sums skip unknown (NULL) values; a team label is the squad text exactly as the feed gives it.
+    """
+    players = P.typed_players(_feeds_fact(spark, root))
+    return players.groupBy("national_team").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum(F.col("goals").cast("long")).alias("goals"),
+        F.sum(F.col("assists").cast("long")).alias("assists"),
+        F.sum(F.col("minutes_played").cast("long")).alias("minutes_played"),
+        F.sum(F.col("yellow_cards").cast("long")).alias("yellow_cards"),
+        F.sum(F.col("red_cards").cast("long")).alias("red_cards"),
+    ).orderBy(F.col("goals").desc_nulls_last(), F.col("national_team").asc_nulls_last())
+
+
+def run_venue_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Per venue: played matches, matches with a known attendance, total and mean attendance."""
+    played = M.played_matches(M.fixtures(spark, root))
+    return played.groupBy("venue").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count("attendance").alias("matches_with_attendance"),
+        F.sum(F.col("attendance").cast("long")).alias("total_attendance"),
+        F.avg("attendance").alias("average_attendance"),
+    ).orderBy(F.col("total_attendance").desc_nulls_last(), F.col("venue").asc_nulls_last())
+
+
+def run_referee_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per referee: played matches, goals, goals per match, and draws."""
+    played = M.played_matches(M.fixtures(spark, root))
+    summary = played.groupBy("referee").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum((F.col("home_goals") + F.col("away_goals")).cast("long")).alias("goals"),
+        F.count_if(F.col("match_result") == "Draw").alias("draws"),
+    )
+    return summary.withColumn("goals_per_match", F.col("goals") / F.col("matches")).select(
+        "referee", "matches", "goals", "goals_per_match", "draws").orderBy(
+        F.col("matches").desc(), F.col("referee").asc_nulls_last())
+
+
+SQUAD_SUMMARY_SQL = f"""
+SELECT national_team, CAST(count(*) AS BIGINT) AS players, CAST(sum(goals) AS BIGINT) AS goals,
+  CAST(sum(assists) AS BIGINT) AS assists, CAST(sum(minutes_played) AS BIGINT) AS minutes_played,
+  CAST(sum(yellow_cards) AS BIGINT) AS yellow_cards, CAST(sum(red_cards) AS BIGINT) AS red_cards
+FROM ({P.TYPED_PLAYERS_SQL}) GROUP BY national_team
+"""
+
+VENUE_ATTENDANCE_SQL = f"""
+SELECT venue, CAST(count(*) AS BIGINT) AS matches, CAST(count(attendance) AS BIGINT) AS matches_with_attendance,
+  CAST(sum(attendance) AS BIGINT) AS total_attendance, CAST(avg(attendance) AS DOUBLE) AS average_attendance
+FROM ({M.PLAYED_MATCHES_ALL_SQL}) GROUP BY venue
+"""
+
+REFEREE_SUMMARY_SQL = f"""
+SELECT referee, CAST(count(*) AS BIGINT) AS matches, CAST(sum(home_goals + away_goals) AS BIGINT) AS goals,
+  CAST(sum(home_goals + away_goals) AS DOUBLE) / count(*) AS goals_per_match,
+  CAST(count(*) FILTER (WHERE match_result = 'Draw') AS BIGINT) AS draws
+FROM ({M.PLAYED_MATCHES_ALL_SQL}) GROUP BY referee
+"""
