@@ -64,25 +64,33 @@ class Lake:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(conf), hpath
 
-    def versions(self, layer: str, name: str) -> list[str]:
-        """Committed versions of a table, oldest first."""
+    def _candidates(self, layer: str, name: str):
+        """(file system, version folder paths newest first) of a table, committed or not."""
         fs, base = self._fs(self.table_dir(layer, name))
         if not fs.exists(base):
-            return []
-        found = []
-        for status in fs.listStatus(base):
-            if status.isDirectory():
-                version = status.getPath().getName()
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(version)
-        return sorted(found)
+            return fs, []
+        folders = [st.getPath() for st in fs.listStatus(base) if st.isDirectory()]
+        return fs, sorted(folders, key=lambda p: p.getName(), reverse=True)
+
+    def _committed(self, fs, folder) -> bool:
+        return fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Committed versions of a table, oldest first."""
+        fs, folders = self._candidates(layer, name)
+        return sorted(f.getName() for f in folders if self._committed(fs, f))
+
+    def current_version(self, layer: str, name: str) -> str | None:
+        """The newest committed version; checks markers from the newest folder down, so a long
+        history costs one listing, not one check per version."""
+        fs, folders = self._candidates(layer, name)
+        return next((f.getName() for f in folders if self._committed(fs, f)), None)
 
     def current_path(self, layer: str, name: str) -> str:
-        versions = self.versions(layer, name)
-        if not versions:
+        version = self.current_version(layer, name)
+        if version is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return f"{self.table_dir(layer, name)}/{versions[-1]}"
+        return f"{self.table_dir(layer, name)}/{version}"
 
     # -- reads and writes --------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
@@ -90,7 +98,7 @@ class Lake:
         return self.spark.read.format(self.fmt).load(self.current_path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self.versions(layer, name))
+        return self.current_version(layer, name) is not None
 
     def view_name(self, layer: str, name: str) -> str:
         return f"{layer}_{name}"
@@ -111,7 +119,7 @@ class Lake:
         if not fs.exists(base):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
-        return sorted(n for n in names if self.versions(layer, n))
+        return sorted(n for n in names if self.current_version(layer, n) is not None)
 
     def audit(self, layers: list[str] | None = None) -> DataFrame:
         """(layer, table_name, rows) of the current version of every table, in one Spark job."""
