@@ -83,8 +83,7 @@ def run_product_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 def run_discarded_sales(spark: SparkSession, root: str) -> DataFrame:
     """Source sales whose id never reached the accepted set."""
-    fact, buyers, products = _star(spark, root)
-    return S.discarded_sales(fact, S.checked_sales(fact, buyers, products, names=False))
+    return S.discarded_sales(_checked(spark, root, names=False))
 
 
 def run_sales_with_region(spark: SparkSession, root: str) -> DataFrame:

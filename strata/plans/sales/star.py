@@ -78,10 +78,16 @@ def star(fact: DataFrame, buyers: DataFrame, products: DataFrame, how: str) -> D
     return joined.select(*ACCEPTED_COLUMNS)
 
 
-def discarded_sales(fact: DataFrame, checked: DataFrame) -> DataFrame:
-    """Source sales whose id never reached the accepted set."""
+def discarded_sales(checked: DataFrame) -> DataFrame:
+    """Source sales whose id never reached the accepted set.
+
+    An accepted row's id is reached by definition, so only rejected rows can be
+    discarded: they are anti-joined to the (deduplicated) accepted ids. This gives the
+    same rows as anti-joining the whole source, without shuffling the accepted sales.
+    """
     reached = checked.filter(F.col("accepted")).select(F.col("sale_id").alias("__id")).distinct()
-    return fact.select(*SALE_COLUMNS).join(reached, F.col("sale_id") == F.col("__id"), "left_anti")
+    rejected = checked.filter(~F.col("accepted")).select(*SALE_COLUMNS)
+    return rejected.join(reached, F.col("sale_id") == F.col("__id"), "left_anti")
 
 
 def sales_with_region(accepted: DataFrame, regions: DataFrame) -> DataFrame:

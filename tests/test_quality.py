@@ -145,3 +145,12 @@ def test_stored_split_is_readable_by_name(spark, data_dir):
     assert spark.table("accepted_sales").count() == report.accepted_rows
     assert spark.table("quarantined_sales").count() == report.quarantined_rows
     assert report.accepted_rows + report.quarantined_rows == report.source_rows
+
+
+def test_discarded_sales_follow_ids_not_rows(spark):
+    fact, buyers, products = star_tables(spark)
+    # Made-up conflict: sale 1 appears again with an unknown product; its id was reached, so it stays.
+    extra = spark.createDataFrame([(1, 10, "P404", 1, None)], fact.schema)
+    both = fact.unionByName(extra)
+    discarded = sorted(r.sale_id for r in S.discarded_sales(S.checked_sales(both, buyers, products)).collect())
+    assert discarded == [2, 3, 4, 5, 6, 7]
