@@ -86,3 +86,46 @@ def test_numbers_match_plain_rule(spark, texts):
     df = spark.createDataFrame([(v,) for v in texts], "v string")
     got = [(r.i, r.d) for r in df.select(parse_int_text("v").alias("i"), parse_decimal_text("v").alias("d")).collect()]
     assert got == [(as_int(v), as_double(v)) for v in texts]
+
+
+def ymd(text):
+    import datetime as dt
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    y, m, d = (int(x) for x in text.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def either_format(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    for pattern, sep in ((r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "-"), (r"[0-9]{4}/[0-9]{2}/[0-9]{2}", "/")):
+        if re.fullmatch(pattern, text):
+            y, m, d = (int(x) for x in text.split(sep))
+            try:
+                return dt.date(y, m, d)
+            except ValueError:
+                return None
+    return None
+
+
+date_text = st.builds(
+    lambda y, m, d, sep, pad: f"{y:04d}{sep}{m:02d}{sep}{d:02d}" if pad else f"{y:04d}{sep}{m}{sep}{d}",
+    st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["-", "/", "."]), st.booleans(),
+) | st.text(alphabet="0123456789-/ ", max_size=11)
+
+
+@FAST
+@given(st.lists(st.none() | date_text, min_size=1, max_size=120))
+def test_dates_match_plain_rule(spark, texts):
+    from strata.functions import parse_date_formats, parse_ymd
+
+    df = spark.createDataFrame([(v,) for v in texts], "v string")
+    got = [(r.a, r.b) for r in df.select(parse_ymd("v").alias("a"), parse_date_formats("v").alias("b")).collect()]
+    assert got == [(ymd(v), either_format(v)) for v in texts]
