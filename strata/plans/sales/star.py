@@ -36,11 +36,29 @@ def sale_keys(buyers: DataFrame, products: DataFrame, names: bool = True) -> lis
     ]
 
 
-def checked_sales(fact: DataFrame, buyers: DataFrame, products: DataFrame, names: bool = True) -> DataFrame:
-    """Every sale with found flags, looked-up names, ``accepted`` and the reasons for rejection."""
+def checked_sales(fact: DataFrame, buyers: DataFrame, products: DataFrame, names: bool = True,
+                  required: tuple[str, ...] = ()) -> DataFrame:
+    """Every sale with found flags, looked-up names, ``accepted`` and the reasons for rejection.
+
+    By default only the two foreign keys reject a sale. Columns named in ``required``
+    also reject it when NULL. Reasons list the failing columns in the fact's column order.
+    """
     keys = sale_keys(buyers, products, names)
     flagged = match_keys(fact.select(*SALE_COLUMNS), keys)
-    return flagged.withColumns({"accepted": accepted_flag(keys), "reasons": reasons(keys)})
+    if not required:
+        return flagged.withColumns({"accepted": accepted_flag(keys), "reasons": reasons(keys)})
+    found = {fk.column: F.col(fk.flag) for fk in keys}
+    faults = []
+    for column in SALE_COLUMNS:
+        bad = None
+        if column in found:
+            bad = ~found[column]
+        if column in required:
+            bad = F.col(column).isNull() if bad is None else (bad | F.col(column).isNull())
+        if bad is not None:
+            faults.append(F.when(bad, F.lit(column)))
+    why = F.concat_ws(", ", *faults)
+    return flagged.withColumns({"reasons": why, "accepted": why == F.lit("")})
 
 
 def accepted_sales(checked: DataFrame) -> DataFrame:

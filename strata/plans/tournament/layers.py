@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from strata.operators.relational import conform
 from strata.plans.tournament import matches as M
 from strata.plans.tournament import players as P
-from strata.plans.tournament.feeds import DIM_PLAYER, FEEDS, SILVER_OF_FEED
+from strata.plans.tournament.feeds import DIM_PLAYER, FEEDS, SILVER_OF_FEED, read_feed_csv
 from strata.sources.lake import Lake, RunStamp
 from strata.sources.tables import read_table
 
@@ -60,10 +60,25 @@ def _parallel(tasks: dict[str, callable]) -> dict[str, int]:
         return {name: future.result() for name, future in futures.items()}
 
 
-def run_bronze(spark: SparkSession, root: str, lake: Lake, run: RunStamp) -> dict[str, int]:
-    """Land the six feeds of ``root`` as bronze tables; returns rows written per table."""
+def parquet_feeds(spark: SparkSession, root: str):
+    """Reader of feeds stored as ``<root>/<feed>.parquet`` tables."""
+    return lambda feed: read_table(spark, root, feed)
+
+
+def csv_feeds(spark: SparkSession, root: str):
+    """Reader of feeds exported as headered CSV sheets, one folder ``<root>/<feed>`` each."""
+    return lambda feed: read_feed_csv(spark, f"{root.rstrip('/')}/{feed}", feed)
+
+
+def run_bronze(spark: SparkSession, root: str, lake: Lake, run: RunStamp, reader=None) -> dict[str, int]:
+    """Land the six feeds of ``root`` as bronze tables; returns rows written per table.
+
+    ``reader`` maps a feed name to its raw rows; by default the feeds are Parquet tables.
+    """
+    reader = reader or parquet_feeds(spark, root)
+
     def land(feed: str):
-        return lambda: lake.write(bronze_frame(read_table(spark, root, feed), run), "bronze", feed, run)
+        return lambda: lake.write(bronze_frame(reader(feed), run), "bronze", feed, run)
     return _parallel({feed: land(feed) for feed in FEEDS})
 
 
@@ -120,10 +135,10 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], layer: str | None
     return spark.createDataFrame([(layer, k, int(v)) for k, v in counts.items()], schema)
 
 
-def refresh(spark: SparkSession, root: str, lake: Lake, run: RunStamp | None = None) -> DataFrame:
+def refresh(spark: SparkSession, root: str, lake: Lake, run: RunStamp | None = None, reader=None) -> DataFrame:
     """Full refresh: bronze, silver and gold in order; returns (layer, table_name, rows) for 22 tables."""
     run = run or RunStamp.now()
-    bronze = run_bronze(spark, root, lake, run)
+    bronze = run_bronze(spark, root, lake, run, reader)
     silver = run_silver(spark, lake, run)
     gold = run_gold(spark, lake, run)
     return (counts_frame(spark, bronze, "bronze")

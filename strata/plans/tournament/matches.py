@@ -56,12 +56,13 @@ def parse_scores(scores: DataFrame, column: str = "score") -> DataFrame:
     return scores.select(F.col(column).alias("score"), home.alias("home_goals"), away.alias("away_goals"))
 
 
-def played_matches(fixture_rows: DataFrame) -> DataFrame:
+def played_matches(fixture_rows: DataFrame, strict: bool = False) -> DataFrame:
     """Played matches: rows with both sides and a score that parses, typed and labelled.
 
     Rows lacking a side or a score, and scores that do not parse ('w/o', '3:1'),
-    are left out. Shoot-outs count as draws, since only the bracketed tallies differ.
-    The parsing is one projection of built-in expressions.
+    are left out; with ``strict=True`` such a score fails the job instead. Shoot-outs
+    count as draws, since only the bracketed tallies differ. The parsing is one
+    projection of built-in expressions.
     """
     home_goals, away_goals = score_goals_sql("final_score")
     typed = fixture_rows.filter(
@@ -84,6 +85,10 @@ def played_matches(fixture_rows: DataFrame) -> DataFrame:
         "referee",
         "match_notes",
     )
+    if strict:
+        typed = typed.withColumn("home_goals", F.expr(
+            "CASE WHEN home_goals IS NULL THEN raise_error(concat('unreadable score: ', final_score)) "
+            "ELSE home_goals END"))
     played = typed.filter("home_goals IS NOT NULL AND away_goals IS NOT NULL")
     return played.withColumn("match_result", outcome("home_goals", "away_goals", MATCH_RESULTS))
 

@@ -112,3 +112,17 @@ def test_tables_are_readable_by_name(spark):
     lake.write(spark.range(4).withColumnRenamed("id", "n"), "gold", "numbers", RunStamp.now())
     assert lake.register_views(["gold"]) == ["gold_numbers"]
     assert spark.sql("SELECT sum(n) AS s FROM gold_numbers").first().s == 6
+
+
+def test_refresh_from_csv_sheets_matches_parquet(spark, tiny):
+    from strata.plans.tournament.feeds import raw_header
+    from strata.sources.csv import write_csv
+
+    sheets = tempfile.mkdtemp(prefix="run-")
+    for feed in layers.FEEDS:
+        write_csv(read_table(spark, tiny, feed), os.path.join(sheets, feed), header=raw_header(feed))
+    run = RunStamp.at(dt.datetime(2026, 7, 1))
+    from_csv = {(r.layer, r.table_name): r.rows for r in layers.refresh(
+        spark, sheets, fresh_lake(spark), run, reader=layers.csv_feeds(spark, sheets)).collect()}
+    from_parquet = {(r.layer, r.table_name): r.rows for r in layers.refresh(spark, tiny, fresh_lake(spark), run).collect()}
+    assert from_csv == from_parquet and len(from_csv) == 22

@@ -154,3 +154,26 @@ def test_discarded_sales_follow_ids_not_rows(spark):
     both = fact.unionByName(extra)
     discarded = sorted(r.sale_id for r in S.discarded_sales(S.checked_sales(both, buyers, products)).collect())
     assert discarded == [2, 3, 4, 5, 6, 7]
+
+
+def test_required_columns_add_reasons(spark):
+    fact, buyers, products = star_tables(spark)
+    checked = S.checked_sales(fact, buyers, products, required=("quantity", "amount"))
+    got = {r.sale_id: (r.accepted, r.reasons) for r in checked.collect()}
+    assert got[1] == (True, "")
+    assert got[8] == (False, "amount")  # known keys, but no amount
+    assert got[5] == (False, "product_id, quantity, amount")
+    assert got[3] == (False, "customer_id")
+
+
+def test_strict_match_parsing_fails_on_unreadable_scores(spark):
+    from strata.plans.tournament import matches as M
+
+    rows = spark.createDataFrame([("Group stage", "Valdoria vd", "ab Brenta", "w/o")],
+                                 "tournament_round string, home_team string, away_team string, final_score string")
+    for c in ["tournament_week", "match_day", "match_date", "match_time", "attendance", "venue", "referee",
+              "match_notes"]:
+        rows = rows.withColumn(c, F.lit(None).cast("string"))
+    assert M.played_matches(rows).count() == 0
+    with pytest.raises(Exception, match="unreadable score"):
+        M.played_matches(rows, strict=True).collect()
