@@ -382,3 +382,8 @@ SELECT referee, CAST(count(*) AS BIGINT) AS matches, CAST(sum(home_goals + away_
   CAST(count(*) FILTER (WHERE match_result = 'Draw') AS BIGINT) AS draws
 FROM ({M.PLAYED_MATCHES_ALL_SQL}) GROUP BY referee
 """
+
+
+def run_tournament_refresh_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh from the six feeds exported as CSV sheets (one folder ``<root>/<feed>`` each)."""
+    return L.refresh(spark, root, _lake(spark), reader=L.csv_feeds(spark, root))
