@@ -14,6 +14,7 @@ SHEET = ("record_id bigint, sale_date date, product string, category string, cou
 
 
 def small_sheet(spark):
+    # Made-up sales lines for the test, with repeated rows, NULLs and padded country names.
     rows = [
         (1, dt.date(2025, 3, 1), "Mouse", "Computo", "Mexico", "Norte", "Ana", 2, 100),
         (2, dt.date(2025, 3, 1), "Laptop", "Computo", "Mexico", "Sur", "Ana", 1, 900),

@@ -15,6 +15,7 @@ def one_col(spark, values, name="v"):
 
 
 def test_team_labels(spark):
+    # Made-up team labels for the test.
     labels = ["Valdoria vd", "vd Valdoria", "  Costa Ventura cos ", "rd IR Dostania", "IR Dostania rd",
               "Saint–Vallis sai", "Ile d'Ambre ile", "Côte Marenne ct", "Nueva Ostrava", "vd", "abcd Name",
               "ab cd", None]

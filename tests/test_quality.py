@@ -13,6 +13,7 @@ LOG_SCHEMA = "load_id bigint, load_date string, country string, file_name string
 
 
 def log(spark):
+    # Made-up deliveries for the test, including deliberately broken dates, codes and names.
     rows = [
         (1, "2025-01-31", "MX", "a.csv", 10, "OK"),
         (2, "2025/01/31", "US", "b.csv", 5, "ERROR"),
@@ -62,6 +63,7 @@ def test_schema_contract(spark):
 
 
 def star_tables(spark):
+    # Made-up sales, customers and products for the test, with unknown, NULL and repeated keys.
     d = decimal.Decimal
     fact = spark.createDataFrame([
         (1, 10, "P1", 2, d("10.00")), (2, 10, "P9", 1, d("5.00")), (3, 99, "P1", 1, d("3.50")),

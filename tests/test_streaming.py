@@ -47,6 +47,7 @@ def test_ingest_resumes_without_loss_or_duplicates(spark):
 
 
 def test_stream_validation_equals_batch(spark):
+    # Made-up deliveries for the test, some deliberately broken.
     log = spark.createDataFrame([
         (1, "2025-01-31", "MX", "a.csv", 10, "OK"), (2, "2024-02-30", "ZZ", "b.CSV", 0, "ok"),
         (3, None, None, None, None, None), (4, "2025/01/31", "US", "c.csv", 3, "ERROR"),
