@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators.relational import ordering
+from strata.operators.relational import enrich, ordering, top_k
 from strata.plans.sales import star as S
 from strata.session import lake_root
 from strata.sources.lake import Lake, RunStamp
@@ -141,18 +142,18 @@ def run_first_nonpositive_sale(spark: SparkSession, root: str) -> DataFrame:
 def run_join_inner(spark: SparkSession, root: str) -> DataFrame:
     """Sales joined to the customer dimension only; unknown or NULL customers drop out."""
     fact, buyers, _ = _star(spark, root)
-    return S.enrich(fact.select(*S.SALE_COLUMNS), [(buyers.select("customer_id", "customer_name"), "customer_id")],
+    return enrich(fact.select(*S.SALE_COLUMNS), [(buyers.select("customer_id", "customer_name"), "customer_id")],
                     "inner").select(*S.SALE_COLUMNS, "customer_name")
 
 
 def run_join_left(spark: SparkSession, root: str) -> DataFrame:
     """Every sale with its customer name, NULL where the customer is unknown."""
     fact, buyers, _ = _star(spark, root)
-    return S.enrich(fact.select(*S.SALE_COLUMNS), [(buyers.select("customer_id", "customer_name"), "customer_id")],
+    return enrich(fact.select(*S.SALE_COLUMNS), [(buyers.select("customer_id", "customer_name"), "customer_id")],
                     "left").select(*S.SALE_COLUMNS, "customer_name")
 
 
 def run_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten customer names with the largest amounts; ties go to the smaller name."""
     by_customer = S.sales_by_customer(read_table(spark, root, "sale_fact"), read_table(spark, root, "buyers"))
-    return S.top_k(by_customer, [S.F.col("amount").desc_nulls_last(), S.F.col("customer_name").asc_nulls_last()], k)
+    return top_k(by_customer, [F.col("amount").desc_nulls_last(), F.col("customer_name").asc_nulls_last()], k)
