@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.streaming.sources import file_stream, start
+from strata.streaming.sources import file_stream, launch, run_until_done, start
 
 
 def bronze_stream(rows: DataFrame) -> DataFrame:
@@ -16,6 +16,28 @@ def bronze_stream(rows: DataFrame) -> DataFrame:
                        F.col("_metadata.file_name").alias("source_file"))
 
 
+def _writer(spark: SparkSession, landing: str, bronze: str, checkpoint: str, columns: list[str], fmt: str,
+            max_files_per_trigger: int | None):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows = file_stream(spark, landing, schema, fmt, max_files_per_trigger,
+                       **({"header": "true"} if fmt == "csv" else {}))
+    return (bronze_stream(rows).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .outputMode("append"))
+
+
+def ingest_feeds(spark: SparkSession, feeds: dict[str, tuple[str, str, str, list[str]]], fmt: str = "parquet",
+                 max_files_per_trigger: int | None = None) -> None:
+    """Catch up several feeds at once: ``feeds`` maps a name to (landing, bronze, checkpoint, columns).
+
+    One streaming query per feed, all running side by side in the session; returns when
+    every feed has ingested what has landed. Each keeps its own checkpoint.
+    """
+    queries = [launch(_writer(spark, landing, bronze, checkpoint, columns, fmt, max_files_per_trigger), None, bronze)
+               for landing, bronze, checkpoint, columns in feeds.values()]
+    for query in queries:
+        run_until_done(query)
+
+
 def ingest_feed(spark: SparkSession, landing: str, bronze: str, checkpoint: str, columns: list[str],
                 fmt: str = "parquet", max_files_per_trigger: int | None = None, every: str | None = None):
     """Append every file that has landed in ``landing`` and was not ingested before to ``bronze``.
@@ -25,12 +47,7 @@ def ingest_feed(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
     appended twice. Without ``every`` it stops once it has caught up; with it, it keeps
     running on that schedule and the running query is returned.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows = file_stream(spark, landing, schema, fmt, max_files_per_trigger,
-                       **({"header": "true"} if fmt == "csv" else {}))
-    writer = (bronze_stream(rows).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return start(writer, every, bronze)
+    return start(_writer(spark, landing, bronze, checkpoint, columns, fmt, max_files_per_trigger), every, bronze)
 
 
 def bronze_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

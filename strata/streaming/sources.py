@@ -21,13 +21,19 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
     return reader.load(folder)
 
 
+def launch(writer, every: str | None, path: str | None = None):
+    """Start a stream writer without waiting: on a schedule with ``every`` (such as
+    '1 minute'), otherwise to process what has landed and then stop."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(path) if path else writer.start()
+
+
 def start(writer, every: str | None, path: str | None = None):
-    """Start a stream writer: with ``every`` (such as '1 minute') it keeps running on that
-    schedule and the query is returned; otherwise it processes what has landed, stops, and
-    None is returned."""
+    """Start a stream writer: with ``every`` it keeps running and the query is returned;
+    otherwise it processes what has landed, stops, and None is returned."""
+    query = launch(writer, every, path)
     if every:
-        return writer.trigger(processingTime=every).start(path) if path else writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+        return query
     run_until_done(query)
     return None
 
