@@ -99,3 +99,21 @@ def test_continuous_validation_picks_up_new_files(spark):
         query.stop()
     counts = {r.rule: r.violations for r in validation.violation_counts(spark, table, loads.load_log_rules()).collect()}
     assert counts["country_code"] == 20 and sum(counts.values()) == 20
+
+
+def test_several_feeds_catch_up_side_by_side(spark):
+    a = spark.createDataFrame([(str(i),) for i in range(30)], "player_id string")
+    b = spark.createDataFrame([(str(i), "x") for i in range(50)], "player_id string, player string")
+    base_a, staging_a, landing_a, files_a = land_waves(spark, a, 2)
+    base_b, staging_b, landing_b, files_b = land_waves(spark, b, 3)
+    move(staging_a, landing_a, files_a)
+    move(staging_b, landing_b, files_b)
+    specs = {
+        "a": (landing_a, os.path.join(base_a, "bronze"), os.path.join(base_a, "cp"), ["player_id"]),
+        "b": (landing_b, os.path.join(base_b, "bronze"), os.path.join(base_b, "cp"), ["player_id", "player"]),
+    }
+    ingest.ingest_feeds(spark, specs)
+    ingest.ingest_feeds(spark, specs)  # nothing new has landed: no change
+    counts = {r.table_name: r.rows for r in ingest.bronze_counts(
+        spark, {name: spec[1] for name, spec in specs.items()}).collect()}
+    assert counts == {"a": 30, "b": 50}
