@@ -152,11 +152,12 @@ def read_feed_csv(spark, path: str, feed: str):
 
     Spark tells repeated header names apart by appending the column's position
     ('Save%15', 'Save%25'); the header is checked against the export's, position by
-    position, and the columns are then renamed in order.
+    position, and the columns are then renamed in order. Free-text fields may hold
+    quoted line breaks, so records may span lines.
     """
     from strata.sources.csv import read_csv, rename_by_position
 
-    df = read_csv(spark, path)
+    df = read_csv(spark, path, multiline=True)
     expected = raw_header(feed)
     if len(df.columns) != len(expected):
         raise ValueError(f"{feed}: expected {len(expected)} columns, found {len(df.columns)}")
