@@ -42,3 +42,19 @@ def test_quartiles_are_values_near_their_exact_rank(spark, scale):
             last = n - values[::-1].index(value)
             distance = 0 if first <= exact <= last else min(abs(first - exact), abs(last - exact))
             assert distance <= 0.01 * n, (column, p, value)
+
+
+def test_profile_summary_adds_quartiles_to_the_profile(spark, scale):
+    root, con = scale
+    summary = {r.column_name: r for r in sheet.run_profile_summary(spark, root).collect()}
+    profile = {r.column_name: r for r in sheet.run_sale_records_describe(spark, root).collect()}
+    quartiles = {r.column_name: r for r in sheet.run_sale_records_quartiles(spark, root).collect()}
+    assert set(summary) == set(profile)
+    for name, row in summary.items():
+        assert (row.non_null, row.min_value, row.max_value) == (
+            profile[name].non_null, profile[name].min_value, profile[name].max_value)
+        if name in quartiles:
+            assert (row.p25, row.p50, row.p75) == tuple(str(v) for v in (
+                quartiles[name].p25, quartiles[name].p50, quartiles[name].p75))
+        elif name != "record_id":
+            assert (row.p25, row.p50, row.p75) == (None, None, None)

@@ -126,3 +126,12 @@ def test_refresh_from_csv_sheets_matches_parquet(spark, tiny):
         spark, sheets, fresh_lake(spark), run, reader=layers.csv_feeds(spark, sheets)).collect()}
     from_parquet = {(r.layer, r.table_name): r.rows for r in layers.refresh(spark, tiny, fresh_lake(spark), run).collect()}
     assert from_csv == from_parquet and len(from_csv) == 22
+
+
+def test_stamped_and_scanned_fixtures_keep_every_row(spark, tiny):
+    rows = read_table(spark, tiny, "fixture_feed").count()
+    stamped = jobs.run_audit_stamp(spark, tiny)
+    assert stamped.count() == rows and stamped.select("created_date").distinct().count() == 1
+    scanned = jobs.run_table_scan(spark, tiny)
+    assert scanned.count() == rows
+    assert scanned.columns[-2:] == ["load_date", "source_file"]
