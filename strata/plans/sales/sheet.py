@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import aggregates as A
-from strata.operators.relational import slice_by
+from strata.operators.relational import slice_by, top_k, with_literal
 from strata.sources.csv import conform_types, read_csv
 from strata.sources.tables import read_table
 
@@ -273,8 +273,6 @@ def run_project_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def run_literal_column(spark: SparkSession, root: str) -> DataFrame:
     """Every line with a constant column naming the sheet it came from."""
-    from strata.operators.relational import with_literal
-
     return with_literal(sheet(spark, root), "source_table", "sale_records")
 
 
@@ -337,8 +335,6 @@ def run_sort_multi_key(spark: SparkSession, root: str) -> DataFrame:
 
 def run_limit_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first 20 lines by line id (a bounded top-n, never a full sort)."""
-    from strata.operators.relational import top_k
-
     return top_k(sheet(spark, root), [F.col("record_id").asc()], n)
 
 

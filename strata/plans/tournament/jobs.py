@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.relational import ordering
+from strata.operators.relational import ordering, require, stamp
 from strata.operators import quality as Q
 from strata.plans.tournament import layers as L
 from strata.plans.tournament import matches as M
@@ -241,15 +241,11 @@ def run_conditional_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_audit_stamp(spark: SparkSession, root: str) -> DataFrame:
     """Fixture rows stamped with the run's processing time (one value for the whole run)."""
-    from strata.operators.relational import stamp
-
     return stamp(M.fixtures(spark, root), "created_date", RunStamp.now().ts)
 
 
 def run_filter_nulls(spark: SparkSession, root: str) -> DataFrame:
     """Fixture rows with both sides and a score present (unplayed and separator rows go)."""
-    from strata.operators.relational import require
-
     return require(M.fixtures(spark, root), ["home_team", "away_team", "final_score"])
 
 
