@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,13 +99,12 @@ def star(fact: DataFrame, buyers: DataFrame, products: DataFrame, how: str) -> D
 def discarded_sales(checked: DataFrame) -> DataFrame:
     """Source sales whose id never reached the accepted set.
 
-    An accepted row's id is reached by definition, so only rejected rows can be
-    discarded: they are anti-joined to the (deduplicated) accepted ids. This gives the
-    same rows as anti-joining the whole source, without shuffling the accepted sales.
+    Whether any row of a sale id was accepted is a window over that id, so the checked
+    sales are produced once and shuffled once by id; an anti join against the accepted
+    ids would run the key checks a second time.
     """
-    reached = checked.filter(F.col("accepted")).select(F.col("sale_id").alias("__id")).distinct()
-    rejected = checked.filter(~F.col("accepted")).select(*SALE_COLUMNS)
-    return rejected.join(reached, F.col("sale_id") == F.col("__id"), "left_anti")
+    reached = F.max(F.col("accepted")).over(Window.partitionBy("sale_id"))
+    return checked.withColumn("__reached", reached).filter(~F.col("__reached")).select(*SALE_COLUMNS)
 
 
 def sales_with_region(accepted: DataFrame, regions: DataFrame) -> DataFrame:
