@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,13 +84,16 @@ def column_stats(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+def profile(df: DataFrame, exclude: Sequence[str] = (), quartiles: bool = False, accuracy: int = 10000) -> DataFrame:
     """(column_name, non_null, mean, stddev, min_value, max_value) for every column, one pass.
 
     Mean and sample deviation are given for numeric columns only; extremes follow the
-    column's own order and are written as text.
+    column's own order and are written as text. With ``quartiles=True`` the approximate
+    25th, 50th and 75th percentiles of numeric columns are computed in the same pass
+    (``p25``, ``p50``, ``p75`` as text, between the minimum and the maximum).
     """
     columns = [f for f in df.schema.fields if f.name not in set(exclude)]
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs, rows = [], []
     for i, field in enumerate(columns):
         c = _c(field.name)
@@ -98,12 +101,21 @@ def profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
         aggs += [F.count(c).alias(f"n{i}"), F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}")]
         if numeric:
             aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}")]
-        rows.append(F.struct(
+            if quartiles:
+                aggs.append(F.percentile_approx(c, probs, accuracy).alias(f"q{i}"))
+        fields = [
             F.lit(field.name).alias("column_name"), F.col(f"n{i}").alias("non_null"),
             (F.col(f"m{i}") if numeric else F.lit(None).cast("double")).alias("mean"),
             (F.col(f"s{i}") if numeric else F.lit(None).cast("double")).alias("stddev"),
-            F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
-        ))
+            F.col(f"lo{i}").alias("min_value"),
+        ]
+        if quartiles:
+            fields += [
+                (F.get(F.col(f"q{i}"), k).cast("string") if numeric else F.lit(None).cast("string")).alias(name)
+                for k, name in enumerate(("p25", "p50", "p75"))
+            ]
+        fields.append(F.col(f"hi{i}").alias("max_value"))
+        rows.append(F.struct(*fields))
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
@@ -134,9 +146,9 @@ def value_domains(df: DataFrame, columns: Sequence[tuple[str, Column, bool]]) ->
         for name, expr, numeric in columns
     ])))
     values = stacked.filter(F.col("value").isNotNull()).distinct()
-    # One row per column name: a size known in advance, so broadcasting it is safe.
-    smallest = values.groupBy("column_name").agg(F.min("value").alias("min_value"), F.min("number").alias("min_number"))
-    joined = values.join(F.broadcast(smallest), "column_name")
-    is_default = F.when(F.col("number").isNotNull(), F.col("number") == F.col("min_number")).otherwise(
-        F.col("value") == F.col("min_value"))
-    return joined.select("column_name", "value", is_default.alias("is_default"))
+    # The smallest value per column, over the distinct values only (the choice list itself),
+    # so the source is scanned once.
+    per_column = Window.partitionBy("column_name")
+    is_default = F.when(F.col("number").isNotNull(), F.col("number") == F.min("number").over(per_column)).otherwise(
+        F.col("value") == F.min("value").over(per_column))
+    return values.select("column_name", "value", is_default.alias("is_default"))

@@ -339,13 +339,8 @@ def run_limit_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def run_profile_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The column profile plus approximate quartiles of the numeric columns."""
-    df = sheet(spark, root)
-    numeric = ["record_id", "quantity", "price"]
-    quarts = A.quartiles(df, numeric).select(
-        "column_name", *[F.col(c).cast("string").alias(c) for c in ("p25", "p50", "p75")])
-    return describe(df).join(quarts, "column_name", "left").select(
-        "column_name", "non_null", "mean", "stddev", "min_value", "p25", "p50", "p75", "max_value")
+    """The column profile plus approximate quartiles of the numeric columns, in one pass."""
+    return A.profile(sheet(spark, root), exclude=["sale_date"], quartiles=True)
 
 
 PROJECT_COLUMNS_SQL = ("SELECT record_id AS line_id, seller, product, quantity, price AS unit_price "
