@@ -108,3 +108,20 @@ def test_hot_customer_is_split_when_dimensions_are_too_big_to_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return plan(df).split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("module,name,table", [
+    (sales, "discarded_sales", "sale_id"),
+    (sheet, "value_domains", "sale_date"),
+    (sheet, "profile_summary", "record_id"),
+    (sales, "split_overlap", "sale_id"),
+])
+def test_source_is_scanned_once(spark, root, module, name, table):
+    text = final_plan(getattr(module, f"run_{name}")(spark, root))
+    scans = [line for line in text.split("\n") if "FileScan parquet" in line and table in line]
+    assert len(scans) == 1, scans
