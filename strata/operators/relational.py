@@ -141,10 +141,3 @@ def ordering(spec: Sequence[tuple[str, str]]) -> list[Column]:
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of an ordering; Spark plans it as a bounded top-k per task."""
     return df.orderBy(*order).limit(k)
-
-
-def unused_members(dim: DataFrame, member: str, used: DataFrame) -> DataFrame:
-    """Distinct non-NULL members of ``dim`` that never occur in ``used``."""
-    members = dim.select(_c(member)).filter(_c(member).isNotNull()).distinct()
-    hits = used.select(_c(member).alias("__m")).filter(F.col("__m").isNotNull()).distinct()
-    return members.join(hits, _c(member) == F.col("__m"), "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.quality import ForeignKey, accepted_flag, key_quality, match_keys, reasons
-from strata.operators.relational import enrich, orphans, top_k, unused_members
+from strata.operators.relational import enrich, orphans, top_k
 from strata.sources.lake import Lake, RunStamp
 
 SALE_COLUMNS = ["sale_id", "customer_id", "product_id", "quantity", "amount"]
@@ -114,10 +114,15 @@ def sales_with_region(accepted: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def regions_without_sales(accepted: DataFrame, regions: DataFrame) -> DataFrame:
-    """Distinct non-NULL regions with no accepted sale."""
-    buyers_with_sales = accepted.select("customer_id").distinct()
-    used = regions.join(buyers_with_sales, "customer_id", "left_semi").select("region")
-    return unused_members(regions.select("region"), "region", used)
+    """Distinct non-NULL regions with no accepted sale, from one pass over the regions.
+
+    Accepted sales are first reduced to their distinct customers (combined map-side).
+    """
+    buyers_with_sales = accepted.select("customer_id").distinct().withColumn("__sold", F.lit(True))
+    flagged = regions.filter(F.col("region").isNotNull()).select("customer_id", "region").join(
+        buyers_with_sales, "customer_id", "left")
+    per_region = flagged.groupBy("region").agg(F.max(F.coalesce(F.col("__sold"), F.lit(False))).alias("__sold"))
+    return per_region.filter(~F.col("__sold")).select("region")
 
 
 def regional_report(accepted: DataFrame, regions: DataFrame) -> DataFrame:
