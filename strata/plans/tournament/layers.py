@@ -4,8 +4,8 @@
   file read.
 * Silver renames bronze columns to readable names (one projection per table) and
   builds the player dimension.
-* Gold stores the player fact untyped, re-reads it, and derives the leaderboards, the
-  goalkeeper ranking, the standings, the summary and the served match table.
+* Gold stores the player fact untyped and the served match table, re-reads them, and derives
+  the leaderboards, the goalkeeper ranking, the standings and the summary.
 
 Every table of a run carries the same run timestamp and is replaced as a whole (see
 ``strata.sources.lake``). Tables of one layer do not depend on each other, so their
@@ -95,33 +95,40 @@ def run_silver(spark: SparkSession, lake: Lake, run: RunStamp) -> dict[str, int]
     return {name: counts[name] for name in SILVER_TABLES}
 
 
-def gold_frames(fact: DataFrame, keepers: DataFrame, fixtures: DataFrame) -> dict[str, DataFrame]:
-    """The eight gold tables derived from the stored player fact, silver goalkeeping and fixtures."""
+def gold_frames(fact: DataFrame, keepers: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
+    """The seven gold tables derived from the stored player fact, silver goalkeeping and stored matches."""
     typed = P.typed_players(fact)
-    played = M.played_matches(fixtures)
     return {
         "top_scorers": P.top_scorers(typed),
         "top_assists": P.top_assists(typed),
         "player_offensive_ranking": P.offensive_ranking(typed),
         "player_defensive_discipline": P.defensive_discipline(typed),
         "goalkeeper_ranking": P.goalkeeper_ranking(P.typed_goalkeepers(keepers)),
-        "team_performance": M.standings(M.team_results(played)),
-        "tournament_summary": M.tournament_summary(played),
-        "match_details": M.match_details(played),
+        "team_performance": M.standings(M.team_results(matches)),
+        "tournament_summary": M.tournament_summary(matches),
     }
 
 
 def run_gold(spark: SparkSession, lake: Lake, run: RunStamp) -> dict[str, int]:
-    """Build the nine gold tables from the current silver tables."""
+    """Build the nine gold tables from the current silver tables.
+
+    The player fact and the match table are stored first, side by side; the other seven
+    tables are derived from those stored tables, so the feeds are joined and the fixture
+    text is parsed once per run, and the lineage of the derived tables starts at storage.
+    """
     def stamped(df: DataFrame) -> DataFrame:
         return df.withColumn(GOLD_CREATED_DATE, run.column())
 
     fact = P.player_fact(lake.read("silver", "player_standard"), lake.read("silver", "player_shooting"),
                          lake.read("silver", "player_playing_time"), lake.read("silver", "player_miscellaneous"))
-    counts = {"fact_player_statistics": lake.write(stamped(fact), "gold", "fact_player_statistics", run)}
-    # The stored fact is re-read: four tables share it, and its lineage ends here.
+    details = M.match_details(M.played_matches(lake.read("silver", "match_fixtures")))
+    counts = _parallel({
+        "fact_player_statistics": lambda: lake.write(stamped(fact), "gold", "fact_player_statistics", run),
+        "match_details": lambda: lake.write(stamped(details), "gold", "match_details", run),
+    })
     stored_fact = lake.read("gold", "fact_player_statistics").drop(GOLD_CREATED_DATE)
-    frames = gold_frames(stored_fact, lake.read("silver", "player_goalkeeping"), lake.read("silver", "match_fixtures"))
+    stored_matches = lake.read("gold", "match_details").drop(GOLD_CREATED_DATE)
+    frames = gold_frames(stored_fact, lake.read("silver", "player_goalkeeping"), stored_matches)
     counts.update(_parallel({name: (lambda n=name, df=df: lake.write(stamped(df), "gold", n, run))
                              for name, df in frames.items()}))
     return {name: counts[name] for name in GOLD_TABLES}
