@@ -13,13 +13,15 @@ from strata.plans import loads
 from strata.plans.sales import jobs as sales
 from strata.plans.sales import sheet, star
 from strata.plans.tournament import jobs as tournament
-from strata.plans.tournament import matches, players
+from strata.plans.tournament import layers, matches, players
 
 CASES = [
     (tournament, matches, ["team_label_parse", "parse_score", "played_matches", "team_match_results",
                            "team_performance", "group_stage_standings", "tournament_summary", "match_details"]),
     (tournament, tournament, ["squad_summary", "venue_attendance", "referee_summary", "inline_lookup",
                               "conditional_counts", "filter_nulls", "union_by_name", "row_count"]),
+    (tournament, layers, ["duplicate_player_ids", "bronze_ingest", "silver_transform", "gold_load",
+                          "tournament_refresh"]),
     (tournament, players, ["fact_player_statistics", "typed_players", "top_scorers", "top_assists",
                            "player_offensive_ranking", "player_defensive_discipline", "typed_goalkeepers",
                            "goalkeeper_ranking"]),
