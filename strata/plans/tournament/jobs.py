@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.relational import ordering, require, stamp
 from strata.operators import quality as Q
+from strata.operators.relational import ordering, require, stamp
 from strata.plans.tournament import layers as L
 from strata.plans.tournament import matches as M
 from strata.plans.tournament import players as P
@@ -25,13 +25,13 @@ from strata.sources.tables import read_table
 GOLD_STAMP = "gold_created_date"
 
 
-def store(spark: SparkSession, df: DataFrame, layer: str, name: str, stamp: str,
+def store(spark: SparkSession, df: DataFrame, layer: str, name: str, stamp_column: str,
           order: Sequence[tuple[str, str]] | None = None, run: RunStamp | None = None) -> DataFrame:
     """Write ``df`` as ``layer.name`` with a run timestamp column, and return the stored rows."""
     run = run or RunStamp.now()
     lake = Lake(spark, lake_root(spark))
-    lake.write(df.withColumn(stamp, run.column()), layer, name, run)
-    served = lake.read(layer, name).drop(stamp)
+    lake.write(df.withColumn(stamp_column, run.column()), layer, name, run)
+    served = lake.read(layer, name).drop(stamp_column)
     return served.orderBy(*ordering(order)) if order else served
 
 
