@@ -44,15 +44,18 @@ CASTS = {
 def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Type text columns in place: 'int', 'double', 'date' (year-month-day) or 'date_formats'.
 
-    Text that does not fit its type becomes NULL. With ``strict=True`` a plain ANSI cast
-    is used instead, which raises on the first value that does not fit.
+    Text that does not fit its type becomes NULL. With ``strict=True`` such text fails the
+    job instead, naming the column and the value, whatever the session's ANSI setting.
     """
     unknown = set(types.values()) - set(CASTS)
     if unknown:
         raise ValueError(f"unknown types {sorted(unknown)}")
     if strict:
-        target = {"int": "int", "double": "double", "date": "date", "date_formats": "date"}
-        return df.withColumns({c: F.trim(_c(c)).cast(target[t]) for c, t in types.items()})
+        def checked(c: str, t: str) -> Column:
+            parsed = CASTS[t](c)
+            message = F.concat(F.lit(f"column {c} is not {t}: "), _c(c))
+            return F.when(_c(c).isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+        return df.withColumns({c: checked(c, t) for c, t in types.items()})
     return df.withColumns({c: CASTS[t](c) for c, t in types.items()})
 
 

@@ -87,3 +87,17 @@ def test_outcome_weighted_sum_and_fault_names(spark):
     assert [r.w for r in rows] == [12, 6, 5]
     assert [r.n for r in rows] == ["c", "", ""]
     assert df.select(null_column_names(["a", "b"], {"b": F.col("b") > 1}).alias("n")).collect()[2].n == "b"
+
+
+def test_strict_typing_fails_on_text_that_does_not_fit(spark):
+    import pytest
+
+    from strata.operators.relational import cast_columns
+
+    df = spark.createDataFrame([(" 12 ", "2.5"), (None, None)], "a string, b string")
+    assert [tuple(r) for r in cast_columns(df, {"a": "int", "b": "double"}, strict=True).collect()] == [
+        (12, 2.5), (None, None)]
+    bad = spark.createDataFrame([("1,080",)], "a string")
+    assert cast_columns(bad, {"a": "int"}).first().a is None
+    with pytest.raises(Exception, match="column a is not int: 1,080"):
+        cast_columns(bad, {"a": "int"}, strict=True).collect()
