@@ -28,3 +28,11 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
+
+
+def scale_dir(data_dir: str, name: str) -> str:
+    """The folder of one scale (sf0.01, odd, ...) under the test data folder; skip when absent."""
+    root = os.path.join(data_dir, name)
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} not present")
+    return root

@@ -4,11 +4,11 @@ Checked on sf0.01 and on the small table copy with NULLs, repeated rows and
 repeated keys.
 """
 
-import os
 
 import pytest
 
 import oracle
+from conftest import scale_dir
 from strata.plans import loads
 from strata.plans.sales import jobs as sales
 from strata.plans.sales import sheet, star
@@ -49,9 +49,7 @@ ORDERED = {"loads_by_day", "high_volume_countries", "sort_single_key", "sort_mul
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def scale(request, data_dir):
-    root = os.path.join(data_dir, request.param)
-    if not os.path.isdir(root):
-        pytest.skip(f"{root} not present")
+    root = scale_dir(data_dir, request.param)
     return root, oracle.duck(root)
 
 

@@ -1,18 +1,18 @@
 """Approximate answers on the real tables stay within their stated error."""
 
 import math
-import os
 
 import pytest
 
 import oracle
+from conftest import scale_dir
 from strata.plans.sales import jobs as sales
 from strata.plans.sales import sheet
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def scale(request, data_dir):
-    root = os.path.join(data_dir, request.param)
+    root = scale_dir(data_dir, request.param)
     return root, oracle.duck(root)
 
 

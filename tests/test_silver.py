@@ -1,10 +1,10 @@
 """Silver tables: readable names, every feed row kept, lineage columns filled, one run timestamp."""
 
-import os
 
 import pytest
 
 import oracle
+from conftest import scale_dir
 from strata.plans.tournament import jobs
 from strata.plans.tournament.feeds import DIM_PLAYER, SILVER_OF_FEED
 
@@ -13,7 +13,7 @@ LINEAGE = ["load_date", "source_file", "created_date"]
 
 @pytest.fixture(scope="module")
 def odd(data_dir):
-    root = os.path.join(data_dir, "odd")
+    root = scale_dir(data_dir, "odd")
     return root, oracle.duck(root)
 
 
