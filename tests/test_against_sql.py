@@ -4,7 +4,6 @@ Checked on sf0.01 and on the small table copy with NULLs, repeated rows and
 repeated keys.
 """
 
-
 import pytest
 
 import oracle

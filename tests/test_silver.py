@@ -1,6 +1,5 @@
 """Silver tables: readable names, every feed row kept, lineage columns filled, one run timestamp."""
 
-
 import pytest
 
 import oracle
