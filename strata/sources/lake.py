@@ -40,8 +40,10 @@ class RunStamp:
         return RunStamp(ts, f"{ts:%Y%m%dT%H%M%SZ}-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}")
 
     def column(self):
-        """The run timestamp as a literal column."""
-        return F.lit(self.ts).cast("timestamp")
+        """The run timestamp as a literal column; a naive ``ts`` is read as UTC, so the stored
+        instant does not depend on the time zone of the machine that starts the run."""
+        ts = self.ts if self.ts.tzinfo else self.ts.replace(tzinfo=_dt.timezone.utc)
+        return F.lit(ts).cast("timestamp")
 
 
 class Lake:
