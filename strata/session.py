@@ -10,7 +10,8 @@ LAKE_ROOT_KEY = "strata.lake.root"
 SCRATCH_KEY = "strata.scratch.root"
 
 
-def build_session(app: str = "strata", master: str | None = None, partitions: int | None = None) -> SparkSession:
+def build_session(app: str = "strata", master: str | None = None, partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with adaptive execution on and the web UI off.
 
     On a cluster the master, memory and shared checkpoint folder come from the
@@ -28,6 +29,8 @@ def build_session(app: str = "strata", master: str | None = None, partitions: in
     )
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
