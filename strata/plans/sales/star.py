@@ -96,15 +96,31 @@ def star(fact: DataFrame, buyers: DataFrame, products: DataFrame, how: str) -> D
     return joined.select(*ACCEPTED_COLUMNS)
 
 
-def discarded_sales(checked: DataFrame) -> DataFrame:
-    """Source sales whose id never reached the accepted set.
+COPIES_PER_TASK = 100_000  # copies of one row written out by one task
 
-    Whether any row of a sale id was accepted is a window over that id, so the checked
-    sales are produced once and shuffled once by id; an anti join against the accepted
-    ids would run the key checks a second time.
+
+def discarded_sales(checked: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Source sales whose id never reached the accepted set, repeats kept.
+
+    Copies are collapsed first: rows are counted per (row, accepted), combined
+    map-side, so a sale whose copies make up a large share of the rows becomes one
+    row with a count. Whether an id reached the accepted set is then a window over
+    the few versions of each id. Finally the copies are written back out in chunks of
+    at most ``copies_per_task`` rows, spread over tasks by a shuffle of the small
+    chunk descriptors, so no task has to produce a hot sale's copies alone.
     """
+    versions = checked.groupBy(*SALE_COLUMNS, "accepted").agg(F.count(F.lit(1)).alias("__n"))
     reached = F.max(F.col("accepted")).over(Window.partitionBy("sale_id"))
-    return checked.withColumn("__reached", reached).filter(~F.col("__reached")).select(*SALE_COLUMNS)
+    lost = versions.withColumn("__reached", reached).filter(~F.col("__reached"))
+    chunks = lost.select(*SALE_COLUMNS, "__n", F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("__n") - 1) / copies_per_task).cast("long"))).alias("__chunk"))
+    size = F.least(F.lit(copies_per_task).cast("long"), F.col("__n") - F.col("__chunk") * copies_per_task)
+    # An explicit partition count keeps adaptive execution from merging the small
+    # descriptor shuffle back into one task.
+    tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, "sale_id", "__chunk").withColumn("__size", size)
+    return spread.select(*SALE_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("__size").cast("int"))).alias(
+        "__copy")).select(*SALE_COLUMNS)
 
 
 def sales_with_region(accepted: DataFrame, regions: DataFrame) -> DataFrame:

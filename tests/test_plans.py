@@ -125,3 +125,23 @@ def test_source_is_scanned_once(spark, root, module, name, table):
     text = final_plan(getattr(module, f"run_{name}")(spark, root))
     scans = [line for line in text.split("\n") if "FileScan parquet" in line and table in line]
     assert len(scans) == 1, scans
+
+
+def test_hot_copies_of_a_sale_are_written_out_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from strata.plans.sales import star as S
+
+    # A third of the rows are copies of sale -7, whose customers are unknown (made up for the test).
+    hot = F.col("id") % 3 == 0
+    fact = spark.range(90000).select(
+        F.when(hot, F.lit(-7)).otherwise(F.col("id")).alias("sale_id"),
+        F.when(hot, F.lit(5000)).otherwise(F.col("id") % 1000).alias("customer_id"),
+        F.lit("P1").alias("product_id"), F.lit(1).cast("long").alias("quantity"),
+        F.lit(1).cast("decimal(18,2)").alias("amount"))
+    buyers = spark.range(1000).select(F.col("id").alias("customer_id"), F.lit("c").alias("customer_name"))
+    products = spark.createDataFrame([("P1", "p")], "product_id string, product_name string")
+    discarded = S.discarded_sales(S.checked_sales(fact, buyers, products, names=False), copies_per_task=1000)
+    per_task = discarded.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 30000
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 30000
