@@ -157,14 +157,12 @@ def repeated_keys(df: DataFrame, key: str, label: str, key_name: str = "player_i
     """Keys found in more than one row: (feed, key, rows, distinct_rows).
 
     Distinct rows compare every column, NULLs equal; 1 means exact repeats, more means
-    conflicting versions. Rows are first counted per key (combined map-side); only the
-    rows of repeated keys are then brought together to compare whole rows, so a table
-    whose keys are mostly unique is never shuffled whole.
+    conflicting versions. One aggregation: Spark plans the distinct count as a partial
+    aggregation on (key, row), which collapses copies map-side, then a count per key, so
+    a key holding a large share of the rows is never gathered in one task.
     """
-    k = F.col(f"`{key}`")
-    repeated = df.groupBy(k.alias("__k")).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-    rows_of_repeated = df.join(repeated.select("__k"), k == F.col("__k"), "left_semi")
     whole_row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    versions = rows_of_repeated.groupBy(k.alias("__k")).agg(F.count_distinct(whole_row).alias("distinct_rows"))
-    return repeated.join(versions, "__k").select(
-        F.lit(label).alias("feed"), F.col("__k").alias(key_name), "rows", "distinct_rows")
+    grouped = df.groupBy(F.col(f"`{key}`").alias(key_name)).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(whole_row).alias("distinct_rows"))
+    return grouped.filter(F.col("rows") > 1).select(
+        F.lit(label).alias("feed"), key_name, "rows", "distinct_rows")
