@@ -145,3 +145,46 @@ def test_hot_copies_of_a_sale_are_written_out_by_many_tasks(spark):
     per_task = discarded.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in per_task) == 30000
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 30000
+
+
+def test_hot_customer_is_split_in_region_and_orphan_joins(spark):
+    from pyspark.sql import functions as F
+
+    from strata.plans.sales import star as S
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # One customer holds a third of the sales (made up for the test).
+        fact = spark.range(120000).select(
+            F.col("id").alias("sale_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(100)).otherwise(F.col("id") % 4000).alias("customer_id"),
+            F.concat(F.lit("P"), (F.col("id") % 500).cast("string")).alias("product_id"),
+            F.lit(1).cast("long").alias("quantity"), F.lit(2).cast("decimal(18,2)").alias("amount"))
+        buyers = spark.range(4000).select(F.col("id").alias("customer_id"), F.lit("n").alias("customer_name"))
+        products = spark.range(500).select(F.concat(F.lit("P"), F.col("id").cast("string")).alias("product_id"),
+                                           F.lit("i").alias("product_name"))
+        regions = spark.range(4000).select(F.col("id").alias("customer_id"), F.lit("Norte").alias("region"))
+        accepted = S.checked_sales(fact, buyers, products, names=False).filter("accepted")
+        with_region = S.sales_with_region(accepted, regions)
+        assert with_region.count() == 120000
+        assert "SortMergeJoin(skew=true) [customer_id" in final_plan(with_region)
+        trimmed = buyers.filter("customer_id <> 100")
+        orphans = S.customer_orphans(fact, trimmed)
+        assert orphans.count() == fact.filter("customer_id = 100").count()
+        assert "SortMergeJoin(skew=true) [customer_id" in final_plan(orphans)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
