@@ -2,6 +2,7 @@
 
     python -m strata list
     python -m strata run team_performance /data/raw [--out /data/out/standings] [--show 20]
+    python -m strata audit /data/lake
 
 A job is any ``run_<name>(spark, root)`` function of the plan modules. Its result is
 written as Parquet to ``--out`` (a new folder), or shown.
@@ -41,8 +42,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    audit = sub.add_parser("audit", help="rows in the current version of every table of a lake")
+    audit.add_argument("lake_root")
     args = parser.parse_args(argv)
 
+    if args.command == "audit":
+        from strata.session import build_session
+        from strata.sources.lake import Lake
+
+        spark = build_session(app="strata-audit")
+        Lake(spark, args.lake_root).audit().orderBy("layer", "table_name").show(1000, truncate=False)
+        return 0
+
     available = jobs()
     if args.command == "list":
         for name in sorted(available):

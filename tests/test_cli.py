@@ -18,3 +18,13 @@ def test_run_writes_the_result(spark, data_dir, capsys):
     assert spark.read.parquet(out).count() == 1
     assert main(["run", "no_such_job", "."]) == 2
     assert "unknown job" in capsys.readouterr().err
+
+
+def test_audit_lists_current_tables(spark, capsys):
+    from strata.sources.lake import Lake, RunStamp
+
+    root = tempfile.mkdtemp(prefix="run-")
+    Lake(spark, root).write(spark.range(3), "gold", "numbers", RunStamp.now())
+    assert main(["audit", root]) == 0
+    out = capsys.readouterr().out
+    assert "numbers" in out and "gold" in out
