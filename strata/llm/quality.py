@@ -27,29 +27,47 @@ SYMBOLS = re.compile(r"[#*$%&|<>{}\\^~=@+]")
 FEATURES = 1 << 18
 STEMS = 4, 5, 7  # first letters of a word that are features too
 DOUBT = 0.05  # a document whose label is less certain than this does not train the scorer
-TRAINING_DOCS = 20_000  # documents that the scorer is trained on, at most about
+REMEMBERED = 300_000  # words whose features a Python worker keeps
+TRAINING_DOCS = 10_000  # documents that the scorer is trained on, at most about
 ABSTAIN, GOOD, BAD = 0, 1, 2
 
 
-def votes(text: str | None) -> list[int]:
-    """What each heuristic labeller says of a text: too many symbols, shouting, repetition, insults."""
+class Hashed(dict):
+    """The hashed features of a word: itself and its first letters."""
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        names = [word, *("^" + word[:n] for n in STEMS if len(word) > n)]
+        self[word] = found = np.array([xxhash.xxh3_64_intdigest(n) & (FEATURES - 1) for n in names], np.int32).tobytes()
+        return found
+
+
+HASHED = Hashed()
+
+
+def votes(text: str | None, found: list[str]) -> list[int]:
+    """What each heuristic labeller says of a text with the words ``found``: too many symbols, shouting, repetition,
+    insults. On fewer than five words they say nothing."""
     words = text.split() if text else []
-    found = WORD.findall(text) if text else []
     if len(words) < 5 or not found:
         return [ABSTAIN] * 4
-    shouted = sum(w.isupper() and len(w) > 1 for w in found)
-    symbols = len(SYMBOLS.findall(text))
-    pairs = len(set(zip(words, words[1:], words[2:])))
+    triples = len(set(zip(words, words[1:], words[2:])))
     return [BAD if x else GOOD for x in (
-        20 * symbols > len(text), 2 * shouted > len(found), 10 * pairs < 7 * (len(words) - 2),
-        not INSULTS.isdisjoint(w.lower() for w in found))]
+        20 * len(SYMBOLS.findall(text)) > len(text), 2 * sum(map(str.isupper, found)) > len(found),
+        10 * triples < 7 * (len(words) - 2), not INSULTS.isdisjoint(map(str.lower, found)))]
+
+
+def read(text: str | None) -> tuple[list[int], set[str]]:
+    """The votes on a text, and its distinct words in lower case."""
+    found = WORD.findall(text) if text else []
+    return votes(text, found), set(map(str.lower, found))
 
 
-def features(text: str | None, said: list[int]) -> np.ndarray:
+def features(said: list[int], own: set[str]) -> np.ndarray:
     """Hashed features: the words of a text, their first letters, and the labellers that are against it."""
-    own = {w.lower() for w in WORD.findall(text)} if text else set()
-    names = own | {"^" + w[:n] for w in own for n in STEMS if len(w) > n} | {f"vote {k}" for k, v in enumerate(said) if v == BAD}
-    return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(n) & (FEATURES - 1) for n in names), np.int32, len(names)))
+    against = (f"vote {k}" for k, v in enumerate(said) if v == BAD)
+    return np.unique(np.frombuffer(b"".join([*map(HASHED.__getitem__, own), *map(HASHED.__getitem__, against)]), np.int32))
 
 
 def posteriors(counts: dict[tuple[int, ...], int], turns: int = 100) -> dict[tuple[int, ...], float]:
@@ -80,16 +98,17 @@ def train(rows: list[np.ndarray], bad: np.ndarray, turns: int = 300) -> tuple[np
     weights = np.zeros(FEATURES)
     if not len(rows) or not 0 < bad.sum() < len(bad):
         return weights, -5.0
-    column = np.concatenate(rows)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    n, total, against = len(bad), np.bincount(column, minlength=FEATURES), np.bincount(column, bad[row], FEATURES)
+    n, total, against = len(bad), np.zeros(FEATURES), np.zeros(FEATURES)
+    for own, label in zip(rows, bad):
+        total[own] += 1
+        against[own] += label
     expected = total * bad.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.nan_to_num(against * np.log(against / expected)
                              + (total - against) * np.log((total - against) / (total - expected)))
     plain = (gain > 12) & (total >= 5) & (against > 2 * expected)  # signs of a bad document; a good one has none
-    kept = plain[column]
-    column, row = column[kept], row[kept]
+    rows = [own[plain[own]] for own in rows]
+    column, row = np.concatenate(rows), np.repeat(np.arange(n), [len(own) for own in rows])
     bias, rate = -2.0, 0.5
     scale = 1 / np.sqrt(np.maximum(total, 1) / n)
     for _ in range(turns):
@@ -112,11 +131,11 @@ def fit(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS)
     def run(batches):
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
-            said = [votes(t) for t in texts]
+            found = [read(t) for t in texts]
             chosen = batch.column("chosen").to_pylist()
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([sum(v * 3**k for k, v in enumerate(own)) for own in said], pa.int32()),
-                pa.array([features(t, own).tobytes() if c else None for t, own, c in zip(texts, said, chosen)], pa.binary())],
+                batch.column("doc_id"), pa.array([sum(v * 3**k for k, v in enumerate(own)) for own, _ in found], pa.int32()),
+                pa.array([features(*own).tobytes() if c else None for own, c in zip(found, chosen)], pa.binary())],
                 ["id", "votes", "features"])
 
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
@@ -145,7 +164,7 @@ def score(docs: DataFrame, scorer: tuple[np.ndarray, float]) -> DataFrame:
     def run(batches):
         weights, bias = known.value
         for batch in slices(batches):
-            odds = np.array([bias + weights[features(t, votes(t))].sum() for t in batch.column("text").to_pylist()])
+            odds = np.array([bias + weights[features(*read(t))].sum() for t in batch.column("text").to_pylist()])
             found = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(found, pa.float64()),
                                               pa.array(found < 0.5)], [*columns, "score", "kept"])
