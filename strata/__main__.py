@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         from strata.sources.lake import Lake
 
         spark = build_session(app="strata-audit")
-        Lake(spark, args.lake_root).audit().orderBy("layer", "table_name").show(1000, truncate=False)
+        Lake(spark, args.lake_root).audit().orderBy("layer", "table_name").show(2**31 - 2, truncate=False)
         return 0
 
     available = jobs()

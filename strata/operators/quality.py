@@ -139,7 +139,7 @@ def reasons(keys: Sequence[ForeignKey]) -> Column:
 def key_quality(flagged: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per foreign key: total, valid and invalid rows, and the valid share in percent (2 decimals).
 
-    The share is rounded half-up in decimal arithmetic and is NULL for an empty fact.
+    The share is rounded half-up once, in whole numbers, and is NULL for an empty fact.
     """
     counts = flagged.agg(F.count(F.lit(1)).alias("total"),
                          *[F.count_if(F.col(fk.flag)).alias(f"ok{i}") for i, fk in enumerate(keys)])
@@ -149,8 +149,8 @@ def key_quality(flagged: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
         for i, fk in enumerate(keys)
     ]
     report = counts.select(F.inline(F.array(*rows)))
-    share = F.try_divide(F.col("valid_sales").cast("decimal(38,4)") * 100, F.col("total_sales").cast("decimal(38,4)"))
-    return report.withColumn("valid_percentage", F.round(share, 2).cast("double"))
+    hundredths = F.expr("(20000 * valid_sales + total_sales) div (2 * nullif(total_sales, 0))")
+    return report.withColumn("valid_percentage", hundredths / 100)
 
 
 def repeated_keys(df: DataFrame, key: str, label: str, key_name: str = "player_id") -> DataFrame:

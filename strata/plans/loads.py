@@ -41,7 +41,7 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
 
     File sources do not enforce non-nullable fields; ``required_nulls`` reports them.
     """
-    return read_csv(spark, path, schema=LOG_SCHEMA)
+    return read_csv(spark, path, schema=LOG_SCHEMA, multiline=True)
 
 
 def required_nulls(df: DataFrame, schema: T.StructType = LOG_SCHEMA) -> DataFrame:

@@ -21,29 +21,29 @@ def _checked(spark: SparkSession, root: str, names: bool = True) -> DataFrame:
     return S.checked_sales(*_star(spark, root), names=names)
 
 
-def _split(spark: SparkSession, root: str) -> tuple[Lake, dict]:
-    lake = Lake(spark, lake_root(spark))
-    metrics = S.write_split(lake, _checked(spark, root), RunStamp.now())
+def _split(spark: SparkSession, root: str) -> tuple[Lake, dict, RunStamp]:
+    lake, run = Lake(spark, lake_root(spark)), RunStamp.now()
+    metrics = S.write_split(lake, _checked(spark, root), run)
     S.register_split_views(lake)
-    return lake, metrics
+    return lake, metrics, run
 
 
 def run_sales_validation_run(spark: SparkSession, root: str) -> DataFrame:
     """Split sales into accepted and quarantined tables and report counts and key quality."""
-    _, metrics = _split(spark, root)
+    _, metrics, _ = _split(spark, root)
     return S.validation_report(spark, metrics)
 
 
 def run_accepted_sales(spark: SparkSession, root: str) -> DataFrame:
     """Write the split and serve the accepted sales."""
-    lake, _ = _split(spark, root)
-    return S.stored_accepted(lake)
+    lake, _, run = _split(spark, root)
+    return S.stored_accepted(lake, run=run)
 
 
 def run_quarantined_sales(spark: SparkSession, root: str) -> DataFrame:
     """Write the split and serve the quarantined sales with their reasons."""
-    lake, _ = _split(spark, root)
-    return S.stored_quarantine(lake)
+    lake, _, run = _split(spark, root)
+    return S.stored_quarantine(lake, run=run)
 
 
 def run_split_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     Inference costs one extra pass over the files; where it picks another type than the
     sheet's (int for record_id, say), the column is cast.
     """
-    return conform_types(read_csv(spark, path, infer=True), SHEET_SCHEMA)
+    return conform_types(read_csv(spark, path, infer=True, multiline=True), SHEET_SCHEMA)
 
 
 def in_year(year: int):

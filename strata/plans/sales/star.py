@@ -246,14 +246,14 @@ def write_split(lake: Lake, checked: DataFrame, run: RunStamp, layer: str = "sil
     ])
 
 
-def stored_accepted(lake: Lake, layer: str = "silver") -> DataFrame:
-    """The accepted sales of the newest split (a partition-pruned read)."""
-    return lake.read(layer, CHECKED_TABLE).filter(F.col("outcome") == "accepted").select(*ACCEPTED_COLUMNS)
+def stored_accepted(lake: Lake, layer: str = "silver", run: RunStamp | None = None) -> DataFrame:
+    """The accepted sales of ``run``'s split, or of the newest (a partition-pruned read)."""
+    return lake.read(layer, CHECKED_TABLE, run).filter(F.col("outcome") == "accepted").select(*ACCEPTED_COLUMNS)
 
 
-def stored_quarantine(lake: Lake, layer: str = "silver") -> DataFrame:
-    """The quarantined sales of the newest split, with reasons (a partition-pruned read)."""
-    return lake.read(layer, CHECKED_TABLE).filter(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
+def stored_quarantine(lake: Lake, layer: str = "silver", run: RunStamp | None = None) -> DataFrame:
+    """The quarantined sales of ``run``'s split, or of the newest, with reasons (a partition-pruned read)."""
+    return lake.read(layer, CHECKED_TABLE, run).filter(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 
 def register_split_views(lake: Lake, layer: str = "silver") -> None:

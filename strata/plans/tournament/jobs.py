@@ -31,7 +31,7 @@ def store(spark: SparkSession, df: DataFrame, layer: str, name: str, stamp_colum
     run = run or RunStamp.now()
     lake = Lake(spark, lake_root(spark))
     lake.write(df.withColumn(stamp_column, run.column()), layer, name, run)
-    served = lake.read(layer, name).drop(stamp_column)
+    served = lake.read(layer, name, run).drop(stamp_column)
     return served.orderBy(*ordering(order)) if order else served
 
 
@@ -119,7 +119,7 @@ def _silver_job(feed: str):
         silver = L.silver_frame(L.bronze_frame(read_table(spark, root, feed), run), feed, run)
         lake = _lake(spark)
         lake.write(silver, "silver", table, run)
-        return lake.read("silver", table)
+        return lake.read("silver", table, run)
 
     job.__name__ = f"run_{table}"
     job.__doc__ = f"The silver table {table}: {feed} renamed to readable columns, still text, stored in silver."
@@ -223,7 +223,7 @@ def run_inline_lookup(spark: SparkSession, root: str) -> DataFrame:
     """
     per_round = M.played_matches(M.fixtures(spark, root)).groupBy("tournament_round").agg(
         F.count(F.lit(1)).alias("matches"),
-        F.sum(F.col("home_goals") + F.col("away_goals")).cast("long").alias("goals"))
+        F.sum(F.col("home_goals").cast("long") + F.col("away_goals")).alias("goals"))
     joined = per_round.join(F.broadcast(round_lookup(spark)), "tournament_round", "left")
     return joined.select("round_order", "tournament_round", "matches", "goals").orderBy(
         F.col("round_order").asc_nulls_last(), "tournament_round")
@@ -351,7 +351,7 @@ def run_referee_summary(spark: SparkSession, root: str) -> DataFrame:
     played = M.played_matches(M.fixtures(spark, root))
     summary = played.groupBy("referee").agg(
         F.count(F.lit(1)).alias("matches"),
-        F.sum((F.col("home_goals") + F.col("away_goals")).cast("long")).alias("goals"),
+        F.sum(F.col("home_goals").cast("long") + F.col("away_goals")).alias("goals"),
         F.count_if(F.col("match_result") == "Draw").alias("draws"),
     )
     return summary.withColumn("goals_per_match", F.col("goals") / F.col("matches")).select(

@@ -86,11 +86,11 @@ def run_silver(spark: SparkSession, lake: Lake, run: RunStamp) -> dict[str, int]
     """Build the seven silver tables from the current bronze tables."""
     def conform_feed(feed: str):
         table = SILVER_OF_FEED[feed][0]
-        return table, lambda: lake.write(silver_frame(lake.read("bronze", feed), feed, run), "silver", table, run)
+        return table, lambda: lake.write(silver_frame(lake.read("bronze", feed, run), feed, run), "silver", table, run)
 
     tasks = dict(conform_feed(feed) for feed in FEEDS)
     tasks["dim_player"] = lambda: lake.write(
-        dim_player(lake.read("bronze", "player_standard_feed"), run), "silver", "dim_player", run)
+        dim_player(lake.read("bronze", "player_standard_feed", run), run), "silver", "dim_player", run)
     counts = _parallel(tasks)
     return {name: counts[name] for name in SILVER_TABLES}
 
@@ -119,16 +119,16 @@ def run_gold(spark: SparkSession, lake: Lake, run: RunStamp) -> dict[str, int]:
     def stamped(df: DataFrame) -> DataFrame:
         return df.withColumn(GOLD_CREATED_DATE, run.column())
 
-    fact = P.player_fact(lake.read("silver", "player_standard"), lake.read("silver", "player_shooting"),
-                         lake.read("silver", "player_playing_time"), lake.read("silver", "player_miscellaneous"))
-    details = M.match_details(M.played_matches(lake.read("silver", "match_fixtures")))
+    fact = P.player_fact(lake.read("silver", "player_standard", run), lake.read("silver", "player_shooting", run),
+                         lake.read("silver", "player_playing_time", run), lake.read("silver", "player_miscellaneous", run))
+    details = M.match_details(M.played_matches(lake.read("silver", "match_fixtures", run)))
     counts = _parallel({
         "fact_player_statistics": lambda: lake.write(stamped(fact), "gold", "fact_player_statistics", run),
         "match_details": lambda: lake.write(stamped(details), "gold", "match_details", run),
     })
-    stored_fact = lake.read("gold", "fact_player_statistics").drop(GOLD_CREATED_DATE)
-    stored_matches = lake.read("gold", "match_details").drop(GOLD_CREATED_DATE)
-    frames = gold_frames(stored_fact, lake.read("silver", "player_goalkeeping"), stored_matches)
+    stored_fact = lake.read("gold", "fact_player_statistics", run).drop(GOLD_CREATED_DATE)
+    stored_matches = lake.read("gold", "match_details", run).drop(GOLD_CREATED_DATE)
+    frames = gold_frames(stored_fact, lake.read("silver", "player_goalkeeping", run), stored_matches)
     counts.update(_parallel({name: (lambda n=name, df=df: lake.write(stamped(df), "gold", n, run))
                              for name, df in frames.items()}))
     return {name: counts[name] for name in GOLD_TABLES}

@@ -161,8 +161,8 @@ def typed_goalkeepers(keepers: DataFrame) -> DataFrame:
 
 def goalkeeper_ranking(keepers: DataFrame, save: int = 2, clean_sheet: int = 5, percentage_divisor: int = 10) -> DataFrame:
     """Every goalkeeper row with score = 2 x saves + 5 x clean sheets + save percentage / 10."""
-    score = (F.coalesce(F.col("saves"), F.lit(0)) * save
-             + F.coalesce(F.col("clean_sheets"), F.lit(0)) * clean_sheet
+    score = (F.coalesce(F.col("saves"), F.lit(0)).cast("double") * save
+             + F.coalesce(F.col("clean_sheets"), F.lit(0)).cast("double") * clean_sheet
              + F.coalesce(F.col("save_percentage"), F.lit(0.0)) / percentage_divisor)
     return keepers.select(*KEEPER_RANKING, score.cast("double").alias("goalkeeper_score"))
 

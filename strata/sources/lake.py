@@ -95,8 +95,15 @@ class Lake:
         return f"{self.table_dir(layer, name)}/{version}"
 
     # -- reads and writes --------------------------------------------------------
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The newest committed version of ``layer.name``."""
+    def read(self, layer: str, name: str, run: RunStamp | None = None) -> DataFrame:
+        """The version of ``layer.name`` that ``run`` wrote; without a run, or if it wrote none, the newest one.
+
+        A run that reads its own tables back stays whole while other runs write the same tables.
+        """
+        if run is not None:
+            fs, folder = self._fs(f"{self.table_dir(layer, name)}/{run.tag}")
+            if self._committed(fs, folder):
+                return self.spark.read.format(self.fmt).load(f"{self.table_dir(layer, name)}/{run.tag}")
         return self.spark.read.format(self.fmt).load(self.current_path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:

@@ -9,9 +9,6 @@ table (see ``strata.sources.lake``); a retried batch only publishes the same row
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame
 
 from strata.operators.relational import conform, ordering
@@ -35,8 +32,7 @@ def publish_standings(fixture_rows: DataFrame, lake: Lake, table: str, checkpoin
     """Publish the current standings after every micro-batch: until the landed rows are done,
     or, with ``every``, continuously (the running query is returned)."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-        run = RunStamp(stamp, f"batch{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        run = RunStamp.now()  # versions of batches and of full refreshes sort by the same clock
         lake.write(batch.withColumn("gold_created_date", run.column()), "gold", table, run)
 
     writer = (live_standings(fixture_rows).writeStream.outputMode("complete").foreachBatch(publish)

@@ -135,3 +135,13 @@ def test_stamped_and_scanned_fixtures_keep_every_row(spark, tiny):
     scanned = jobs.run_table_scan(spark, tiny)
     assert scanned.count() == rows
     assert scanned.columns[-2:] == ["load_date", "source_file"]
+
+
+def test_a_run_reads_its_own_tables_and_later_versions_win(spark):
+    lake = fresh_lake(spark)
+    first, second = RunStamp.now(), RunStamp.now()
+    lake.write(spark.range(3), "bronze", "t", first)
+    lake.write(spark.range(8), "bronze", "t", second)
+    assert lake.read("bronze", "t", first).count() == 3
+    assert lake.read("bronze", "t").count() == 8
+    assert lake.read("bronze", "t", RunStamp.now()).count() == 8  # wrote none itself

@@ -179,3 +179,20 @@ def test_strict_match_parsing_fails_on_unreadable_scores(spark):
     assert M.played_matches(rows).count() == 0
     with pytest.raises(Exception, match="unreadable score"):
         M.played_matches(rows, strict=True).collect()
+
+
+def test_key_quality_is_rounded_once(spark):
+    flagged = spark.range(3_000_005).select((F.col("id") < 1_200_152).alias("key_found"))
+    report = Q.key_quality(flagged, [Q.ForeignKey("key", spark.range(1), "id")])
+    assert report.first()["valid_percentage"] == 40.0
+
+
+def test_keeper_scores_near_the_int_limit(spark):
+    from strata.plans.tournament import players
+
+    columns = players.KEEPER_RANKING
+    row = [1_500_000_000 if c == "saves" else 1 if c == "clean_sheets" else 50.0 if c == "save_percentage" else "x" for c in columns]
+    kinds = ", ".join(f"`{c}` " + ("int" if c in ("saves", "clean_sheets") else "double" if c == "save_percentage" else "string")
+                      for c in columns)
+    scored = players.goalkeeper_ranking(spark.createDataFrame([tuple(row)], kinds)).first()
+    assert scored["goalkeeper_score"] == 3_000_000_010.0
