@@ -50,8 +50,13 @@ class Words(dict):
         if len(self) > REMEMBERED:
             self.clear()
         new = list({word for own in parts for word in own}.difference(self))
-        for word, found in zip(new, self.library.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        for start in range(0, len(new), 10_000):  # encoded as one text, which costs a fraction of a call for each word
+            part = new[start:start + 10_000]
+            found = self.library.encode(" ".join(part), add_special_tokens=False)
+            places = np.array([place for place, _ in found.offsets], np.int64)
+            starts = np.cumsum([0, *(len(word) + 1 for word in part)])
+            ids, cuts = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(places, starts)).tolist()
+            self.update((word, ids[a:b]) for word, a, b in zip(part, cuts, cuts[1:]))
         end = np.array([END], "<u4").tobytes()
         return [b"".join(map(self.__getitem__, own)) + end for own in parts]
 
