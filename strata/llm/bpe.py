@@ -161,8 +161,9 @@ class Vocabulary(dict):
         self.bytes = np.array([vocab[c] for c in characters])
         codes = {c: b for b, c in enumerate(characters)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.written = {i: bytes(codes[c] for c in token) for token, i in vocab.items()}
-        self.written.update({i: token.encode() for token, i in self.special.items()})
+        written = {i: bytes(codes[c] for c in token) for token, i in vocab.items()}
+        written.update({i: token.encode() for token, i in self.special.items()})
+        self.written = np.array([written.get(i) for i in range(max(written) + 1)], object)
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
     def learn(self, pieces) -> None:
@@ -228,8 +229,10 @@ class Vocabulary(dict):
         self.update((token, np.array([i], "<i4").tobytes()) for token, i in self.special.items())
         return [b"".join(map(self.__getitem__, own)) for own in parts]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
+        """The texts whose ids, so many for each, stand one after the other in ``ids``."""
+        written, ends = self.written[ids].tolist(), np.cumsum([0, *lengths]).tolist()
+        return [b"".join(written[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -272,8 +275,9 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                text = pa.array([vocab.decode(ids or ()) for ids in part.column("ids").to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), text], [*kept, "text"])
+                ids = part.column("ids")
+                text = vocab.decode(ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(text, pa.string())], [*kept, "text"])
 
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField("text", T.StringType())])
     return encoded.select(*kept, "ids").mapInArrow(run, schema)

@@ -26,7 +26,7 @@ def test_encoding_equals_the_library():
     for text, found in zip(every := [*texts(1500), "ab" * 3000, "the" * 60], own.encode(every)):
         ids = np.frombuffer(found, "<i4").tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids, ascii(text)
-        assert own.decode(ids) == text
+        assert own.decode(np.array(ids, int), np.array([len(ids)])) == [text]
 
 
 def test_encode_and_decode_rows(spark):
