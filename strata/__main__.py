@@ -16,6 +16,7 @@ import sys
 
 PLAN_MODULES = (
     "strata.plans.tournament.jobs",
+    "strata.plans.tournament.progress",
     "strata.plans.sales.jobs",
     "strata.plans.sales.sheet",
     "strata.plans.loads",

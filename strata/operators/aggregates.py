@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,7 +138,7 @@ def value_domains(df: DataFrame, columns: Sequence[tuple[str, Column, bool]]) ->
     """(column_name, value, is_default) for each distinct non-NULL value of each named expression.
 
     ``columns`` holds (name, expression, numeric); the default is the smallest value,
-    compared as a number when ``numeric``, else by code point.
+    compared as a number when ``numeric``, else by code point. Rows come sorted by column and value.
     """
     stacked = df.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("column_name"), expr.cast("string").alias("value"),
@@ -146,9 +146,8 @@ def value_domains(df: DataFrame, columns: Sequence[tuple[str, Column, bool]]) ->
         for name, expr, numeric in columns
     ])))
     values = stacked.filter(F.col("value").isNotNull()).distinct()
-    # The smallest value per column, over the distinct values only (the choice list itself),
-    # so the source is scanned once.
-    per_column = Window.partitionBy("column_name")
-    is_default = F.when(F.col("number").isNotNull(), F.col("number") == F.min("number").over(per_column)).otherwise(
-        F.col("value") == F.min("value").over(per_column))
-    return values.select("column_name", "value", is_default.alias("is_default"))
+    # One row for each named column, so the broadcast has a fixed size. The distinct values are shuffled once and
+    # used twice; with a plain minimum, Spark would leave them out here and scan the source again.
+    least = values.groupBy("column_name").agg(F.min_by("value", F.struct("number", "value")).alias("least"))
+    marked = values.join(F.broadcast(least), "column_name").orderBy("column_name", "number", "value")
+    return marked.select("column_name", "value", (F.col("value") == F.col("least")).alias("is_default"))

@@ -17,7 +17,11 @@ from strata.operators.relational import unique_dimension
 
 
 class DataQualityError(RuntimeError):
-    """Raised by a gate when data breaks its rules or its contract."""
+    """Raised by a gate when data breaks its rules or its contract; ``rules`` names the broken rules."""
+
+    def __init__(self, message: str, rules: Sequence[str] = ()):
+        super().__init__(message)
+        self.rules = tuple(rules)
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,11 @@ def violations(df: DataFrame, rule: Rule) -> DataFrame:
     return df.filter(rule.violation)
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """Names of the rules that a row breaks, in rule order, joined by ', '; '' if it breaks none."""
+    return F.concat_ws(", ", *[F.when(r.violation, F.lit(r.name)) for r in rules])
+
+
 def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(position, rule, violations) for every rule, from a single pass over ``df``."""
     counts = df.agg(*[F.count_if(r.violation).alias(f"v{i}") for i, r in enumerate(rules)])
@@ -56,14 +65,14 @@ def enforce(report: DataFrame) -> None:
     broken = [(r["rule"], r["violations"]) for r in report.filter(F.col("violations") > 0).orderBy("position").collect()]
     if broken:
         detail = ", ".join(f"{name} ({count} rows)" for name, count in broken)
-        raise DataQualityError(f"rules broken: {detail}")
+        raise DataQualityError(f"rules broken: {detail}", [name for name, _ in broken])
 
 
 def gate(report: DataFrame) -> None:
     """Stop at the first broken rule of a validation report."""
     first = first_failure(report).collect()
     if first:
-        raise DataQualityError(f"rule {first[0]['rule']} broken by {first[0]['violations']} rows")
+        raise DataQualityError(f"rule {first[0]['rule']} broken by {first[0]['violations']} rows", [first[0]["rule"]])
 
 
 def check_contract(df: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -114,11 +123,14 @@ def match_keys(fact: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
 
     Each dimension is first reduced to one row per key (smallest non-NULL attribute),
     so dimension repeats never multiply fact rows. A NULL key is never found.
+
+    The reduced dimension is rebalanced: were it still partitioned by its key, a sort-merge
+    join would take that partitioning over, and adaptive execution could not split a hot key.
     """
     out = fact
     for fk in keys:
         dim = unique_dimension(fk.dimension, fk.key, fk.attributes)
-        dim = dim.select(F.col(fk.key).alias("__k"), *fk.attributes, F.lit(True).alias(fk.flag))
+        dim = dim.select(F.col(fk.key).alias("__k"), *fk.attributes, F.lit(True).alias(fk.flag)).hint("rebalance")
         out = out.join(dim, F.col(f"`{fk.column}`") == F.col("__k"), "left").drop("__k")
         out = out.withColumn(fk.flag, F.coalesce(F.col(fk.flag), F.lit(False)))
     return out

@@ -8,6 +8,8 @@ the column contract.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,12 +120,14 @@ run_rule_positive = _rule_job("positive_records")
 run_rule_allowed_status = _rule_job("allowed_status")
 
 
-def load_if_valid(log: DataFrame, lake, run, fail_fast: bool = True) -> int:
-    """Validate the log and store it in silver only if every rule passes; returns rows stored.
+def load_if_valid(log: DataFrame, lake: Lake, run: RunStamp, fail_fast: bool = True,
+                  expected: Sequence[str] = LOG_COLUMNS) -> int:
+    """Store the log in silver only if its columns are as ``expected`` and every rule passes; returns rows stored.
 
-    With ``fail_fast`` the first broken rule stops the load; otherwise one error names
-    every broken rule. Nothing is written when the load stops.
+    A missing or extra column stops the load first. With ``fail_fast`` the first broken rule
+    stops it; otherwise one error names every broken rule. Nothing is written when the load stops.
     """
+    Q.enforce_contract(Q.check_contract(log.limit(0), expected))
     report = Q.validate(log, load_log_rules())
     if fail_fast:
         Q.gate(report)
@@ -132,6 +136,36 @@ def load_if_valid(log: DataFrame, lake, run, fail_fast: bool = True) -> int:
     return lake.write(log, "silver", "load_log", run)
 
 
+def load_in_two_attempts(log: DataFrame, lake: Lake) -> list[tuple[int, str, int, str, int]]:
+    """Offer the whole log, then the rows that break no rule; rows that do are stored in ``load_log_quarantine``.
+
+    Returns (attempt, outcome, offered rows, broken rules, rows in the target afterwards). Wrong columns raise.
+    """
+    attempts = []
+    for attempt in (1, 2):
+        offered, broken, outcome = log, (), "stored"
+        if attempt == 2:
+            flagged = log.withColumn("broken_rules", Q.broken_rules(load_log_rules()))
+            lake.write(flagged.filter("broken_rules <> ''"), "silver", "load_log_quarantine", RunStamp.now())
+            offered = flagged.filter("broken_rules = ''").drop("broken_rules")
+        try:
+            load_if_valid(offered, lake, RunStamp.now(), fail_fast=False)
+        except Q.DataQualityError as error:
+            if not error.rules:
+                raise
+            broken, outcome = error.rules, "stopped"
+        stored = lake.read("silver", "load_log").count() if lake.exists("silver", "load_log") else 0
+        attempts.append((attempt, outcome, offered.count(), ", ".join(broken), stored))
+    return attempts
+
+
+def run_load_log_gated_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the log behind its gate into a new lake: all of it if it is clean, else the rows that pass."""
+    lake = Lake(spark, f"{lake_root(spark)}/gated-{RunStamp.now().tag}")
+    return spark.createDataFrame(load_in_two_attempts(log_table(spark, root), lake),
+                                 "attempt int, outcome string, offered_rows long, broken_rules string, stored_rows long")
+
+
 def run_load_log_validation(spark: SparkSession, root: str) -> DataFrame:
     """Violations of each rule from one pass; ``strata.operators.quality.enforce`` raises on it."""
     return Q.validate(log_table(spark, root), load_log_rules())
@@ -200,6 +234,16 @@ LOAD_LOG_VALIDATION_SQL = "\nUNION ALL\n".join(
 GATE_FIRST_FAILURE_SQL = (f"SELECT * FROM ({LOAD_LOG_VALIDATION_SQL}) WHERE violations > 0 "
                           "ORDER BY position LIMIT 1")
 
+LOAD_LOG_GATED_LOAD_SQL = f"""
+WITH b AS (SELECT coalesce(string_agg(rule, ', ' ORDER BY position) FILTER (WHERE violations > 0), '') AS broken
+           FROM ({LOAD_LOG_VALIDATION_SQL})),
+n AS (SELECT count(*) AS offered, count(*) FILTER (WHERE NOT ({" OR ".join(f"coalesce({p}, FALSE)" for _, p in _SQL_RULES)})) AS clean
+      FROM load_log)
+SELECT 1 AS attempt, CASE WHEN broken = '' THEN 'stored' ELSE 'stopped' END AS outcome, CAST(offered AS BIGINT) AS offered_rows,
+       broken AS broken_rules, CAST(CASE WHEN broken = '' THEN offered ELSE 0 END AS BIGINT) AS stored_rows FROM b, n
+UNION ALL SELECT 2, 'stored', CAST(clean AS BIGINT), '', CAST(clean AS BIGINT) FROM n
+"""
+
 SCHEMA_CONTRACT_SQL = """
 SELECT 'load_id' AS column_name, 'extra' AS status, CAST(count(*) FILTER (WHERE load_id IS NULL) AS BIGINT) AS null_count FROM load_log
 UNION ALL SELECT 'load_date', 'present', CAST(count(*) FILTER (WHERE load_date IS NULL) AS BIGINT) FROM load_log

@@ -87,6 +87,14 @@ def run_discarded_sales(spark: SparkSession, root: str) -> DataFrame:
     return S.discarded_sales(_checked(spark, root, names=False))
 
 
+def run_customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """The master customer table, stored in silver: one row per customer id."""
+    lake, run = Lake(spark, lake_root(spark)), RunStamp.now()
+    lake.write(S.customer_master(read_table(spark, root, "buyers"), read_table(spark, root, "buyer_regions")),
+               "silver", "customer_master", run)
+    return lake.read("silver", "customer_master", run)
+
+
 def run_sales_with_region(spark: SparkSession, root: str) -> DataFrame:
     """Accepted sales with each region of their customer."""
     accepted = _checked(spark, root, names=False).filter("accepted")

@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from strata.operators import aggregates as A
 from strata.operators.relational import slice_by, top_k, with_literal
+from strata.session import lake_root
 from strata.sources.csv import conform_types, read_csv
+from strata.sources.lake import Lake, RunStamp
 from strata.sources.tables import read_table
 
 SHEET_COLUMNS = ["record_id", "sale_date", "product", "category", "country", "region", "seller", "quantity", "price"]
@@ -23,6 +25,8 @@ SHEET_SCHEMA = T.StructType([
 DEFAULT_CATEGORY = "Computo"
 DEFAULT_REGIONS = ("Norte", "Sur")
 DEFAULT_YEAR, DEFAULT_COUNTRY = 2025, "Mexico"
+NAMED_CHOICES = 100  # valid choices written out in the message about a wrong one
+REPORT, REPORT_CHOICES = "seller_report", "seller_report_choices"
 
 
 def sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -68,21 +72,14 @@ def domains(df: DataFrame) -> DataFrame:
     ])
 
 
-def check_choices(df: DataFrame, year: int, country: str, category: str) -> None:
-    """Raise ValueError unless year, country and category are all offered by ``domains``.
-
-    A value is offered exactly when some row holds it, so one global aggregation (no
-    shuffle, three pruned columns) answers all three questions; one row reaches the driver.
-    """
-    found = df.agg(
-        F.max(F.year("sale_date") == F.lit(year)).alias("year"),
-        F.max(F.col("country") == F.lit(country)).alias("country"),
-        F.max(F.col("category") == F.lit(category)).alias("category"),
-    ).collect()[0]
-    missing = [(name, value) for name, value in (("year", year), ("country", country), ("category", category))
-               if not found[name]]
-    if missing:
-        raise ValueError(f"not among the offered choices: {missing}")
+def check_choices(choices: DataFrame, year: int, country: str, category: str) -> None:
+    """Raise ValueError, naming the valid choices, unless ``choices`` (see ``domains``) offers all three."""
+    for name, value in (("year", str(year)), ("country", country), ("category", category)):
+        offered = choices.filter(F.col("column_name") == name)
+        if offered.filter(F.col("value") == value).isEmpty():
+            valid = [r["value"] for r in offered.orderBy("value").limit(NAMED_CHOICES + 1).collect()]
+            more = " and more" if len(valid) > NAMED_CHOICES else ""
+            raise ValueError(f"{name} {value!r} is not on offer; choose from {valid[:NAMED_CHOICES]}{more}")
 
 
 def seller_report(df: DataFrame, year: int = DEFAULT_YEAR, country: str = DEFAULT_COUNTRY,
@@ -92,6 +89,25 @@ def seller_report(df: DataFrame, year: int = DEFAULT_YEAR, country: str = DEFAUL
     return A.sales_totals(rows, by=["seller"])
 
 
+def seller_reports(df: DataFrame) -> DataFrame:
+    """The seller report of every year, country and category on offer, in one aggregation."""
+    known = df.filter(F.col("sale_date").isNotNull() & F.col("country").isNotNull() & F.col("category").isNotNull())
+    return A.sales_totals(known.withColumn("sale_year", F.year("sale_date")), by=["sale_year", "country", "category", "seller"])
+
+
+def publish_reports(df: DataFrame, lake: Lake, run: RunStamp) -> None:
+    """Store all seller reports and their choice lists in gold."""
+    lake.write(domains(df), "gold", REPORT_CHOICES, run)
+    lake.write(seller_reports(df), "gold", REPORT, run)
+
+
+def published_report(lake: Lake, year: int, country: str, category: str, run: RunStamp | None = None) -> DataFrame:
+    """One published seller report; a choice that isn't on offer is answered with the valid ones."""
+    check_choices(lake.read("gold", REPORT_CHOICES, run), year, country, category)
+    return slice_by(lake.read("gold", REPORT, run), sale_year=year, country=country, category=category).select(
+        "seller", "sales", "units", "revenue")
+
+
 def price_stats_by_category(df: DataFrame) -> DataFrame:
     """Per category: lines, units and mean, minimum and maximum unit price."""
     stats = A.group_stats(df, ["category"], "price", quantity="quantity")
@@ -151,12 +167,23 @@ def run_value_domains(spark: SparkSession, root: str) -> DataFrame:
 
 def run_seller_sales_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
                             country: str = DEFAULT_COUNTRY, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    """The seller report for choices offered by the data itself; other choices are rejected."""
+    """The seller report for choices offered by the data itself; other choices are answered with the valid ones.
+
+    The choice lists are only looked up if no sale matches, so a report reads the filtered rows alone.
+    """
     df = sheet(spark, root)
-    check_choices(df, year, country, category)
+    if slice_by(df.filter(in_year(year)), country=country, category=category).isEmpty():
+        check_choices(domains(df), year, country, category)
     return seller_report(df, year, country, category)
 
 
+def run_seller_report_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the seller report for every choice on offer, with the choice lists."""
+    lake, run = Lake(spark, lake_root(spark)), RunStamp.now()
+    publish_reports(sheet(spark, root), lake, run)
+    return lake.read("gold", REPORT, run)
+
+
 def run_price_stats_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per-category unit-price statistics in one pass."""
     return price_stats_by_category(sheet(spark, root))
@@ -206,6 +233,10 @@ SALES_BY_SELECTED_REGION_SQL = _totals_sql("region IN ('Norte', 'Sur')", by="reg
 SELLER_SALES_REPORT_SQL = _totals_sql(
     "year(sale_date) = 2025 AND country = 'Mexico' AND category = 'Computo'", by="seller")
 
+SELLER_REPORT_PUBLISH_SQL = _totals_sql(
+    "sale_date IS NOT NULL AND country IS NOT NULL AND category IS NOT NULL", by="year(sale_date), country, category, seller"
+).replace("SELECT year(sale_date)", "SELECT CAST(year(sale_date) AS INTEGER) AS sale_year", 1)
+
 VALUE_DOMAINS_SQL = """
 WITH v AS (
   SELECT DISTINCT 'country' AS column_name, country AS value, NULL::DOUBLE AS number FROM sale_records WHERE country IS NOT NULL

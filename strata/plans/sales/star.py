@@ -123,6 +123,17 @@ def discarded_sales(checked: DataFrame, copies_per_task: int = COPIES_PER_TASK)
         "__copy")).select(*SALE_COLUMNS)
 
 
+def customer_master(buyers: DataFrame, regions: DataFrame) -> DataFrame:
+    """One row per customer id of either table: whether it is in the catalogue, its smallest name, how many names
+    it has (exact text), and its distinct regions in order. Repeats change nothing; a NULL id is no customer."""
+    both = buyers.select("customer_id", F.lit(True).alias("listed"), "customer_name", F.lit(None).cast("string").alias("region"))
+    both = both.unionByName(regions.select("customer_id", F.lit(False).alias("listed"),
+                                           F.lit(None).cast("string").alias("customer_name"), "region"))
+    return both.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("listed").alias("in_catalogue"), F.min("customer_name").alias("customer_name"),
+        F.count_distinct("customer_name").alias("name_count"), F.sort_array(F.collect_set("region")).alias("regions"))
+
+
 def sales_with_region(accepted: DataFrame, regions: DataFrame) -> DataFrame:
     """Accepted sales with each region row of their customer (customers without one drop out)."""
     return accepted.select(*SALE_COLUMNS).join(regions.select("customer_id", "region"), "customer_id").select(
@@ -355,6 +366,17 @@ WITH {_NAMED_DIMS}, k AS ({_CHECKED_SQL})
 SELECT {_SALE} FROM sale_fact f WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.accepted AND k.sale_id = f.sale_id)
 """
 
+CUSTOMER_MASTER_SQL = """
+WITH ids AS (SELECT customer_id FROM buyers UNION SELECT customer_id FROM buyer_regions),
+n AS (SELECT customer_id, min(customer_name) AS customer_name, count(DISTINCT customer_name) AS names FROM buyers GROUP BY customer_id),
+r AS (SELECT customer_id, list_sort(list(DISTINCT region) FILTER (WHERE region IS NOT NULL)) AS regions
+      FROM buyer_regions GROUP BY customer_id)
+SELECT i.customer_id, n.customer_id IS NOT NULL AS in_catalogue, n.customer_name,
+       CAST(coalesce(n.names, 0) AS BIGINT) AS name_count, coalesce(r.regions, []) AS regions
+FROM ids i LEFT JOIN n ON i.customer_id = n.customer_id LEFT JOIN r ON i.customer_id = r.customer_id
+WHERE i.customer_id IS NOT NULL
+"""
+
 SALES_WITH_REGION_SQL = f"""
 WITH {_NAMED_DIMS}, k AS ({_CHECKED_SQL})
 SELECT {', '.join('k.' + c for c in SALE_COLUMNS)}, r.region FROM k JOIN buyer_regions r ON k.customer_id = r.customer_id

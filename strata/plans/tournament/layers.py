@@ -66,8 +66,11 @@ def parquet_feeds(spark: SparkSession, root: str):
 
 
 def csv_feeds(spark: SparkSession, root: str):
-    """Reader of feeds exported as headered CSV sheets, one folder ``<root>/<feed>`` each."""
-    return lambda feed: read_feed_csv(spark, f"{root.rstrip('/')}/{feed}", feed)
+    """Reader of feeds exported as headered CSV sheets, one folder ``<root>/<feed>`` each; an empty text is NULL."""
+    def read(feed: str) -> DataFrame:
+        df = read_feed_csv(spark, f"{root.rstrip('/')}/{feed}", feed)
+        return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
+    return read
 
 
 def run_bronze(spark: SparkSession, root: str, lake: Lake, run: RunStamp, reader=None) -> dict[str, int]:

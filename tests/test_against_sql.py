@@ -12,7 +12,7 @@ from strata.plans import loads
 from strata.plans.sales import jobs as sales
 from strata.plans.sales import sheet, star
 from strata.plans.tournament import jobs as tournament
-from strata.plans.tournament import layers, matches, players
+from strata.plans.tournament import layers, matches, players, progress
 
 CASES = [
     (tournament, matches, ["team_label_parse", "parse_score", "played_matches", "team_match_results",
@@ -24,18 +24,19 @@ CASES = [
     (tournament, players, ["fact_player_statistics", "typed_players", "top_scorers", "top_assists",
                            "player_offensive_ranking", "player_defensive_discipline", "typed_goalkeepers",
                            "goalkeeper_ranking"]),
-    (loads, loads, ["rule_valid_date", "rule_country_code", "rule_file_suffix", "rule_positive",
+    (progress, progress, ["knockout_results", "standings_by_day", "player_feed_gaps"]),
+    (loads, loads, ["load_log_gated_load", "rule_valid_date", "rule_country_code", "rule_file_suffix", "rule_positive",
                     "rule_allowed_status", "load_log_validation", "gate_first_failure", "schema_contract",
                     "loads_enriched", "loads_by_country", "loads_by_status", "loads_by_day",
                     "high_volume_countries", "null_column_names", "table_overwrite"]),
-    (sheet, sheet, ["price_stats_by_category", "price_global_stats", "sale_records_describe",
+    (sheet, sheet, ["seller_report_publish", "price_stats_by_category", "price_global_stats", "sale_records_describe",
                     "daily_seller_products", "category_countries", "distinct_products_per_seller",
                     "category_sales_totals", "selected_regions_totals", "sales_by_selected_region",
                     "seller_sales_report", "value_domains", "project_columns", "literal_column",
                     "filter_compare", "filter_parameter", "filter_in_list", "filter_conjunction", "group_sum",
                     "group_count", "group_avg", "group_min_max", "sort_single_key", "sort_multi_key",
                     "limit_rows"]),
-    (sales, star, ["sales_validation_run", "accepted_sales", "quarantined_sales", "split_overlap",
+    (sales, star, ["customer_master", "sales_validation_run", "accepted_sales", "quarantined_sales", "split_overlap",
                    "reconcile_counts", "foreign_key_quality", "sales_star_inner", "sales_star_left",
                    "customer_orphans", "product_orphans", "discarded_sales", "sales_with_region",
                    "regions_without_sales", "regional_report", "sales_by_customer", "sales_by_product",

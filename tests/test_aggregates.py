@@ -44,12 +44,14 @@ def test_value_domains_and_choice_check(spark):
     assert ("country", "Mexico ") in doms and ("country", "MEXICO") in doms
     assert doms[("year", "2024")] and not doms[("year", "2026")]
     assert doms[("category", "Computo")] and ("category", None) not in doms
-    sheet.check_choices(df, 2025, "Mexico", "Computo")
+    assert [r.value for r in sheet.domains(df).collect()] == [
+        "Computo", "Hogar", "Chile", "MEXICO", "Mexico", "Mexico ", "2024", "2025", "2026"]
+    sheet.check_choices(sheet.domains(df), 2025, "Mexico", "Computo")
     try:
-        sheet.check_choices(df, 2023, "Mexico", "Computo")
+        sheet.check_choices(sheet.domains(df), 2023, "Mexico", "Computo")
         raise AssertionError("a year outside the data was accepted")
     except ValueError as err:
-        assert "2023" in str(err)
+        assert "2023" in str(err) and "['2024', '2025', '2026']" in str(err)
 
 
 def test_profile_and_stats(spark):

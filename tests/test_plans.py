@@ -72,7 +72,7 @@ def test_revenue_is_aggregated_before_the_join(spark, root):
     assert text.count("HashAggregate") >= 4
 
 
-def test_hot_customer_is_split_when_dimensions_are_too_big_to_broadcast(spark):
+def test_hot_keys_are_split_when_dimensions_are_too_big_to_broadcast(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from strata.plans.sales import star as S
@@ -89,19 +89,22 @@ def test_hot_customer_is_split_when_dimensions_are_too_big_to_broadcast(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        # One customer holds a third of the sales.
+        # One customer holds a third of the sales, one product a quarter (made up for the test).
         fact = spark.range(120000).select(
             F.col("id").alias("sale_id"),
             F.when(F.col("id") % 3 == 0, F.lit(100)).otherwise(F.col("id") % 4000).alias("customer_id"),
-            F.concat(F.lit("P"), (F.col("id") % 500).cast("string")).alias("product_id"),
+            F.concat(F.lit("P"), F.when(F.col("id") % 4 == 0, 7).otherwise(F.col("id") % 500).cast("string")).alias("product_id"),
             F.lit(1).cast("long").alias("quantity"), F.lit(2).cast("decimal(18,2)").alias("amount"))
         buyers = spark.range(4000).select(F.col("id").alias("customer_id"), F.lit("name").alias("customer_name"))
         products = spark.range(500).select(F.concat(F.lit("P"), F.col("id").cast("string")).alias("product_id"),
                                            F.lit("item").alias("product_name"))
-        checked = S.checked_sales(fact, buyers, products)
+        for name, table in (("fact", fact), ("buyers", buyers), ("products", products)):
+            table.write.parquet(f"{tmp_path}/{name}")
+        checked = S.checked_sales(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("fact", "buyers", "products")))
         rows = checked.collect()
         assert len(rows) == 120000 and all(r.accepted for r in rows)
         assert "SortMergeJoin(skew=true) [customer_id" in plan(checked)
+        assert "SortMergeJoin(skew=true) [product_id" in plan(checked)
     finally:
         for k, v in saved.items():
             if v is None:
