@@ -133,6 +133,11 @@ def test_load_stops_on_broken_rules_and_writes_nothing(spark):
         loads.load_if_valid(log(spark), lake, RunStamp.now())
     with pytest.raises(Q.DataQualityError, match="allowed_status"):
         loads.load_if_valid(log(spark), lake, RunStamp.now(), fail_fast=False)
+    clean = log(spark).filter("load_id <= 2")
+    with pytest.raises(Q.DataQualityError, match="status missing"):
+        loads.load_if_valid(clean.drop("status"), lake, RunStamp.now())
+    with pytest.raises(Q.DataQualityError, match="note extra"):
+        loads.load_if_valid(clean.withColumn("note", F.lit("x")), lake, RunStamp.now())
     assert not lake.exists("silver", "load_log")
     assert loads.load_if_valid(log(spark).filter("load_id <= 2"), lake, RunStamp.now()) == 2
     assert lake.read("silver", "load_log").count() == 2
