@@ -47,6 +47,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number of its own for every row in ``row``, also for equal rows and rows without id."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
     """UTF-8 bytes in ``column`` over all rows."""
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0

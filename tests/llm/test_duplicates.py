@@ -63,6 +63,14 @@ def test_near_duplicates(docs, rows):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_repeated_documents_is_left_whole(spark):
+    one, two, three = (" ".join(prose(seed, 90)) for seed in (21, 22, 23))
+    rows = [(1, one), (1, one), (None, two), (None, two), (2, three), (None, three), (2, "another text"), (3, None), (3, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = repeats.remove_repeats(near.keep_one(docs)).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, one), (None, two), (2, three), (2, "another text"), (3, None), (None, None)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = dict(near.components(links).collect())
