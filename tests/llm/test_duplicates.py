@@ -71,6 +71,26 @@ def test_one_row_of_repeated_documents_is_left_whole(spark):
     assert Counter(map(tuple, left)) == Counter([(1, one), (None, two), (2, three), (2, "another text"), (3, None), (None, None)])
 
 
+def test_no_link_is_missed_among_documents_almost_alike(spark):
+    source, base = random.Random(9), prose(31, 400, 10**6)
+
+    def changed(words, count, name):
+        places = source.sample(range(4, 396, 6), count)
+        return [f"{name}-{k}" if k in places else w for k, w in enumerate(words)]
+
+    texts = [changed(base, 7, f"a{k}") for k in range(400)]  # any two have 70 % in common, or little more
+    texts += [changed(t, 11, f"b{k}") for k, t in enumerate(texts[:100])]  # 75 % and more in common with the one changed
+    sets = [set(near.shingles(" ".join(t).encode()).tolist()) for t in texts]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    expected = list(range(len(sets)))
+    for a, b in links:
+        low, high = sorted((expected[a], expected[b]))
+        expected = [low if x == high else x for x in expected]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = dict(near.near_duplicates(docs).select("doc_id", "component_id").collect())
+    assert len(set(expected)) < 450 and found == dict(enumerate(expected))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = dict(near.components(links).collect())
