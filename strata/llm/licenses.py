@@ -1,6 +1,7 @@
 """License notices in documents, wherever they stand and with small changes.
 
-Each notice is a template. Overlapping windows of a template's length slide over a text; where one of a window's
+Each notice is a template, cut into shingles of five words, or into one if it is shorter. Overlapping windows of a
+template's length slide over a text; where one of a window's
 MinHash values equals the template's, the window is compared with it exactly. One value is one band, so a window that
 shares half of its shingles with the template is missed with a chance of 2 ** -BANDS at most.
 """
@@ -32,7 +33,11 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
                      "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
+for _name, _texts in NOTICES.items():
+    if not _name.startswith("LicenseRef-"):
+        _texts.append(f"SPDX-License-Identifier: {_name}")
 SHINGLE = 5
 BANDS = 12
 CONTAINED = 0.75  # share of a template's shingles that a window must have
@@ -44,12 +49,14 @@ class Templates:
     def __init__(self, notices: dict[str, list[str]]):
         rng = np.random.default_rng(4)
         self.factors = rng.integers(0, 2**63, BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.by_size: dict[int, list[tuple[str, np.ndarray]]] = {}
+        self.by_size: dict[tuple[int, int], list[tuple[str, np.ndarray]]] = {}  # by words in a shingle, and shingles
         for name, texts in notices.items():
             for text in texts:
-                own = window_hashes(word_hashes(plain_words(text.encode())), SHINGLE)
-                if len(own):
-                    self.by_size.setdefault(len(own), []).append((name, own))
+                hashes = word_hashes(plain_words(text.encode()))
+                width = min(SHINGLE, len(hashes))
+                if width:
+                    own = window_hashes(hashes, width)
+                    self.by_size.setdefault((width, len(own)), []).append((name, own))
         with np.errstate(over="ignore"):
             self.low = {size: np.array([[(own * f).min() for f in self.factors] for _, own in same])
                         for size, same in self.by_size.items()}
@@ -58,24 +65,25 @@ class Templates:
         """The notices in each text: name, first word, word after the last, and the share of the template found."""
         words = [plain_words(t) for t in texts]
         ends = np.cumsum([0, *map(len, words)])
-        shingles = window_hashes(word_hashes([w for own in words for w in own]), SHINGLE)
+        hashes = word_hashes([w for own in words for w in own])
+        by_width = {width: window_hashes(hashes, width) for width, _ in self.by_size}
         found: list[list[dict]] = [[] for _ in texts]
-        if not len(shingles):
-            return found
-        hits: dict[int, set[tuple[int, int]]] = {size: set() for size in self.by_size}
+        hits: dict[tuple[int, int], set[tuple[int, int]]] = {kind: set() for kind in self.by_size}
         for band, factor in enumerate(self.factors):
             with np.errstate(over="ignore"):
-                values = shingles * factor
-            for size, low in self.low.items():
+                values = {width: shingles * factor for width, shingles in by_width.items()}
+            for (width, size), low in self.low.items():
+                if band and size == 1:  # a single shingle is the least in every band
+                    continue
                 for k, least in enumerate(low[:, band].tolist()):
-                    for at in np.flatnonzero(values == np.uint64(least)).tolist():  # all windows around it share it
-                        hits[size].update((k, start) for start in range(max(0, at - size + 1), at + 1))
-        for size, own in hits.items():
+                    for at in np.flatnonzero(values[width] == np.uint64(least)).tolist():  # all windows around it share it
+                        hits[width, size].update((k, start) for start in range(max(0, at - size + 1), at + 1))
+        for (width, size), own in hits.items():
             for k, start in sorted(own):
                 doc = int(np.searchsorted(ends, start, side="right")) - 1
-                stop = start + size + SHINGLE - 1
-                window = shingles[start:min(start + size, int(ends[doc + 1]) - SHINGLE + 1)]
-                name, template = self.by_size[size][k]
+                stop = start + size + width - 1
+                window = by_width[width][start:max(start, min(start + size, int(ends[doc + 1]) - width + 1))]
+                name, template = self.by_size[width, size][k]
                 share = np.isin(template, window).mean()
                 if share >= CONTAINED:
                     span = {"name": name, "start": start - int(ends[doc]), "end": min(stop, int(ends[doc + 1])) - int(ends[doc]),
@@ -91,7 +99,7 @@ class Templates:
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """(doc_id, licenses) of every row: each notice found, with its span of words and the share of the
-    template that is there. A null text has no words and no notice; a notice shorter than five words is never found."""
+    template that is there. A null text has no words and no notice."""
     known = docs.sparkSession.sparkContext.broadcast(notices or NOTICES)
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = pa.list_(pa.struct([("name", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("share", pa.float64())]))

@@ -122,6 +122,11 @@ def test_benchmark_passages(spark, monkeypatch):
     assert contamination.find_passages(docs, benchmark.limit(0)).count() == 4
 
 
+def test_short_license_notices():
+    found = licenses.Templates(licenses.NOTICES).find([b"(c) Someone. All rights reserved.", b"# SPDX-License-Identifier: MIT", b"all rights", b"reserved"])
+    assert [[x["name"] for x in own] for own in found] == [["LicenseRef-All-Rights-Reserved"], ["MIT"], [], []]
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "Some code. Released under the MIT License."), (2, "Nothing here, nor licensed."), (3, None),
                                   (4, "licensed under the Apache License version 2.0 and more")], "doc_id long, text string")
