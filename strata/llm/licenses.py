@@ -3,7 +3,8 @@
 Each notice is a template, cut into shingles of five words, or into one if it is shorter. Overlapping windows of a
 template's length slide over a text; where one of a window's
 MinHash values equals the template's, the window is compared with it exactly. One value is one band, so a window that
-shares half of its shingles with the template is missed with a chance of 2 ** -BANDS at most.
+shares half of its shingles with the template is missed with a chance of 2 ** -BANDS at most. A template's numbers
+must be there as they are, since they tell versions apart, and of the notices found in one place only the best counts.
 """
 
 from __future__ import annotations
@@ -26,6 +27,20 @@ NOTICES = {
     "GPL-3.0": ["licensed under the GNU General Public License, version 3",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
                 "version 3 of the License"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation, either version 2 of the License",
+                "under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation, version 2 of the License"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation, either version 2.1 of the License"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 "
@@ -49,16 +64,19 @@ class Templates:
     def __init__(self, notices: dict[str, list[str]]):
         rng = np.random.default_rng(4)
         self.factors = rng.integers(0, 2**63, BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.by_size: dict[tuple[int, int], list[tuple[str, np.ndarray]]] = {}  # by words in a shingle, and shingles
+        self.by_size: dict[tuple[int, int], list[tuple[str, np.ndarray, np.ndarray]]] = {}  # by words in a shingle, and shingles
         for name, texts in notices.items():
             for text in texts:
-                hashes = word_hashes(plain_words(text.encode()))
+                words = plain_words(text.encode())
+                hashes = word_hashes(words)
                 width = min(SHINGLE, len(hashes))
                 if width:
                     own = window_hashes(hashes, width)
-                    self.by_size.setdefault((width, len(own)), []).append((name, own))
+                    numbers = [at for at, word in enumerate(words) if word.isdigit()]
+                    telling = [k for k in range(len(own)) if numbers and k <= numbers[0] and numbers[-1] < k + width]
+                    self.by_size.setdefault((width, len(own)), []).append((name, own, own[telling]))
         with np.errstate(over="ignore"):
-            self.low = {size: np.array([[(own * f).min() for f in self.factors] for _, own in same])
+            self.low = {size: np.array([[(own * f).min() for f in self.factors] for _, own, _ in same])
                         for size, same in self.by_size.items()}
 
     def find(self, texts: list[bytes | None]) -> list[list[dict]]:
@@ -83,18 +101,23 @@ class Templates:
                 doc = int(np.searchsorted(ends, start, side="right")) - 1
                 stop = start + size + width - 1
                 window = by_width[width][start:max(start, min(start + size, int(ends[doc + 1]) - width + 1))]
-                name, template = self.by_size[width, size][k]
+                name, template, telling = self.by_size[width, size][k]
                 share = np.isin(template, window).mean()
-                if share >= CONTAINED:
-                    span = {"name": name, "start": start - int(ends[doc]), "end": min(stop, int(ends[doc + 1])) - int(ends[doc]),
-                            "share": float(share)}
-                    last = found[doc][-1] if found[doc] else None
-                    if last and last["name"] == name and span["start"] < last["end"]:
-                        if span["share"] > last["share"]:
-                            found[doc][-1] = span
-                    else:
-                        found[doc].append(span)
-        return [sorted(own, key=lambda x: (x["start"], x["name"])) for own in found]
+                if share >= CONTAINED and (not len(telling) or np.isin(telling, window).any()):
+                    found[doc].append({"name": name, "start": start - int(ends[doc]), "end": min(stop, int(ends[doc + 1])) - int(ends[doc]),
+                                       "share": float(share)})
+        return [best(own, len(w)) for own, w in zip(found, words)]
+
+
+def best(spans: list[dict], n_words: int) -> list[dict]:
+    """The best spans, in order: each has half of its words, at least, in no better one. Of equal shares the longer is better."""
+    taken, kept = np.zeros(n_words if spans else 0, bool), []
+    for span in sorted(spans, key=lambda x: (-x["share"], x["start"] - x["end"], x["start"], x["name"])):
+        own = taken[span["start"]:span["end"]]
+        if 2 * own.sum() <= len(own):
+            own[:] = True
+            kept.append(span)
+    return sorted(kept, key=lambda x: (x["start"], x["name"]))
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:

@@ -127,6 +127,17 @@ def test_short_license_notices():
     assert [[x["name"] for x in own] for own in found] == [["LicenseRef-All-Rights-Reserved"], ["MIT"], [], []]
 
 
+def test_versions_of_a_license_are_told_apart():
+    header = ("under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} "
+              "of the License, or (at your option) any later version. All rights reserved.")
+    texts = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+    found = licenses.Templates(licenses.NOTICES).find([
+        *(header.format(*x).encode() for x in texts.values()), header.format("", "1").encode(),
+        *(f"licensed under the GNU {kind}General Public License, version {version}".encode() for kind, version in texts.values())])
+    names = [[x["name"] for x in own] for own in found]
+    assert names == [*([name, "LicenseRef-All-Rights-Reserved"] for name in texts), ["LicenseRef-All-Rights-Reserved"], *([name] for name in texts)]
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "Some code. Released under the MIT License."), (2, "Nothing here, nor licensed."), (3, None),
                                   (4, "licensed under the Apache License version 2.0 and more")], "doc_id long, text string")
