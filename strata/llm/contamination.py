@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import documents, packed, slices, text_bytes, unpacked
+from strata.llm.batches import documents, numbered, packed, slices, text_bytes, unpacked
 from strata.llm.fmindex import Index
 from strata.sources.tables import read_table
 
@@ -82,14 +82,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     excluded, in order, merged) and ``items``, the sorted ids, as text, of the benchmark items found.
 
     A null text has no words; a null item_id is not named in ``items``. ``benchmark`` has item_id and text. It is
-    searched in parts of a fixed size, each by a pass over the documents.
+    searched in parts of a fixed size, each by a pass over the documents. Every row gives one row, whatever its id.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     turns = 1 + text_bytes(items) // ITEMS_AT_ONCE
     context = docs.sparkSession.sparkContext
     kept = ["doc_id", "rest", "text"] if "rest" in docs.columns else ["doc_id"]
 
-    def search(part):
+    def search(docs, part, kept):
         phrases = context.broadcast(Phrases([tuple(row) for row in part.collect()]))
 
         def run(batches):
@@ -106,8 +106,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             + ", n_words long, spans array<struct<start:int,end:int>>, items array<string>")
 
     if turns == 1:
-        return search(items)
-    found = [search(items.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)) for turn in range(turns)]
+        return search(docs, items, kept)
+    rows = numbered(docs.select(*dict.fromkeys([*kept, "text"])))
+    found = [search(rows, items.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn), ["row"]) for turn in range(turns)]
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
@@ -118,9 +119,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
                 F.element_at(done, -1)["start"].alias("start"),
                 F.greatest(F.element_at(done, -1)["end"], span["end"]).alias("end"))))).otherwise(F.concat(done, F.array(span))))
-    return every.groupBy(*kept).agg(
+    every = every.groupBy("row").agg(
         F.first("n_words").alias("n_words"), merged.alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return rows.select("row", *kept).join(every, "row").drop("row")
 
 
 def hit_words():

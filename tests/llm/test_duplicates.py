@@ -122,6 +122,17 @@ def test_benchmark_passages(spark, monkeypatch):
     assert contamination.find_passages(docs, benchmark.limit(0)).count() == 4
 
 
+def test_rows_stay_apart_with_a_benchmark_of_any_size(spark, monkeypatch):
+    item, other = " ".join(prose(7, 30)), " ".join(prose(8, 20))
+    docs = spark.createDataFrame([(None, item), (None, "clean text"), (1, item), (1, item), (1, "x " + other)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, item), (11, other)], "item_id long, text string")
+    expected = Counter({(None, 30, ((0, 30),), ("10",)): 1, (None, 2, (), ()): 1, (1, 30, ((0, 30),), ("10",)): 2, (1, 21, ((1, 21),), ("11",)): 1})
+    for part in (contamination.ITEMS_AT_ONCE, 40):  # in one pass, and in several
+        monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", part)
+        found = contamination.find_passages(docs, benchmark).collect()
+        assert Counter((r.doc_id, r.n_words, tuple(map(tuple, r.spans)), tuple(r["items"])) for r in found) == expected
+
+
 def test_short_license_notices():
     found = licenses.Templates(licenses.NOTICES).find([b"(c) Someone. All rights reserved.", b"# SPDX-License-Identifier: MIT", b"all rights", b"reserved"])
     assert [[x["name"] for x in own] for own in found] == [["LicenseRef-All-Rights-Reserved"], ["MIT"], [], []]
