@@ -27,7 +27,7 @@ from strata.llm.batches import blocks, documents, from_planes, planes, text_byte
 from strata.llm.repeats import answered, least, parts
 
 GRAM = 32  # bytes in an initial bucket
-PLACES = 22  # bits for a position within a segment
+PLACES = 16  # bits for a position within a segment; short segments stay in the processor's cache
 RUNS, GRAMS, STRINGS = range(3)  # kinds of questions
 ASK = "block long, level int, bucket int, hashes binary, notes binary, many binary"
 ANSWER = "block long, level int, bucket int, repeated binary"
