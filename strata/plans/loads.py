@@ -139,20 +139,19 @@ def load_if_valid(log: DataFrame, lake: Lake, run: RunStamp, fail_fast: bool = T
 def load_in_two_attempts(log: DataFrame, lake: Lake) -> list[tuple[int, str, int, str, int]]:
     """Offer the whole log, then the rows that break no rule; rows that do are stored in ``load_log_quarantine``.
 
-    Returns (attempt, outcome, offered rows, broken rules, rows in the target afterwards). Wrong columns raise.
+    Returns (attempt, outcome, offered rows, broken rules, rows in the target afterwards). A log with a missing or extra column
+    is stopped both times: without its columns the rules can't tell its rows apart, so the second attempt offers them all.
     """
     attempts = []
     for attempt in (1, 2):
         offered, broken, outcome = log, (), "stored"
-        if attempt == 2:
+        if attempt == 2 and set(log.columns) == set(LOG_COLUMNS):
             flagged = log.withColumn("broken_rules", Q.broken_rules(load_log_rules()))
             lake.write(flagged.filter("broken_rules <> ''"), "silver", "load_log_quarantine", RunStamp.now())
             offered = flagged.filter("broken_rules = ''").drop("broken_rules")
         try:
             load_if_valid(offered, lake, RunStamp.now(), fail_fast=False)
         except Q.DataQualityError as error:
-            if not error.rules:
-                raise
             broken, outcome = error.rules, "stopped"
         stored = lake.read("silver", "load_log").count() if lake.exists("silver", "load_log") else 0
         attempts.append((attempt, outcome, offered.count(), ", ".join(broken), stored))
@@ -272,10 +271,10 @@ def run_null_column_names(spark: SparkSession, root: str) -> DataFrame:
 
 def run_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Store the log, then replace it with its enriched form; the stored table takes the new schema."""
-    lake = Lake(spark, lake_root(spark))
-    lake.write(log_table(spark, root), "silver", "load_log", RunStamp.now())
-    lake.write(enriched(lake.read("silver", "load_log")), "silver", "load_log", RunStamp.now())
-    return lake.read("silver", "load_log")
+    lake, first, second = Lake(spark, lake_root(spark)), RunStamp.now(), RunStamp.now()
+    lake.write(log_table(spark, root), "silver", "load_log", first)
+    lake.write(enriched(lake.read("silver", "load_log", first)), "silver", "load_log", second)
+    return lake.read("silver", "load_log", second)
 
 
 NULL_COLUMN_NAMES_SQL = ("SELECT load_id, concat_ws(', ', " + ", ".join(

@@ -102,14 +102,17 @@ COPIES_PER_TASK = 100_000  # copies of one row written out by one task
 def discarded_sales(checked: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Source sales whose id never reached the accepted set, repeats kept.
 
-    Copies are collapsed first: rows are counted per (row, accepted), combined
-    map-side, so a sale whose copies make up a large share of the rows becomes one
-    row with a count. Whether an id reached the accepted set is then a window over
+    Of an accepted sale only the id is of interest, so its other columns are blanked before
+    the shuffle: whole rows travel for rejected sales alone. Copies are collapsed next: rows
+    are counted map-side, so a sale whose copies make up a large share of the rows becomes
+    one row with a count. Whether an id reached the accepted set is then a window over
     the few versions of each id. Finally the copies are written back out in chunks of
     at most ``copies_per_task`` rows, spread over tasks by a shuffle of the small
     chunk descriptors, so no task has to produce a hot sale's copies alone.
     """
-    versions = checked.groupBy(*SALE_COLUMNS, "accepted").agg(F.count(F.lit(1)).alias("__n"))
+    blanked = [F.when(~F.col("accepted"), F.col(c)).alias(c) for c in SALE_COLUMNS[1:]]
+    versions = checked.select("sale_id", *blanked, "accepted").groupBy(*SALE_COLUMNS, "accepted").agg(
+        F.count(F.lit(1)).alias("__n"))
     reached = F.max(F.col("accepted")).over(Window.partitionBy("sale_id"))
     lost = versions.withColumn("__reached", reached).filter(~F.col("__reached"))
     chunks = lost.select(*SALE_COLUMNS, "__n", F.explode(

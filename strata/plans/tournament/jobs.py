@@ -140,7 +140,7 @@ def run_dim_player(spark: SparkSession, root: str) -> DataFrame:
     table = L.dim_player(read_table(spark, root, "player_standard_feed"), run)
     lake = _lake(spark)
     lake.write(table, "silver", "dim_player", run)
-    return lake.read("silver", "dim_player")
+    return lake.read("silver", "dim_player", run)
 
 
 def run_duplicate_player_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -264,8 +264,7 @@ def run_table_scan(spark: SparkSession, root: str) -> DataFrame:
     """Land the fixture feed in bronze and scan the stored table back by its qualified name."""
     lake, run = _lake(spark), RunStamp.now()
     lake.write(L.bronze_frame(read_table(spark, root, "fixture_feed"), run), "bronze", "fixture_feed", run)
-    lake.register_views(["bronze"])
-    return spark.table(lake.view_name("bronze", "fixture_feed"))
+    return spark.table(lake.register_view("bronze", "fixture_feed", run))
 
 
 def run_layer_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -96,31 +96,35 @@ class Lake:
 
     # -- reads and writes --------------------------------------------------------
     def read(self, layer: str, name: str, run: RunStamp | None = None) -> DataFrame:
-        """The version of ``layer.name`` that ``run`` wrote; without a run, or if it wrote none, the newest one.
+        """The version of ``layer.name`` that ``run`` wrote, or without a run the newest one.
 
-        A run that reads its own tables back stays whole while other runs write the same tables.
+        A run that reads its own tables back stays whole while other runs write the same tables. Asking for a table that
+        the run has not written is an error, never answered with another run's rows.
         """
-        if run is not None:
-            fs, folder = self._fs(f"{self.table_dir(layer, name)}/{run.tag}")
-            if self._committed(fs, folder):
-                return self.spark.read.format(self.fmt).load(f"{self.table_dir(layer, name)}/{run.tag}")
-        return self.spark.read.format(self.fmt).load(self.current_path(layer, name))
+        if run is None:
+            return self.spark.read.format(self.fmt).load(self.current_path(layer, name))
+        path = f"{self.table_dir(layer, name)}/{run.tag}"
+        if not self._committed(*self._fs(path)):
+            raise FileNotFoundError(f"run {run.tag} has not written {layer}.{name} under {self.root}")
+        return self.spark.read.format(self.fmt).load(path)
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
-    def view_name(self, layer: str, name: str) -> str:
-        return f"{layer}_{name}"
+    def view_name(self, layer: str, name: str, run: RunStamp | None = None) -> str:
+        """The SQL name of a table; a run's own version has a name of its own."""
+        return f"{layer}_{name}" + (f"_{run.tag.replace('-', '_')}" if run else "")
+
+    def register_view(self, layer: str, name: str, run: RunStamp | None = None) -> str:
+        """Expose a table, in the version that ``run`` wrote or the newest one, to SQL; returns the view's name."""
+        view = self.view_name(layer, name, run)
+        self.read(layer, name, run).createOrReplaceTempView(view)
+        return view
 
     def register_views(self, layers: list[str] | None = None) -> list[str]:
         """Expose the current version of every table as a temporary view ``<layer>_<table>``,
         so SQL can read it by name (``spark.table`` or ``SELECT ... FROM gold_team_performance``)."""
-        names = []
-        for layer in layers or list(LAYERS):
-            for name in self.tables(layer):
-                self.read(layer, name).createOrReplaceTempView(self.view_name(layer, name))
-                names.append(self.view_name(layer, name))
-        return names
+        return [self.register_view(layer, name) for layer in layers or list(LAYERS) for name in self.tables(layer)]
 
     def tables(self, layer: str) -> list[str]:
         """Names of the tables of ``layer`` that have a committed version."""

@@ -10,7 +10,7 @@ import oracle
 from conftest import scale_dir
 from strata.plans import loads
 from strata.plans.sales import jobs as sales
-from strata.plans.sales import sheet, star
+from strata.plans.sales import release, sheet, star
 from strata.plans.tournament import jobs as tournament
 from strata.plans.tournament import layers, matches, players, progress
 
@@ -24,6 +24,7 @@ CASES = [
     (tournament, players, ["fact_player_statistics", "typed_players", "top_scorers", "top_assists",
                            "player_offensive_ranking", "player_defensive_discipline", "typed_goalkeepers",
                            "goalkeeper_ranking"]),
+    (release, release, ["quarantine_release"]),
     (progress, progress, ["knockout_results", "standings_by_day", "player_feed_gaps"]),
     (loads, loads, ["load_log_gated_load", "rule_valid_date", "rule_country_code", "rule_file_suffix", "rule_positive",
                     "rule_allowed_status", "load_log_validation", "gate_first_failure", "schema_contract",

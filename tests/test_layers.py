@@ -144,4 +144,31 @@ def test_a_run_reads_its_own_tables_and_later_versions_win(spark):
     lake.write(spark.range(8), "bronze", "t", second)
     assert lake.read("bronze", "t", first).count() == 3
     assert lake.read("bronze", "t").count() == 8
-    assert lake.read("bronze", "t", RunStamp.now()).count() == 8  # wrote none itself
+    with pytest.raises(FileNotFoundError, match="has not written"):
+        lake.read("bronze", "t", RunStamp.now())
+
+
+def test_interleaved_runs_serve_their_own_rows(spark, monkeypatch, tmp_path):
+    """Another run stores the same table between a job's write and its read."""
+    from strata.plans import loads
+
+    def feeds(folder, count):
+        spark.createDataFrame([(k, "2025-01-01", "MX", "a.csv", 1, "OK") for k in range(count)], loads.LOG_SCHEMA).write.parquet(
+            f"{folder}/load_log.parquet")
+        spark.range(count).selectExpr("string(id) AS home").write.parquet(f"{folder}/fixture_feed.parquet")
+        return str(folder)
+
+    ours, theirs = feeds(tmp_path / "a", 3), feeds(tmp_path / "b", 5)
+    write, busy = Lake.write, []
+
+    def interleaved(self, df, layer, name, run, **options):
+        done = write(self, df, layer, name, run, **options)
+        if not busy:
+            busy.append(True)
+            other(spark, theirs)
+            busy.clear()
+        return done
+
+    monkeypatch.setattr(Lake, "write", interleaved)
+    for other in (loads.run_table_overwrite, jobs.run_table_scan):
+        assert other(spark, ours).count() == 3
