@@ -108,6 +108,11 @@ class Lake:
             raise FileNotFoundError(f"run {run.tag} has not written {layer}.{name} under {self.root}")
         return self.spark.read.format(self.fmt).load(path)
 
+    def last_complete_run(self, layer: str, names: list[str]) -> RunStamp | None:
+        """The newest run that has written all of the named tables; None if there is none."""
+        common = set.intersection(*(set(self.versions(layer, name)) for name in names))
+        return RunStamp(_dt.datetime.strptime(max(common).split("-")[0], "%Y%m%dT%H%M%SZ"), max(common)) if common else None
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 

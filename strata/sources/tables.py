@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import scratch_root
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: one ``<name>.parquet`` file or folder."""
@@ -32,3 +36,14 @@ def all_text(df: DataFrame) -> DataFrame:
 def text_schema(columns: list[str]) -> T.StructType:
     """A nullable all-string schema with the given column names."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the shared scratch folder and read back.
+
+    Jobs that go over a table again and again start from what is stored: neither a lost executor nor the next turn computes
+    the earlier ones anew.
+    """
+    path = f"{scratch_root(df.sparkSession)}/strata-settled/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
