@@ -99,6 +99,22 @@ def high_volume(log: DataFrame, threshold: int = HIGH_VOLUME_THRESHOLD) -> DataF
     return totals.filter(F.col("total_records") > threshold)
 
 
+def open_failures(log: DataFrame) -> DataFrame:
+    """Files whose latest finished load failed: their last good load and the failed ones since, by load id.
+
+    A file is a country and a file name; a NULL country is one of its own. Rows with one load id are copies of one load.
+    """
+    file = ["country", "file_name"]
+    loads = log.filter(F.col("file_name").isNotNull() & F.col("status").isin(STATUSES)).select(*file, "load_id", "status")
+    good = loads.filter(F.col("status") == "OK").groupBy(*file).agg(F.max("load_id").alias("last_ok_load")).alias("g")
+    failed = loads.filter(F.col("status") == "ERROR").select(*file, "load_id").distinct().alias("f")
+    same = F.col("f.country").eqNullSafe(F.col("g.country")) & (F.col("f.file_name") == F.col("g.file_name"))
+    since = failed.join(good, same, "left").filter("last_ok_load IS NULL OR load_id > last_ok_load")
+    return since.groupBy("f.country", "f.file_name").agg(
+        F.max("last_ok_load").alias("last_ok_load"), F.min("load_id").alias("first_failed_load"),
+        F.max("load_id").alias("last_failed_load"), F.count(F.lit(1)).alias("failed_loads"))
+
+
 def log_table(spark: SparkSession, root: str) -> DataFrame:
     """The load log under ``root``."""
     return read_table(spark, root, "load_log")
@@ -200,6 +216,11 @@ def run_loads_by_day(spark: SparkSession, root: str) -> DataFrame:
     return by_day(log_table(spark, root)).orderBy(F.col("load_day").asc_nulls_first())
 
 
+def run_open_load_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Files that still need a new delivery."""
+    return open_failures(log_table(spark, root))
+
+
 def run_high_volume_countries(spark: SparkSession, root: str, threshold: int = HIGH_VOLUME_THRESHOLD) -> DataFrame:
     """Countries whose records total more than the threshold, largest first."""
     return high_volume(log_table(spark, root), threshold).orderBy(
@@ -280,3 +301,11 @@ def run_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
 NULL_COLUMN_NAMES_SQL = ("SELECT load_id, concat_ws(', ', " + ", ".join(
     f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in EXPECTED_COLUMNS) + ") AS missing_columns FROM load_log")
 TABLE_OVERWRITE_SQL = LOADS_ENRICHED_SQL
+
+OPEN_LOAD_FAILURES_SQL = """
+WITH l AS (SELECT DISTINCT country, file_name, load_id, status FROM load_log WHERE file_name IS NOT NULL AND status IN ('OK', 'ERROR')),
+o AS (SELECT *, max(load_id) FILTER (WHERE status = 'OK') OVER (PARTITION BY country, file_name) AS ok FROM l)
+SELECT country, file_name, any_value(ok) AS last_ok_load, min(load_id) AS first_failed_load, max(load_id) AS last_failed_load,
+  count(*) AS failed_loads
+FROM o WHERE status = 'ERROR' AND load_id > coalesce(ok, load_id - 1) GROUP BY country, file_name
+"""

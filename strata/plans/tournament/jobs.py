@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import quality as Q
+from strata.operators.keys import minimal_keys
 from strata.operators.relational import ordering, require, stamp
 from strata.plans.tournament import layers as L
 from strata.plans.tournament import matches as M
@@ -267,6 +268,12 @@ def run_table_scan(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(lake.register_view("bronze", "fixture_feed", run))
 
 
+def run_fixture_key_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every smallest set of columns that identifies a fixture."""
+    keys = minimal_keys(read_table(spark, root, "fixture_feed"))
+    return spark.createDataFrame([(own, len(own)) for own in keys], "key_columns array<string>, column_count int")
+
+
 def run_layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the tournament lake, then count the rows of every table it holds, layer by layer."""
     lake = Lake(spark, f"{lake_root(spark)}/audited-{RunStamp.now().tag}")

@@ -12,7 +12,7 @@ import duckdb
 
 TABLE_NAMES = (
     "fixture_feed player_standard_feed player_shooting_feed player_playing_time_feed player_misc_feed "
-    "goalkeeping_feed sale_fact buyers products buyer_regions sale_records load_log"
+    "goalkeeping_feed sale_fact buyers products buyer_regions sale_records load_log events"
 ).split()
 
 

@@ -10,9 +10,9 @@ import oracle
 from conftest import scale_dir
 from strata.plans import loads
 from strata.plans.sales import jobs as sales
-from strata.plans.sales import release, sheet, star
+from strata.plans.sales import drift, prices, release, sheet, star
 from strata.plans.tournament import jobs as tournament
-from strata.plans.tournament import layers, matches, players, progress
+from strata.plans.tournament import history, layers, matches, players, progress
 
 CASES = [
     (tournament, matches, ["team_label_parse", "parse_score", "played_matches", "team_match_results",
@@ -25,11 +25,14 @@ CASES = [
                            "player_offensive_ranking", "player_defensive_discipline", "typed_goalkeepers",
                            "goalkeeper_ranking"]),
     (release, release, ["quarantine_release"]),
+    (prices, prices, ["sale_price_fill"]),
+    (drift, drift, ["sales_drift"]),
+    (history, history, ["player_history"]),
     (progress, progress, ["knockout_results", "standings_by_day", "player_feed_gaps"]),
     (loads, loads, ["load_log_gated_load", "rule_valid_date", "rule_country_code", "rule_file_suffix", "rule_positive",
                     "rule_allowed_status", "load_log_validation", "gate_first_failure", "schema_contract",
                     "loads_enriched", "loads_by_country", "loads_by_status", "loads_by_day",
-                    "high_volume_countries", "null_column_names", "table_overwrite"]),
+                    "high_volume_countries", "open_load_failures", "null_column_names", "table_overwrite"]),
     (sheet, sheet, ["seller_report_publish", "price_stats_by_category", "price_global_stats", "sale_records_describe",
                     "daily_seller_products", "category_countries", "distinct_products_per_seller",
                     "category_sales_totals", "selected_regions_totals", "sales_by_selected_region",
