@@ -7,14 +7,17 @@ are tested against all rows in one job, and each one that fails gives a new pair
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.sources.tables import settled
 
-FIRST_ROWS = 100  # rows whose pairs give the first candidates; any number gives the same keys
+FIRST_ROWS = 2000  # rows whose pairs give the first candidates; any number gives the same keys
+TOGETHER = 16  # candidates in one expression, few enough for Spark to compile it
 
 
 def smallest(sets: set[frozenset]) -> set[frozenset]:
@@ -28,30 +31,50 @@ def ruled_out(candidates: set[frozenset], agree: frozenset, columns: frozenset)
     return smallest((candidates - failed) | {s | {c} for s in failed for c in columns - agree}) if failed else candidates
 
 
+def agreements(values: list[list]) -> set[frozenset]:
+    """The different sets of columns in which two rows agree, from the values of each column."""
+    found = 0
+    for i, column in enumerate(values):
+        numbers = {v: k for k, v in enumerate(dict.fromkeys(column))}
+        own = np.array([numbers[v] for v in column], np.int64)
+        found = found | (own[:, None] == own).astype(object if len(values) > 62 else np.int64) * (1 << i)
+    pairs = np.unique(found[np.triu_indices(len(values[0]), 1)]) if values else []
+    return {frozenset(i for i in range(len(values)) if int(pair) >> i & 1) for pair in pairs}
+
+
 def minimal_keys(df: DataFrame) -> list[list[str]]:
     """All smallest sets of columns that tell different rows apart, in table order; NULL agrees with NULL only.
 
     Repeated rows count once. With fewer than two different rows the empty set is the only key.
     """
     names = df.columns
-    rows = settled(df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)]).distinct())
+    values = [f"c{i}" for i in range(len(names))]
+    rows = df.select(*[F.col(f"`{c}`").alias(v) for c, v in zip(names, values)]).distinct()
+    # Two 64-bit hashes stand for each value, so that long texts are neither copied nor sent for each candidate.
+    rows = settled(rows.select(F.monotonically_increasing_id().alias("row"), *values, *[
+        F.xxhash64(F.lit(seed), F.col(v).isNull(), F.col(v)).alias(f"{v}_{seed}") for v in values for seed in (1, 2)]))
     columns, candidates = frozenset(range(len(names))), {frozenset()}
 
     def agreed(one, other) -> frozenset:
-        return frozenset(i for i in columns if one[i] == other[i])
+        return frozenset(i for i, v in enumerate(values) if one[v] == other[v])
 
-    for one, other in combinations(rows.limit(FIRST_ROWS).collect(), 2):
-        candidates = ruled_out(candidates, agreed(one, other), columns)
+    first = rows.select(*values).limit(FIRST_ROWS).collect()
+    for agree in agreements([[row[v] for row in first] for v in values]):
+        candidates = ruled_out(candidates, agree, columns)
     tested: set[frozenset] = set()
     while candidates - tested:
         asked = [sorted(s) for s in candidates - tested]
-        masked = [F.struct(F.lit(k).alias("candidate"), F.array(*[F.col(f"c{i}").cast("string") for i in own]).cast("array<string>").alias("found"))
-                  for k, own in enumerate(asked)]
-        whole = F.struct(*rows.columns)
-        pairs = rows.select(F.explode(F.array(*masked)).alias("key"), whole.alias("row")).groupBy("key").agg(
-            F.min("row").alias("one"), F.max("row").alias("other")).filter("one <> other")
-        failed = pairs.groupBy("key.candidate").agg(F.first("one").alias("one"), F.first("other").alias("other")).collect()
+        # As SQL text, since there may be a hundred candidates and each of their columns would be a call to the JVM.
+        parts = [f"named_struct('candidate', {k}, " + ", ".join(
+            f"'part_{seed}', xxhash64({', '.join([str(seed), *[f'c{i}_{seed}' for i in own]])})" for seed in (1, 2)) + ")"
+            for k, own in enumerate(asked)]
+        some = [rows.selectExpr("row", f"inline(array({', '.join(parts[k:k + TOGETHER])}))") for k in range(0, len(parts), TOGETHER)]
+        same = reduce(DataFrame.unionAll, some).groupBy("candidate", "part_1", "part_2").agg(
+            F.min("row").alias("one"), F.max("row").alias("other")).filter("one < other")
+        failed = same.groupBy("candidate").agg(F.min(F.struct("one", "other")).alias("pair")).select("pair.*").distinct().collect()
         tested |= candidates
-        for pair in failed:  # one for each failed candidate at most
-            candidates = ruled_out(candidates, agreed(pair["one"], pair["other"]), columns)
+        named = {row for pair in failed for row in pair}  # two for each failed candidate at most
+        found = {r["row"]: r for r in rows.filter(F.col("row").isin(list(named))).select("row", *values).collect()} if named else {}
+        for one, other in failed:
+            candidates = ruled_out(candidates, agreed(found[one], found[other]), columns)
     return sorted(([names[i] for i in sorted(s)] for s in candidates), key=lambda own: (len(own), own))
