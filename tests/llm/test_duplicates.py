@@ -154,3 +154,18 @@ def test_license_notices(spark):
                                   (4, "licensed under the Apache License version 2.0 and more")], "doc_id long, text string")
     found = {r.doc_id: [x.name for x in r.licenses] for r in licenses.scan_licenses(docs).collect()}
     assert found == {1: ["MIT"], 2: [], 3: [], 4: ["Apache-2.0"]}
+
+
+def test_bitmaps_rule_out_only_what_is_not_alike():
+    source = np.random.default_rng(2)
+    for size in (3, 40, 700, 5000):
+        base = source.integers(0, 2**63, size).astype(np.uint64)
+        for part in (0.3, 0.7, 0.8, 0.95):
+            other = np.concatenate([base[:int(part * size)], source.integers(0, 2**63, size - int(part * size)).astype(np.uint64)])
+            shared = len(np.intersect1d(base, other))
+            one, two = (np.frombuffer(near.bitmap(x), np.uint64)[None] for x in (base, other[:-1]))
+            words = min(one.shape[1], two.shape[1])
+            kept = near.alike(near.folded(one, words), near.folded(two, words), np.array([2 * size - 1]), 75)[0]
+            likeness = (shared - (other[-1] in base)) / (2 * size - 1 - shared + (other[-1] in base))
+            assert kept or likeness < 0.75
+            assert not kept or likeness > 0.6 or size < 10
