@@ -20,7 +20,7 @@ from strata.llm.fmindex import Index
 from strata.sources.tables import read_table
 
 PHRASE = 13
-ITEMS_AT_ONCE = 32 << 20  # bytes of benchmark text that are broadcast together
+ITEMS_AT_ONCE = 4 << 20  # bytes of benchmark text that are broadcast together: about 200 MB in the driver and in a worker
 SHARD_BYTES = 8 << 20
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -30,19 +30,24 @@ def plain_words(text: bytes | None) -> list[bytes]:
 
 
 class Phrases:
-    """Codes of the words of a benchmark, and its distinct phrases by length with the items that hold them."""
+    """Codes of the words of a benchmark, and its distinct phrases by length with the items that hold them, in arrays."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
         self.codes: dict[bytes, int] = {}
-        holders: dict[tuple[int, ...], set[str | None]] = {}
-        for name, text in items:
-            own = [self.codes.setdefault(w, len(self.codes) + 1) for w in plain_words(text.encode() if text else None)]
-            for start in range(max(1, len(own) - PHRASE + 1) if own else 0):
-                holders.setdefault(tuple(own[start:start + PHRASE]), set()).add(name)
+        self.names = [name for name, _ in items]
+        found: dict[int, list[tuple[np.ndarray, int]]] = {}
+        for item, (_, text) in enumerate(items):
+            own = np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in plain_words(text.encode() if text else None)], np.int32)
+            if len(own):
+                found.setdefault(min(PHRASE, len(own)), []).append((own, item))
         self.by_length = {}
-        for length in {len(p) for p in holders}:
-            same = [p for p in holders if len(p) == length]
-            self.by_length[length] = np.array(same, np.int64), [holders[p] for p in same]
+        for length, parts in found.items():
+            phrases = np.concatenate([np.lib.stride_tricks.sliding_window_view(own, length) for own, _ in parts])
+            holders = np.repeat([item for _, item in parts], [len(own) - length + 1 for own, _ in parts]).astype(np.int32)
+            order = np.lexsort([holders, *phrases.T])
+            phrases, holders = phrases[order], holders[order]
+            starts = np.flatnonzero(np.concatenate([[True], (phrases[1:] != phrases[:-1]).any(1)]))
+            self.by_length[length] = phrases[starts], np.append(starts, len(holders)), holders
 
     def find(self, texts: list[bytes | None]):
         """(words, spans, items) of each text: how many words, merged spans of words in phrases, names of items found."""
@@ -62,14 +67,14 @@ class Phrases:
         places = np.repeat(edges[:, 0] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         index = Index(every[places])
         cover = np.zeros(len(every) + 1, np.int64)
-        for length, (phrases, holders) in self.by_length.items():
+        for length, (phrases, cuts, holders) in self.by_length.items():
             phrase, at = index.search(phrases)
             at = places[at]
             np.add.at(cover, at, 1)
             np.add.at(cover, at + length, -1)
             docs = np.searchsorted(ends, at, side="right")
             for doc, p in np.unique(np.stack([docs, phrase], 1), axis=0).tolist():
-                items[doc] |= holders[p]
+                items[doc].update(self.names[k] for k in holders[cuts[p]:cuts[p + 1]].tolist())
         turns = np.flatnonzero(np.diff(np.cumsum(cover)[:-1] > 0, prepend=False, append=False)).reshape(-1, 2)
         for doc, (start, end) in zip(np.searchsorted(ends, turns[:, 0], side="right").tolist(), turns.tolist()):
             first = int(ends[doc]) - counts[doc] - 1

@@ -8,36 +8,39 @@ bytes wins. Where the runner-up is close, the answer is marked as not reliable.
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import documents, slices
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 CHUNK = 2048  # characters compressed at once
 SAMPLE_DOCS = 400  # documents sampled for a language, on average at most
-SAMPLE_CHARS = 1000  # characters taken from each of them
+SAMPLE_CHARS = 1000  # characters taken from each of them, from any place in the text
 DICTIONARY_BYTES = 200_000
 NARROW = 0.01  # a lead of less than this share of the bytes isn't reliable
 
 
 def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
     """A dictionary for each language from (text, lang) rows, fitted on a sample of about ``sample_docs`` rows a
-    language, chosen by a hash of the text. Rows without text or language are left out."""
+    language, chosen by a hash of the text. Equal texts count once, a hash says which piece of a text is taken, and pieces
+    fill the dictionary in the order of a hash. Rows without text or language are left out."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = dict(rows.groupBy("lang").count().collect())
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))))
     part = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)).cast("int") + 1
+    pieces = part.select("lang", F.xxhash64("text").alias("order"), F.lower(F.substr("text", start, F.lit(SAMPLE_CHARS))).alias("piece"))
     texts: dict[str, list[str]] = {}
-    for lang, text in part.select("lang", F.lower(F.substring("text", 1, SAMPLE_CHARS))).orderBy("lang", "text").collect():
-        texts.setdefault(lang, []).append(text)
+    for row in pieces.distinct().orderBy("lang", "order", "piece").collect():
+        texts.setdefault(row.lang, []).append(row.piece)
     common = sorted(texts, key=lambda lang: (-counts[lang], lang))  # of equal sizes the more common language wins
     return {lang: "\n".join(texts[lang]).encode()[-DICTIONARY_BYTES:] for lang in common}
 
