@@ -20,8 +20,8 @@ from strata.llm.batches import documents, slices
 
 LETTER = regex.compile(r"\p{L}")
 CHUNK = 2048  # characters compressed at once
-SAMPLE_DOCS = 400  # documents sampled for a language, on average at most
-SAMPLE_CHARS = 1000  # characters taken from each of them, from any place in the text
+SAMPLE_DOCS = 800  # documents sampled for a language, on average at most
+SAMPLE_CHARS = 500  # characters taken from each of them, from any place in the text
 DICTIONARY_BYTES = 200_000
 NARROW = 0.01  # a lead of less than this share of the bytes isn't reliable
 
