@@ -17,8 +17,13 @@ import sys
 PLAN_MODULES = (
     "strata.plans.tournament.jobs",
     "strata.plans.tournament.progress",
+    "strata.plans.tournament.groups",
+    "strata.plans.tournament.history",
     "strata.plans.sales.jobs",
     "strata.plans.sales.sheet",
+    "strata.plans.sales.release",
+    "strata.plans.sales.prices",
+    "strata.plans.sales.drift",
     "strata.plans.loads",
 )
 

@@ -9,7 +9,7 @@ from strata.__main__ import jobs, main
 def test_jobs_are_discovered():
     found = jobs()
     assert {"team_performance", "tournament_refresh", "sales_validation_run", "load_log_validation",
-            "seller_sales_report"} <= set(found)
+            "seller_sales_report", "quarantine_release", "player_history", "group_tables", "sales_drift"} <= set(found)
 
 
 def test_run_writes_the_result(spark, data_dir, capsys):
