@@ -38,8 +38,15 @@ class Model:
             self.counts -= self.counts >> 1
         self.below = np.concatenate([[0], np.cumsum(self.counts)])
         self.size, self.total = self.counts.copy(), np.uint64(self.below[-1])
+        self.found = None
         self.rate = np.maximum(1, self.right / self.all * (SHARE // 2 - 1) * [[1], [2]] - 1).astype(np.int32)
 
+    def at(self, targets: np.ndarray) -> np.ndarray:
+        """The ids whose frequencies cover the targets, which are less than the sum of all frequencies."""
+        if self.found is None:
+            self.found = np.repeat(np.arange(len(self.size), dtype=np.int32), self.size)
+        return self.found[targets]
+
     def predict(self, n: int):
         """For the first n lanes: the ids after one and two ids, and the shares of the two predictions."""
         last = self.last[:n]
@@ -150,7 +157,7 @@ def decode(block: bytes) -> np.ndarray:
             first = from_rest[rest]
             scale = part[rest] * (SHARE - one[rest] - two[rest]).astype(np.uint64) // model.total
             target = np.minimum((ahead[rest] - first) // scale, model.total - np.uint64(1)).astype(np.int64)
-            found = np.searchsorted(model.below, target, side="right") - 1
+            found = model.at(target)
             own[rest] = found
             start[rest] = first + scale * model.below[found].astype(np.uint64)
             size[rest] = scale * model.size[found].astype(np.uint64)

@@ -11,30 +11,55 @@ file's earlier blocks), ``n_ids``, ``doc_ids``, ``lengths`` (ids of each documen
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from strata.llm.batches import documents, slices
+from strata.llm.bpe import byte_characters
 from strata.llm.rangecoder import decode, encode
 from strata.session import scratch_root
 
 BLOCK_IDS = 1 << 22
 END = 1  # the id that ends each document
-REMEMBERED = 500_000  # words kept by a Python worker from one slice of text to the next
+REMEMBERED = 500_000  # words, and pieces of words, kept by a Python worker from one slice of text to the next
+
+
+#: The pieces into which the vocabulary's definition splits a text: letters L, numbers N and white space S.
+SPLIT = r"'(?:s|t|re|ve|m|ll|d)|[{L}]+|[{N}]|[^{S}{L}{N}]+"
+#: Words of Latin characters, which normalizing leaves alone but for lower case.
+PLAIN = re.compile("[\t-\r!-~\u00a1-\u012f\u0131-\u017f]+")
+PIECES = re.compile(SPLIT.format(**{kind: "".join(re.escape(c) for c in map(chr, range(0x180)) if regex.match(name, c))
+                                    for kind, name in (("L", r"\p{L}"), ("N", r"\p{N}"), ("S", r"\s"))}))
+
+
+class Pieces(dict):
+    """The ids of a piece of a plain word in lower case, as little-endian 32-bit integers, merged by the library's model."""
+
+    def __init__(self, library):
+        super().__init__()
+        self.model = library.model
+        self.characters = dict(enumerate(byte_characters()))
+
+    def __missing__(self, piece: str) -> bytes:
+        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
+        self[piece] = ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        return ids
 
 
 class Words(dict):
     """The ids of a word, as little-endian 32-bit integers, by the tokenizers library.
 
     The vocabulary drops white space, so a text's ids are those of its words one after the other, and each
-    different word is encoded once.
+    different word is encoded once. Plain words are split here, and the library merges each different piece once.
     """
 
     def __init__(self, path: str):
@@ -44,21 +69,22 @@ class Words(dict):
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        self.pieces = Pieces(self.library)
+
+    def __missing__(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word) and "<|" not in word:  # which starts a special token
+            ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
+        else:
+            ids = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [text.split(" ") if text else [] for text in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({word for own in parts for word in own}.difference(self))
-        for start in range(0, len(new), 10_000):  # encoded as one text, which costs a fraction of a call for each word
-            part = new[start:start + 10_000]
-            found = self.library.encode(" ".join(part), add_special_tokens=False)
-            places = np.array([place for place, _ in found.offsets], np.int64)
-            starts = np.cumsum([0, *(len(word) + 1 for word in part)])
-            ids, cuts = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(places, starts)).tolist()
-            self.update((word, ids[a:b]) for word, a, b in zip(part, cuts, cuts[1:]))
+        for known in (self, self.pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
         end = np.array([END], "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, own)) + end for own in parts]
+        return [b"".join(map(self.__getitem__, text.split(" "))) + end if text else end for text in texts]
 
 
 @lru_cache(maxsize=1)
@@ -71,7 +97,8 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
 
     ``tokenizer`` is a file of the tokenizers library whose vocabulary drops white space, found at the same path on
     every executor; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``. A null text has no ids but the
-    end. Repeated rows are documents of their own.
+    end. Repeated rows are documents of their own; rows under one doc_id stand in the order of their texts. Without
+    documents the table has no rows.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -99,7 +126,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
 
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("codes", pa.binary())])
-    order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     order.mapInArrow(run, "part int, block int, before long, n_ids long, doc_ids array<long>, lengths array<long>, "
                           "codes binary").write.parquet(path)
 
