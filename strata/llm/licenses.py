@@ -1,14 +1,16 @@
 """License notices in documents, wherever they stand and with small changes.
 
-Each notice is a template, cut into shingles of five words, or into one if it is shorter. Overlapping windows of a
-template's length slide over a text; where one of a window's
-MinHash values equals the template's, the window is compared with it exactly. One value is one band, so a window that
-shares half of its shingles with the template is missed with a chance of 2 ** -BANDS at most. A template's numbers
-must be there as they are, since they tell versions apart, and of the notices found in one place only the best counts.
+Each notice is a template, cut into shingles of five words, or into one if it is shorter. Overlapping windows with as many
+shingles as a template slide over a text, and each has its own MinHash values. Where one of them equals the template's,
+the window is compared with it exactly. One value is one band: a window with three quarters of a template's shingles has
+a likeness of 0.6 with it, and is missed with a chance of 0.4 ** BANDS, or 2 in 100,000. A template's numbers must be there
+as they are, since they tell versions apart, and of the notices found in one place only the best counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +43,24 @@ NOTICES = {
     "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
                  "under the terms of the GNU Affero General Public License as published by the Free Software "
                  "Foundation, either version 3 of the License"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"],
+    "BSD-2-Clause OR BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are "
+                                     "permitted provided that the following conditions are met"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission"],
+    "ISC": ["Licensed under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "EPL-2.0": ["Licensed under the Eclipse Public License, Version 2.0",
+                "made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+                "this work"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                      "International License"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
@@ -51,11 +69,24 @@ NOTICES = {
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 for _name, _texts in NOTICES.items():
-    if not _name.startswith("LicenseRef-"):
+    if " " not in _name and not _name.startswith("LicenseRef-"):
         _texts.append(f"SPDX-License-Identifier: {_name}")
 SHINGLE = 5
 BANDS = 12
 CONTAINED = 0.75  # share of a template's shingles that a window must have
+NOTHING = np.iinfo(np.uint64).max  # where no shingle starts
+
+
+def lows(values: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size, in rising order, the least value of every window of so many values.
+
+    A window's least value is that of two windows, each half as long at least, that cover it.
+    """
+    half, reach = values, 1
+    for size in sorted(sizes):
+        while 2 * reach <= size:
+            half, reach = np.minimum(half[:-reach], half[reach:]), 2 * reach
+        yield size, np.minimum(half[:len(half) - size + reach], half[size - reach:])
 
 
 class Templates:
@@ -78,33 +109,45 @@ class Templates:
         with np.errstate(over="ignore"):
             self.low = {size: np.array([[(own * f).min() for f in self.factors] for _, own, _ in same])
                         for size, same in self.by_size.items()}
+        self.widths: dict[int, list[int]] = {}  # the sizes of windows, by words in a shingle
+        for width, size in self.by_size:
+            self.widths.setdefault(width, []).append(size)
+        self.longest = max((size + width for width, size in self.by_size), default=1)
 
     def find(self, texts: list[bytes | None]) -> list[list[dict]]:
         """The notices in each text: name, first word, word after the last, and the share of the template found."""
         words = [plain_words(t) for t in texts]
-        ends = np.cumsum([0, *map(len, words)])
+        lengths = np.array(list(map(len, words)), np.int64)
+        # Documents stand apart by the longest window, so that no window reaches from one into the next.
+        firsts = np.cumsum([0, *(lengths + self.longest)])
         hashes = word_hashes([w for own in words for w in own])
-        by_width = {width: window_hashes(hashes, width) for width, _ in self.by_size}
+        places = np.arange(len(hashes)) + self.longest * np.repeat(np.arange(len(words)), lengths)
+        left = np.repeat(firsts[:-1] + lengths, lengths) - places  # words from here to the document's end
         found: list[list[dict]] = [[] for _ in texts]
-        hits: dict[tuple[int, int], set[tuple[int, int]]] = {kind: set() for kind in self.by_size}
-        for band, factor in enumerate(self.factors):
-            with np.errstate(over="ignore"):
-                values = {width: shingles * factor for width, shingles in by_width.items()}
-            for (width, size), low in self.low.items():
-                if band and size == 1:  # a single shingle is the least in every band
+        for width, sizes in self.widths.items():
+            shingles = window_hashes(hashes, width)
+            whole = left[:len(shingles)] >= width
+            shingles, at = shingles[whole], places[:len(whole)][whole]
+            row = np.full(firsts[-1], NOTHING)
+            row[at] = shingles
+            hits: set[tuple[int, int, int]] = set()
+            for band, factor in enumerate(self.factors):
+                values = np.full(firsts[-1], NOTHING)
+                with np.errstate(over="ignore"):
+                    values[at] = shingles * factor
+                for size, least in lows(values, sizes if band == 0 else [n for n in sizes if n > 1]):  # one shingle needs one band
+                    for k, own in enumerate(self.low[width, size][:, band]):
+                        hits.update((size, k, start) for start in np.flatnonzero(least == own).tolist())
+            for size, k, start in sorted(hits):
+                doc = int(np.searchsorted(firsts, start, side="right")) - 1
+                first = start - int(firsts[doc])
+                if first < 0 or first >= lengths[doc]:
                     continue
-                for k, least in enumerate(low[:, band].tolist()):
-                    for at in np.flatnonzero(values[width] == np.uint64(least)).tolist():  # all windows around it share it
-                        hits[width, size].update((k, start) for start in range(max(0, at - size + 1), at + 1))
-        for (width, size), own in hits.items():
-            for k, start in sorted(own):
-                doc = int(np.searchsorted(ends, start, side="right")) - 1
-                stop = start + size + width - 1
-                window = by_width[width][start:max(start, min(start + size, int(ends[doc + 1]) - width + 1))]
                 name, template, telling = self.by_size[width, size][k]
+                window = row[start:start + size]
                 share = np.isin(template, window).mean()
                 if share >= CONTAINED and (not len(telling) or np.isin(telling, window).any()):
-                    found[doc].append({"name": name, "start": start - int(ends[doc]), "end": min(stop, int(ends[doc + 1])) - int(ends[doc]),
+                    found[doc].append({"name": name, "start": first, "end": min(first + size + width - 1, int(lengths[doc])),
                                        "share": float(share)})
         return [best(own, len(w)) for own, w in zip(found, words)]
 

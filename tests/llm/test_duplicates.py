@@ -149,6 +149,36 @@ def test_versions_of_a_license_are_told_apart():
     assert names == [*([name, "LicenseRef-All-Rights-Reserved"] for name in texts), ["LicenseRef-All-Rights-Reserved"], *([name] for name in texts)]
 
 
+def test_licenses_equal_a_comparison_with_every_window():
+    """Notices with words left out or replaced, between made-up words; some are cut off by the text's start or end."""
+    source, texts = random.Random(5), [b"", None]
+    templates = [(name, contamination.plain_words(text.encode())) for name, own in licenses.NOTICES.items() for text in own]
+    for k in range(300):
+        own = []
+        for _, notice in source.choices(templates, k=source.randint(1, 3)):
+            changed = [source.choice([w, w, b"changed"]) if source.random() < 0.04 else w for w in notice if source.random() > 0.02]
+            own += [*prose(1000 * k + len(own), source.randint(0, 40)), *(w.decode() for w in changed)]
+        texts.append(" ".join(own[source.randint(0, 3):len(own) - source.randint(0, 3)]).encode())
+    expected = []
+    for text in texts:
+        words, spans = contamination.plain_words(text), []
+        for name, notice in templates:
+            width = min(licenses.SHINGLE, len(notice))
+            shingles = [tuple(notice[i:i + width]) for i in range(len(notice) - width + 1)]
+            numbers = [i for i, w in enumerate(notice) if w.isdigit()]
+            telling = {x for i, x in enumerate(shingles) if numbers and i <= numbers[0] and numbers[-1] < i + width}
+            for start in range(len(words)):
+                window = {tuple(words[i:i + width]) for i in range(start, min(start + len(shingles), len(words) - width + 1))}
+                share = sum(x in window for x in shingles) / len(shingles)
+                if share >= licenses.CONTAINED and (not telling or telling & window):
+                    spans.append({"name": name, "start": start, "end": min(start + len(notice), len(words)), "share": share})
+        expected.append(licenses.best(spans, len(words)))
+    found = licenses.Templates(licenses.NOTICES).find(texts)
+    assert sum(map(len, expected)) > 300
+    assert [[(x["name"], x["start"], x["end"], round(x["share"], 9)) for x in own] for own in found] == [
+        [(x["name"], x["start"], x["end"], round(x["share"], 9)) for x in own] for own in expected]
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "Some code. Released under the MIT License."), (2, "Nothing here, nor licensed."), (3, None),
                                   (4, "licensed under the Apache License version 2.0 and more")], "doc_id long, text string")
