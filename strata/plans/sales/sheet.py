@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import aggregates as A
+from strata.operators.quantiles import exact_quantiles
 from strata.operators.relational import slice_by, top_k, with_literal
 from strata.session import lake_root
 from strata.sources.csv import conform_types, read_csv
@@ -199,6 +200,13 @@ def run_sale_records_describe(spark: SparkSession, root: str) -> DataFrame:
     return describe(sheet(spark, root))
 
 
+def run_exact_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles of quantity and unit price, for reports that must not change with the cluster's size."""
+    found = exact_quantiles(sheet(spark, root), ["quantity", "price"], [0.25, 0.5, 0.75])
+    return spark.createDataFrame([(name, *values) for name, values in found.items()],
+                                 "column_name string, p25 long, p50 long, p75 long")
+
+
 def run_sale_records_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of quantity and unit price."""
     return price_quartiles(sheet(spark, root))
@@ -227,6 +235,9 @@ def _totals_sql(where: str, by: str = "") -> str:
             f"CAST(sum(CAST(quantity AS BIGINT) * price) AS BIGINT) AS revenue FROM sale_records WHERE {where}{group}")
 
 
+EXACT_QUARTILES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, " + ", ".join(f"CAST(quantile_disc({c}, 0.{p}) AS BIGINT) AS p{p}" for p in (25, 50, 75))
+    + " FROM sale_records" for c in ("quantity", "price"))
 CATEGORY_SALES_TOTALS_SQL = _totals_sql("category = 'Computo'")
 SELECTED_REGIONS_TOTALS_SQL = _totals_sql("region IN ('Norte', 'Sur')")
 SALES_BY_SELECTED_REGION_SQL = _totals_sql("region IN ('Norte', 'Sur')", by="region")

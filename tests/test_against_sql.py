@@ -34,6 +34,7 @@ CASES = [
                     "loads_enriched", "loads_by_country", "loads_by_status", "loads_by_day",
                     "high_volume_countries", "open_load_failures", "null_column_names", "table_overwrite"]),
     (sheet, sheet, ["seller_report_publish", "price_stats_by_category", "price_global_stats", "sale_records_describe",
+                    "exact_quartiles",
                     "daily_seller_products", "category_countries", "distinct_products_per_seller",
                     "category_sales_totals", "selected_regions_totals", "sales_by_selected_region",
                     "seller_sales_report", "value_domains", "project_columns", "literal_column",
