@@ -34,7 +34,7 @@ BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 def statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of every row; all 0 for a null text.
 
-    To find repeated windows of three words, their hashes are sorted with their place in the low bits, so the cost
+    To find repeated windows of three words, their 64-bit hashes are sorted together with their places, so the cost
     grows with n log n for a text of any length.
     """
     steps = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -45,14 +45,12 @@ def statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    steps = steps.withColumn("places", F.expr("shiftleft(1L, cast(ceil(log2(n_words + 2)) as int))"))
     steps = steps.withColumn("windows", F.expr("""sort_array(transform(
         slice(hashes, 1, greatest(size(hashes) - 2, 0)),
-        (h, i) -> (xxhash64(h, hashes[i + 1], hashes[i + 2]) & -places) | i))"""))
+        (h, i) -> struct(xxhash64(h, hashes[i + 1], hashes[i + 2]) AS hash, i AS place)))"""))
     steps = steps.withColumn("starts", F.expr("""sort_array(transform(filter(windows, (w, i) ->
-        (i > 0 AND (w & -places) = (windows[greatest(i - 1, 0)] & -places))
-        OR (i < size(windows) - 1 AND (w & -places) = (windows[least(i + 1, size(windows) - 1)] & -places))),
-        w -> w & (places - 1)))"""))
+        (i > 0 AND w.hash = windows[greatest(i - 1, 0)].hash)
+        OR (i < size(windows) - 1 AND w.hash = windows[least(i + 1, size(windows) - 1)].hash)), w -> cast(w.place AS long)))"""))
     repeated = F.expr("""aggregate(transform(starts, (s, i) -> if(i = 0, 3L, least(3L, s - starts[greatest(i - 1, 0)]))),
         0L, (total, s) -> total + s)""")
     # Stored, since a filter on the counts would else be pushed below the steps and repeat all of them.
@@ -133,7 +131,11 @@ def verdict(rules: list[list[tuple[str, str, float]]]) -> Column:
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The statistics of every row with ``base_failed``, ``rule`` (the learned rule that rejects it, or null) and ``kept``."""
+    """The statistics of every row with ``base_failed``, ``rule`` (the learned rule that rejects it, or null) and ``kept``.
+
+    Null labels are ignored. Without labels of both kinds no rule is learned, and ``base_failed`` alone decides; without
+    documents there are no rows.
+    """
     stats = statistics(docs)
     return stats.withColumn("base_failed", F.expr(BASE_FAILED)).withColumn("rule", verdict(learn(stats, labels))).withColumn(
         "kept", ~F.col("base_failed") & F.col("rule").isNull())

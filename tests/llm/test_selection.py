@@ -1,6 +1,8 @@
 """Quality, language and shards: held-out accuracy on the sample tables, and brute force on made-up rows."""
 
 import os
+import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -71,6 +73,25 @@ def test_text_statistics(spark):
     assert found == {1: (11, 15, 4, 1, 6), 2: (0, 0, 0, 0, 0), 3: (1, 3, 0, 0, 0), 4: (4, 4, 0, 0, 4)}
 
 
+def test_text_statistics_equal_a_plain_count(spark):
+    """Made-up texts of few different words and lines, and one of 60,000 words."""
+    source, texts = random.Random(4), ["", " \n\t "]
+    for size in [*range(1, 80), 60_000]:
+        words = source.choices(["a", "b", "é", "x#", "$$", "long", *map(str, range(size))], k=size)
+        texts.append("".join(w + source.choice([" ", "  ", "\n", "\t", "\n\n"]) for w in words))
+    expected = {}
+    for k, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = list(zip(words, words[1:], words[2:]))
+        count = Counter(windows)
+        covered = {i + j for i, w in enumerate(windows) if count[w] > 1 for j in range(3)}
+        expected[k] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in rules.statistics(docs).collect()} == expected
+    assert rules.statistics(docs.limit(0)).count() == 0
+
+
 def test_rules_are_learned_and_read_as_conditions():
     cells = [((3,), (40, 0), (38, 1)), ((0,), (1, 500), (2, 490)), ((1,), (0, 80), (0, 85))]
     assert rules.grow(cells, {"symbol_share": [0.01, 0.05, 0.2]}) == [[("symbol_share", ">=", 0.05)]]
