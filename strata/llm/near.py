@@ -33,6 +33,7 @@ LEAST_DEPTH = 3  # a pair that is 75 % alike shares so many in one tree with pro
 REACH = 2  # rows before it in sorted order with which a set is compared
 SHINGLE = 5
 COUNTERS = 1 << 20  # for the frequency of shingles
+PARTS = 64  # in which the counters of all tasks are added up
 
 
 def shingles(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
@@ -201,25 +202,23 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def frequencies(docs: DataFrame) -> np.ndarray:
-    """Counts of shingles by the last bits of their hashes, over a fourth of the rows. They only serve to put rare shingles
-    first: any counts give the same links."""
+    """Counts of the shingles of all rows by the last bits of their hashes, which put rare shingles first."""
     def count(batches):
         total = np.zeros(COUNTERS, np.int64)
         for batch in slices(batches):
             found = np.concatenate([shingles(t) for t in batch.column("text").cast(pa.binary()).to_pylist()])
             total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        parts = np.minimum(total, 65535).astype(np.uint16).reshape(16, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(map(planes, total.reshape(PARTS, -1)), pa.binary())],
                                          ["part", "counts"])
 
     def add(table):
-        total = sum(np.frombuffer(c.as_py(), np.uint16).astype(np.uint32) for c in table.column("counts"))
+        total = sum(from_planes(c.as_py()) for c in table.column("counts"))
         return pa.table([table.column("part").slice(0, 1), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
     kind = "part int, counts binary"
-    rows = docs.where("row % 4 = 0").select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
-    found = {row["part"]: np.frombuffer(row["counts"], np.uint32) for row in rows}
-    return np.concatenate([found[k] for k in range(16)]) if found else np.zeros(COUNTERS, np.uint32)
+    rows = docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
+    found = {row["part"]: np.frombuffer(row["counts"], np.int64) for row in rows}
+    return np.concatenate([found[k] for k in range(PARTS)]) if found else np.zeros(COUNTERS, np.int64)
 
 
 def mixed(hashes: np.ndarray, groups: np.ndarray):

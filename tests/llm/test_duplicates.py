@@ -91,6 +91,14 @@ def test_no_link_is_missed_among_documents_almost_alike(spark):
     assert len(set(expected)) < 450 and found == dict(enumerate(expected))
 
 
+def test_frequencies_count_the_shingles_of_every_row(spark):
+    texts = [None, "", *(" ".join(prose(40 + k, 30, 12)) for k in range(40))]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "row long, text string").repartition(3)
+    expected = Counter(int(x) % near.COUNTERS for t in texts for x in near.shingles((t or "").encode()))
+    found = near.frequencies(docs)
+    assert {int(k): int(found[k]) for k in np.flatnonzero(found)} == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = dict(near.components(links).collect())
