@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.relational import unique_dimension
+from strata.operators.relational import crowded, lookup, unique_dimension
 
 
 class DataQualityError(RuntimeError):
@@ -126,12 +126,13 @@ def match_keys(fact: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
 
     The reduced dimension is rebalanced: were it still partitioned by its key, a sort-merge
     join would take that partitioning over, and adaptive execution could not split a hot key.
+    The rows of crowded keys are dealt over several tasks.
     """
-    out = fact
+    out, crowds = fact, crowded(fact, [fk.column for fk in keys])
     for fk in keys:
         dim = unique_dimension(fk.dimension, fk.key, fk.attributes)
-        dim = dim.select(F.col(fk.key).alias("__k"), *fk.attributes, F.lit(True).alias(fk.flag)).hint("rebalance")
-        out = out.join(dim, F.col(f"`{fk.column}`") == F.col("__k"), "left").drop("__k")
+        dim = dim.select(F.col(fk.key).alias("__key"), *fk.attributes, F.lit(True).alias(fk.flag)).hint("rebalance")
+        out = lookup(out, fk.column, dim, "left", crowds.get(fk.column))
         out = out.withColumn(fk.flag, F.coalesce(F.col(fk.flag), F.lit(False)))
     return out
 

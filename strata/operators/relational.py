@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import ident, parse_date_formats, parse_decimal_text, parse_int_text, parse_ymd
@@ -103,16 +104,85 @@ def unique_dimension(dim: DataFrame, key: str, attributes: Iterable[str] = ()) -
     return keyed.groupBy(_c(key).alias(key)).agg(*aggs)
 
 
-def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
+KEY_RANGES = 4096  # ranges of key hashes in which rows are counted
+ROWS_TOGETHER = 1 << 20  # rows of one range that a task may well join alone
+HASHED_TYPES = ("int", "bigint", "string", "date")  # equal keys of these types have equal hashes
+
+
+@dataclass(frozen=True)
+class Crowd:
+    """Over how many tasks to deal the rows of each range of keys, and in how many parts to join all rows, at least."""
+
+    tasks: list[int]
+    parts: int
+
+
+def crowded(fact: DataFrame, columns: Sequence[str]) -> dict[str, Crowd]:
+    """How to deal the rows of a join, for each of the key ``columns`` with crowded ranges of keys.
+
+    All rows are counted, in one pass over the key columns that sends a row for each range from each task. A stream is
+    joined a little at a time and never counted.
+    """
+    if fact.isStreaming:
+        return {}
+    ranges = [F.struct(F.lit(i).alias("column"), F.pmod(F.xxhash64(_c(c)), F.lit(KEY_RANGES)).alias("range")) for i, c in enumerate(columns)]
+    counts = fact.select(F.inline(F.array(*ranges))).groupBy("column", "range").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("column"))
+    limit = F.greatest(F.lit(ROWS_TOGETHER), 4 * total / KEY_RANGES)
+    least = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found: dict[str, Crowd] = {}
+    for row in counts.select("column", "range", total.alias("total"), F.ceil(F.col("n") / limit).alias("tasks")).filter("tasks > 1").collect():
+        crowd = found.setdefault(columns[row["column"]], Crowd([1] * KEY_RANGES, max(least, row["total"] // ROWS_TOGETHER)))
+        crowd.tasks[row["range"]] = row["tasks"]
+    return found
+
+
+def dealt(fact: DataFrame, column: str, dim: DataFrame, key: str, crowd: Crowd | None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join of ``column`` to ``key``, and the further column names in which rows must agree.
+
+    Rows of crowded keys get one of several numbers, by the hash of the whole row, and the dimension's rows for them are
+    repeated under every number. So each fact row still meets each of its dimension rows once, but a key that holds a
+    large share of all rows is joined, and sorted for it, by many tasks. ``crowd`` is what ``crowded`` found for ``column``.
+    The number of parts is explicit, since adaptive execution would merge parts by their compressed size, which says
+    little about the memory that their rows take.
+    """
+    own, other = dict(fact.dtypes)[column], dict(dim.dtypes)[key]
+    if not crowd or own != other or own not in HASHED_TYPES:
+        return fact, dim, []
+
+    def count(c: str) -> str:
+        return f"array({', '.join(map(str, crowd.tasks))})[int(pmod(xxhash64({ident(c)}), {KEY_RANGES}))]"
+
+    whole = F.xxhash64(*[_c(c) for c, kind in fact.dtypes if "map<" not in kind and "variant" not in kind])
+    rows = fact.withColumn("__share", F.pmod(whole, F.expr(count(column))).cast("int"))
+    return (rows.repartition(crowd.parts, _c(column), "__share"),
+            dim.withColumn("__share", F.explode(F.expr(f"sequence(0, {count(key)} - 1)"))), ["__share"])
+
+
+def lookup(fact: DataFrame, column: str, dim: DataFrame, how: str, crowd: Crowd | None = None) -> DataFrame:
+    """Join ``column`` to the column ``__key`` of ``dim``, which is dropped; ``crowd`` as for ``dealt``."""
+    rows, dim, more = dealt(fact, column, dim, "__key", crowd)
+    same = _c(column) == F.col("__key")
+    if more:
+        dim = dim.withColumnRenamed("__share", "__number")
+        same = same & (F.col("__share") == F.col("__number"))
+    return rows.join(dim, same, how).drop("__key", "__share", "__number")
+
+
+def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], how: str = "inner",
+           source: DataFrame | None = None) -> DataFrame:
     """Join a fact to dimensions on single key columns, fact first.
 
     Plain equi-join semantics: a NULL key never matches and a repeated dimension key
     multiplies fact rows. Spark chooses broadcast or sort-merge per join from measured
-    sizes, and adaptive execution splits skewed keys.
+    sizes, and the rows of crowded keys are dealt over several tasks. Keys are counted in ``source``, if given: the
+    table that the fact's rows were taken from, where counting them in the fact itself would compute it twice.
     """
-    out = fact
+    out, source = fact, fact if source is None else source
+    crowds = crowded(source, [key for _, key in dims if key in source.columns]) if how in ("inner", "left") else {}
     for dim, key in dims:
-        out = out.join(dim, on=key, how=how)
+        rows, dim, more = dealt(out, key, dim, key, crowds.get(key))
+        out = rows.join(dim, on=[key, *more], how=how).drop(*more)
     return out
 
 
@@ -120,7 +190,7 @@ def orphans(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = Non
     """Fact rows whose key is NULL or found in no dimension row (an anti join)."""
     dim_key = dim_key or key
     keys = dim.select(_c(dim_key).alias("__key")).filter(F.col("__key").isNotNull())
-    return fact.join(keys, _c(key) == F.col("__key"), "left_anti")
+    return lookup(fact, key, keys, "left_anti", crowded(fact, [key]).get(key))
 
 
 def widen(base: DataFrame, key: str, satellites: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:

@@ -98,7 +98,7 @@ def run_customer_master(spark: SparkSession, root: str) -> DataFrame:
 def run_sales_with_region(spark: SparkSession, root: str) -> DataFrame:
     """Accepted sales with each region of their customer."""
     accepted = _checked(spark, root, names=False).filter("accepted")
-    return S.sales_with_region(accepted, read_table(spark, root, "buyer_regions"))
+    return S.sales_with_region(accepted, read_table(spark, root, "buyer_regions"), read_table(spark, root, "sale_fact"))
 
 
 def run_regions_without_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Scale notes. The sales fact is the only large input; customers, products and regions
 are dimensions. Key lookups first reduce a dimension to one row per key, so a lookup
 never multiplies fact rows, and Spark picks broadcast or sort-merge per join from
-measured sizes (adaptive execution also splits the partition of a hot customer).
+measured sizes (the sales of a hot customer or product are dealt over several tasks).
 Revenue reports aggregate the fact per key *before* joining, so the join sees one row
 per customer or product, not one per sale, and a customer holding a large share of
 all sales costs no more than any other.
@@ -72,8 +72,12 @@ def quarantined_sales(checked: DataFrame) -> DataFrame:
 
 
 def split_overlap(checked: DataFrame) -> DataFrame:
-    """Number of distinct sale ids found both accepted and quarantined (0 for a correct split)."""
-    per_id = checked.groupBy("sale_id").agg(F.max(F.col("accepted").cast("int")).alias("a"),
+    """Number of distinct sale ids found both accepted and quarantined (0 for a correct split).
+
+    Nearly every sale has an id of its own, so the ids are dealt over an explicit number of tasks, each with a small table of them.
+    """
+    tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_id = checked.select("sale_id", "accepted").repartition(tasks, "sale_id").groupBy("sale_id").agg(F.max(F.col("accepted").cast("int")).alias("a"),
                                             F.min(F.col("accepted").cast("int")).alias("b"))
     return per_id.agg(F.count_if(F.col("a") != F.col("b")).alias("overlap_ids"))
 
@@ -137,10 +141,10 @@ def customer_master(buyers: DataFrame, regions: DataFrame) -> DataFrame:
         F.count_distinct("customer_name").alias("name_count"), F.sort_array(F.collect_set("region")).alias("regions"))
 
 
-def sales_with_region(accepted: DataFrame, regions: DataFrame) -> DataFrame:
-    """Accepted sales with each region row of their customer (customers without one drop out)."""
-    return accepted.select(*SALE_COLUMNS).join(regions.select("customer_id", "region"), "customer_id").select(
-        *SALE_COLUMNS, "region")
+def sales_with_region(accepted: DataFrame, regions: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Accepted sales with each region row of their customer (customers without one drop out); ``source`` as for ``enrich``."""
+    return enrich(accepted.select(*SALE_COLUMNS), [(regions.select("customer_id", "region"), "customer_id")],
+                  source=source).select(*SALE_COLUMNS, "region")
 
 
 def regions_without_sales(accepted: DataFrame, regions: DataFrame) -> DataFrame:

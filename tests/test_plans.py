@@ -191,3 +191,53 @@ def test_hot_customer_is_split_in_region_and_orphan_joins(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.fixture
+def hot_star(spark, tmp_path, monkeypatch):
+    """(fact, buyers, products): one customer holds a third of the sales, one product a quarter (made up for the test)."""
+    from pyspark.sql import functions as F
+
+    from strata.operators import relational
+
+    monkeypatch.setattr(relational, "ROWS_TOGETHER", 2000)
+    key = F.when(F.col("id") % 3 == 0, F.lit(100)).when(F.col("id") % 50 != 1, F.col("id") % 4000)
+    fact = spark.range(60000).select(
+        F.col("id").alias("sale_id"), key.alias("customer_id"),
+        F.concat(F.lit("P"), F.when(F.col("id") % 4 == 0, 7).otherwise(F.col("id") % 500).cast("string")).alias("product_id"),
+        F.lit(1).cast("long").alias("quantity"), F.lit(2).cast("decimal(18,2)").alias("amount"))
+    fact.write.parquet(f"{tmp_path}/fact")
+    names = spark.range(3000).select(F.col("id").alias("customer_id"), F.lit("n").alias("customer_name"))
+    buyers = names.union(names.filter("customer_id = 100"))
+    products = spark.range(7, 400).select(F.concat(F.lit("P"), F.col("id").cast("string")).alias("product_id"), F.lit("i").alias("product_name"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark.read.parquet(f"{tmp_path}/fact"), buyers, products
+    for k, v in saved.items():
+        spark.conf.set(k, v)
+
+
+def test_sales_of_hot_keys_are_joined_by_many_tasks(spark, hot_star, monkeypatch):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from strata.operators import relational
+    from strata.plans.sales import star as S
+
+    fact, buyers, products = hot_star
+
+    def jobs():
+        checked = S.checked_sales(fact, buyers, products)
+        return [checked, S.sales_with_region(checked, buyers.withColumnRenamed("customer_name", "region"), fact),
+                S.star(fact, buyers, products, "inner"), S.star(fact, buyers, products, "left"),
+                S.customer_orphans(fact, buyers.filter("customer_id <> 100")), S.product_orphans(fact, products.filter("product_id <> 'P7'"))]
+
+    dealt = jobs()
+    found = [Counter(df.collect()) for df in dealt]
+    for df in dealt:  # the hot product's quarter, or the hot customer's third, would all be in one task
+        largest = df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < 0.25 * df.count()
+    monkeypatch.setattr(relational, "ROWS_TOGETHER", 1 << 20)
+    assert found == [Counter(df.collect()) for df in jobs()]
