@@ -1,23 +1,25 @@
 """Which columns identify a row: the smallest column sets in which no two different rows agree.
 
 A set fails as a key if two different rows agree in all its columns. The columns in which two rows agree rule out each set
-within them, so few such pairs tell most candidates apart. Candidates are drawn from the pairs known so far, all of them
-are tested against all rows in one job, and each one that fails gives a new pair. The search ends when no candidate fails.
+within them, so few such pairs tell most candidates apart. Candidates that share a column are tested together: rows that agree
+in one of them agree in that column too, so rows are dealt by it once, and each task tests all these candidates on its own rows.
+What a task finds rules out candidates everywhere. The search ends when every candidate has been tested on all rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.text import ident
 from strata.sources.tables import settled
 
-FIRST_ROWS = 2000  # rows whose pairs give the first candidates; any number gives the same keys
-TOGETHER = 16  # candidates in one expression, few enough for Spark to compile it
+FIRST_ROWS = 20_000  # rows that give the first candidates; any number gives the same keys
+ROWS_TOGETHER = 1 << 17  # rows that a task compares, on average
+RANGES = 1024  # ranges of values in which rows are counted, for each column
+EVEN = 0.005  # share of all rows in one range up to which a column deals them out well
 
 
 def smallest(sets: set[frozenset]) -> set[frozenset]:
@@ -31,15 +33,42 @@ def ruled_out(candidates: set[frozenset], agree: frozenset, columns: frozenset)
     return smallest((candidates - failed) | {s | {c} for s in failed for c in columns - agree}) if failed else candidates
 
 
-def agreements(values: list[list]) -> set[frozenset]:
-    """The different sets of columns in which two rows agree, from the values of each column."""
-    found = 0
-    for i, column in enumerate(values):
-        numbers = {v: k for k, v in enumerate(dict.fromkeys(column))}
-        own = np.array([numbers[v] for v in column], np.int64)
-        found = found | (own[:, None] == own).astype(object if len(values) > 62 else np.int64) * (1 << i)
-    pairs = np.unique(found[np.triu_indices(len(values[0]), 1)]) if values else []
-    return {frozenset(i for i in range(len(values)) if int(pair) >> i & 1) for pair in pairs}
+def agreements(values: np.ndarray, candidates: set[frozenset]) -> set[frozenset]:
+    """Sets of columns in which two of these rows agree, enough of them to rule out every candidate that fails on these rows.
+
+    ``values`` has two hashes for each column, one row of the array for each: first all long ones, then all short ones.
+    """
+    count = len(values) // 2
+    columns, found, tested = frozenset(range(count)), set(), set()
+    while candidates - tested:
+        own = min(candidates - tested, key=lambda s: (len(s), sorted(s)))
+        tested.add(own)
+        keys = values[sorted(own)].sum(0, dtype=np.uint64)
+        order = np.argsort(keys)
+        equal = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+        if not len(equal):
+            continue
+        same = values[:, order[equal]] == values[:, order[equal + 1]]
+        for agree in np.unique(np.packbits(same[:count] & same[count:], axis=0), axis=1).T:
+            agree = frozenset(np.flatnonzero(np.unpackbits(agree, count=count)).tolist())
+            if agree != columns and any(s <= agree for s in candidates):
+                found.add(agree)
+                candidates = ruled_out(candidates, agree, columns)
+    return found
+
+
+def together(candidates: set[frozenset], crowds: dict[int, float]) -> list[set[frozenset]]:
+    """The candidates in few groups that share a column each; ``crowds`` has the largest share of rows in one range of each column.
+
+    Each candidate goes by a column that deals rows out well, or else by the best that it has.
+    """
+    fit = {s: {c for c in s if crowds[c] <= max(EVEN, min(crowds[c] for c in s))} for s in candidates}
+    groups = []
+    while fit:
+        best = max(sorted(crowds), key=lambda c: sum(c in own for own in fit.values()))
+        groups.append({s for s, own in fit.items() if best in own} or set(fit))  # the empty set, if there is just one row
+        fit = {s: own for s, own in fit.items() if s not in groups[-1]}
+    return groups
 
 
 def minimal_keys(df: DataFrame) -> list[list[str]]:
@@ -48,33 +77,36 @@ def minimal_keys(df: DataFrame) -> list[list[str]]:
     Repeated rows count once. With fewer than two different rows the empty set is the only key.
     """
     names = df.columns
-    values = [f"c{i}" for i in range(len(names))]
-    rows = df.select(*[F.col(f"`{c}`").alias(v) for c, v in zip(names, values)]).distinct()
-    # Two 64-bit hashes stand for each value, so that long texts are neither copied nor sent for each candidate.
-    rows = settled(rows.select(F.monotonically_increasing_id().alias("row"), *values, *[
-        F.xxhash64(F.lit(seed), F.col(v).isNull(), F.col(v)).alias(f"{v}_{seed}") for v in values for seed in (1, 2)]))
-    columns, candidates = frozenset(range(len(names))), {frozenset()}
-
-    def agreed(one, other) -> frozenset:
-        return frozenset(i for i, v in enumerate(values) if one[v] == other[v])
-
-    first = rows.select(*values).limit(FIRST_ROWS).collect()
-    for agree in agreements([[row[v] for row in first] for v in values]):
-        candidates = ruled_out(candidates, agree, columns)
-    tested: set[frozenset] = set()
-    while candidates - tested:
-        asked = [sorted(s) for s in candidates - tested]
-        # As SQL text, since there may be a hundred candidates and each of their columns would be a call to the JVM.
-        parts = [f"named_struct('candidate', {k}, " + ", ".join(
-            f"'part_{seed}', xxhash64({', '.join([str(seed), *[f'c{i}_{seed}' for i in own]])})" for seed in (1, 2)) + ")"
-            for k, own in enumerate(asked)]
-        some = [rows.selectExpr("row", f"inline(array({', '.join(parts[k:k + TOGETHER])}))") for k in range(0, len(parts), TOGETHER)]
-        same = reduce(DataFrame.unionAll, some).groupBy("candidate", "part_1", "part_2").agg(
-            F.min("row").alias("one"), F.max("row").alias("other")).filter("one < other")
-        failed = same.groupBy("candidate").agg(F.min(F.struct("one", "other")).alias("pair")).select("pair.*").distinct().collect()
-        tested |= candidates
-        named = {row for pair in failed for row in pair}  # two for each failed candidate at most
-        found = {r["row"]: r for r in rows.filter(F.col("row").isin(list(named))).select("row", *values).collect()} if named else {}
-        for one, other in failed:
-            candidates = ruled_out(candidates, agreed(found[one], found[other]), columns)
-    return sorted(([names[i] for i in sorted(s)] for s in candidates), key=lambda own: (len(own), own))
+    columns = frozenset(range(len(names)))
+    # 96 bits stand for each value, so that long texts are neither sent nor compared.
+    hashes = [f"{kind}({i}, {ident(c)} IS NULL, {ident(c)}) AS {kind}_{i}" for kind in ("xxhash64", "hash") for i, c in enumerate(names)]
+    rows = settled(df.selectExpr(*hashes).distinct())
+
+    def compared(candidates: set[frozenset]):
+        def run(batches):
+            parts = [np.stack([np.asarray(c).astype(np.int64).view(np.uint64) for c in batch.columns]) for batch in batches if batch.num_rows]
+            found = agreements(np.concatenate(parts, 1), candidates) if parts else []
+            yield pa.RecordBatch.from_arrays([pa.array(map(sorted, found), pa.list_(pa.int32()))], ["agree"])
+        return run
+
+    def agreed(dealt: DataFrame, candidates: set[frozenset]) -> list[frozenset]:
+        return [frozenset(row["agree"]) for row in dealt.mapInArrow(compared(candidates), "agree array<int>").distinct().collect()]
+
+    ranges = ", ".join(f"struct({i} AS column, pmod(xxhash64_{i}, {RANGES}) AS range)" for i in columns)
+    counts = rows.selectExpr(f"inline(array({ranges}))").groupBy("column", "range").count().groupBy("column").agg(
+        F.max("count").alias("most"), F.sum("count").alias("total")).collect()
+    crowds = {row["column"]: row["most"] / row["total"] for row in counts}
+    if not crowds:
+        return [[]]
+    parts = max(1, counts[0]["total"] // ROWS_TOGETHER)
+    candidates, tested = {frozenset()}, set()
+    found = agreed(rows.limit(FIRST_ROWS).coalesce(1), candidates)
+    while True:
+        for agree in found:
+            candidates = ruled_out(candidates, agree, columns)
+        if not candidates - tested:
+            return sorted(([names[i] for i in sorted(s)] for s in candidates), key=lambda own: (len(own), own))
+        group = max(together(candidates - tested, crowds), key=len)
+        shared = sorted(frozenset.intersection(*group))
+        found = agreed(rows.repartition(parts, *[f"xxhash64_{i}" for i in shared]) if shared else rows.coalesce(1), group)
+        tested |= group

@@ -81,3 +81,25 @@ def test_minimal_keys(spark):
     wide = spark.range(500).selectExpr("string(id) AS id", "string(id % 20) AS a", "string(id div 20) AS b", "string(id % 7) AS c")
     assert sorted(minimal_keys(wide)) == [["a", "b"], ["id"]]
     assert minimal_keys(table.limit(0)) == minimal_keys(table.limit(1)) == [[]]
+
+
+def test_keys_are_the_same_when_many_tasks_compare_few_rows(spark, monkeypatch):
+    from strata.operators import keys
+
+    table = spark.range(3000).selectExpr("string(id % 60) AS a", "string(id div 60) AS b", "string(id % 7) AS c", "nullif(id % 50, 3) AS d",
+                                         "id div 50 AS e", "if(id = 7, 2999, id) AS f")
+    rows = [tuple(r) for r in table.collect()]
+    sets = [set(own) for size in range(7) for own in combinations(range(6), size) if len({tuple(r[i] for i in own) for r in rows}) == len(rows)]
+    smallest = sorted(["abcdef"[i] for i in sorted(k)] for k in sets if not any(other < k for other in sets))
+    monkeypatch.setattr(keys, "FIRST_ROWS", 5)
+    monkeypatch.setattr(keys, "ROWS_TOGETHER", 100)
+    assert sorted(minimal_keys(table)) == smallest
+
+
+def test_candidates_with_a_column_in_common_need_rows_dealt_once():
+    from strata.operators.keys import together
+
+    sets = {frozenset(s) for s in ([0, 1], [0, 2, 3], [0, 4], [4, 5], [2, 5])}
+    groups = together(sets, {0: 0.001, 1: 0.5, 2: 0.1, 3: 0.5, 4: 0.3, 5: 0.002})
+    assert sorted(map(len, groups)) == [2, 3] and set().union(*groups) == sets
+    assert all(frozenset.intersection(*group) for group in groups)
