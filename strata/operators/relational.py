@@ -104,35 +104,42 @@ def unique_dimension(dim: DataFrame, key: str, attributes: Iterable[str] = ()) -
     return keyed.groupBy(_c(key).alias(key)).agg(*aggs)
 
 
-KEY_RANGES = 4096  # ranges of key hashes in which rows are counted
-ROWS_TOGETHER = 1 << 20  # rows of one range that a task may well join alone
+KEY_RANGES = 16384  # ranges of key hashes in which rows are counted
+ROWS_TOGETHER = 1 << 18  # rows that a task may well join or group alone
+PARTS = 200  # up to so many parts, Spark deals rows out without holding them in memory
 HASHED_TYPES = ("int", "bigint", "string", "date")  # equal keys of these types have equal hashes
 
 
 @dataclass(frozen=True)
 class Crowd:
-    """Over how many tasks to deal the rows of each range of keys, and in how many parts to join all rows, at least."""
+    """Over how many tasks to deal the rows of each range of keys, and in how many parts to join all rows."""
 
     tasks: list[int]
     parts: int
 
 
+def parts_for(rows: int) -> int:
+    """In how many parts to deal so many rows: ``PARTS``, fewer if parts would be tiny, more if they would be very large."""
+    return max(1, min(PARTS, 4 * rows // ROWS_TOGETHER), rows // (8 * ROWS_TOGETHER))
+
+
 def crowded(fact: DataFrame, columns: Sequence[str]) -> dict[str, Crowd]:
     """How to deal the rows of a join, for each of the key ``columns`` with crowded ranges of keys.
 
     All rows are counted, in one pass over the key columns that sends a row for each range from each task. A stream is
-    joined a little at a time and never counted.
+    joined a little at a time and never counted. Crowded ranges are dealt in shares smaller than a part, since several may fall into one.
     """
     if fact.isStreaming:
         return {}
     ranges = [F.struct(F.lit(i).alias("column"), F.pmod(F.xxhash64(_c(c)), F.lit(KEY_RANGES)).alias("range")) for i, c in enumerate(columns)]
     counts = fact.select(F.inline(F.array(*ranges))).groupBy("column", "range").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("column"))
-    limit = F.greatest(F.lit(ROWS_TOGETHER), 4 * total / KEY_RANGES)
-    least = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = F.max("n").over(Window.partitionBy("column"))
+    share = F.greatest(F.lit(ROWS_TOGETHER / 4), 4 * total / KEY_RANGES)
     found: dict[str, Crowd] = {}
-    for row in counts.select("column", "range", total.alias("total"), F.ceil(F.col("n") / limit).alias("tasks")).filter("tasks > 1").collect():
-        crowd = found.setdefault(columns[row["column"]], Crowd([1] * KEY_RANGES, max(least, row["total"] // ROWS_TOGETHER)))
+    for row in counts.select("column", "range", total.alias("total"), most.alias("most"), F.ceil(F.col("n") / share).alias("tasks")).filter(
+            (F.col("tasks") > 1) & (F.col("most") > ROWS_TOGETHER)).collect():
+        crowd = found.setdefault(columns[row["column"]], Crowd([1] * KEY_RANGES, parts_for(row["total"])))
         crowd.tasks[row["range"]] = row["tasks"]
     return found
 
@@ -151,7 +158,7 @@ def dealt(fact: DataFrame, column: str, dim: DataFrame, key: str, crowd: Crowd |
         return fact, dim, []
 
     def count(c: str) -> str:
-        return f"array({', '.join(map(str, crowd.tasks))})[int(pmod(xxhash64({ident(c)}), {KEY_RANGES}))]"
+        return f"cast(split('{','.join(map(str, crowd.tasks))}', ',') AS array<int>)[int(pmod(xxhash64({ident(c)}), {KEY_RANGES}))]"
 
     whole = F.xxhash64(*[_c(c) for c, kind in fact.dtypes if "map<" not in kind and "variant" not in kind])
     rows = fact.withColumn("__share", F.pmod(whole, F.expr(count(column))).cast("int"))

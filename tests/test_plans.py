@@ -241,3 +241,10 @@ def test_sales_of_hot_keys_are_joined_by_many_tasks(spark, hot_star, monkeypatch
         assert largest < 0.25 * df.count()
     monkeypatch.setattr(relational, "ROWS_TOGETHER", 1 << 20)
     assert found == [Counter(df.collect()) for df in jobs()]
+
+
+def test_no_part_gets_several_large_shares_of_a_crowded_key(spark, hot_star):
+    from strata.operators.relational import crowded
+
+    found = crowded(hot_star[0], ["customer_id", "product_id"])  # of 60,000 rows, 20,000 have one customer and 15,000 one product
+    assert max(found["customer_id"].tasks) >= 40 and max(found["product_id"].tasks) >= 30
