@@ -194,10 +194,12 @@ def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], how: str = "i
 
 
 def orphans(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """Fact rows whose key is NULL or found in no dimension row (an anti join)."""
-    dim_key = dim_key or key
-    keys = dim.select(_c(dim_key).alias("__key")).filter(F.col("__key").isNotNull())
-    return lookup(fact, key, keys, "left_anti", crowded(fact, [key]).get(key))
+    """Fact rows whose key is NULL or found in no dimension row.
+
+    A left join to the distinct keys, since Spark would move an anti join to before the rows of crowded keys are dealt out.
+    """
+    keys = unique_dimension(dim, dim_key or key).select(_c(dim_key or key).alias("__key"), F.lit(True).alias("__found")).hint("rebalance")
+    return lookup(fact, key, keys, "left", crowded(fact, [key]).get(key)).filter(F.col("__found").isNull()).drop("__found")
 
 
 def widen(base: DataFrame, key: str, satellites: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:

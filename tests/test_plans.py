@@ -248,3 +248,11 @@ def test_no_part_gets_several_large_shares_of_a_crowded_key(spark, hot_star):
 
     found = crowded(hot_star[0], ["customer_id", "product_id"])  # of 60,000 rows, 20,000 have one customer and 15,000 one product
     assert max(found["customer_id"].tasks) >= 40 and max(found["product_id"].tasks) >= 30
+
+
+def test_sales_are_dealt_out_before_they_are_looked_up(spark, hot_star):
+    from strata.plans.sales import star as S
+
+    fact, buyers, _ = hot_star
+    orphans = plan(S.customer_orphans(fact, buyers))  # outermost first
+    assert orphans.index("Join") < orphans.index("REPARTITION_BY_NUM")
