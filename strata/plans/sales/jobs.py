@@ -48,7 +48,7 @@ def run_quarantined_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def run_split_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sale ids found both accepted and quarantined; 0 for a correct split."""
-    return S.split_overlap(_checked(spark, root, names=False))
+    return S.split_overlap(_checked(spark, root, names=False), read_table(spark, root, "sale_fact"))
 
 
 def run_reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,7 @@ def run_product_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 def run_discarded_sales(spark: SparkSession, root: str) -> DataFrame:
     """Source sales whose id never reached the accepted set."""
-    return S.discarded_sales(_checked(spark, root, names=False))
+    return S.discarded_sales(_checked(spark, root, names=False), source=read_table(spark, root, "sale_fact"))
 
 
 def run_customer_master(spark: SparkSession, root: str) -> DataFrame:

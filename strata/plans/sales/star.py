@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.quality import ForeignKey, accepted_flag, key_quality, match_keys, reasons
-from strata.operators.relational import enrich, orphans, top_k
+from strata.operators.relational import enrich, orphans, parts_for, top_k
 from strata.sources.lake import Lake, RunStamp
 
 SALE_COLUMNS = ["sale_id", "customer_id", "product_id", "quantity", "amount"]
@@ -71,12 +71,13 @@ def quarantined_sales(checked: DataFrame) -> DataFrame:
     return checked.filter(~F.col("accepted")).select(*QUARANTINE_COLUMNS)
 
 
-def split_overlap(checked: DataFrame) -> DataFrame:
+def split_overlap(checked: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Number of distinct sale ids found both accepted and quarantined (0 for a correct split).
 
-    Nearly every sale has an id of its own, so the ids are dealt over an explicit number of tasks, each with a small table of them.
+    Nearly every sale has an id of its own, so the ids are dealt over an explicit number of tasks, each with a small table of them;
+    ``source`` as for ``discarded_sales``.
     """
-    tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _parts(checked, source)
     per_id = checked.select("sale_id", "accepted").repartition(tasks, "sale_id").groupBy("sale_id").agg(F.max(F.col("accepted").cast("int")).alias("a"),
                                             F.min(F.col("accepted").cast("int")).alias("b"))
     return per_id.agg(F.count_if(F.col("a") != F.col("b")).alias("overlap_ids"))
@@ -101,31 +102,43 @@ def star(fact: DataFrame, buyers: DataFrame, products: DataFrame, how: str) -> D
 
 
 COPIES_PER_TASK = 100_000  # copies of one row written out by one task
+COUNTED_APART = 64  # groups of tasks whose copies of a row are counted apart
+
 
+def _parts(checked: DataFrame, source: DataFrame | None) -> int:
+    """In how many parts to deal checked sales: the session's number, or one that fits the rows of ``source``."""
+    return parts_for(source.count()) if source is not None else int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def discarded_sales(checked: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+
+def discarded_sales(checked: DataFrame, copies_per_task: int = COPIES_PER_TASK, source: DataFrame | None = None) -> DataFrame:
     """Source sales whose id never reached the accepted set, repeats kept.
 
     Of an accepted sale only the id is of interest, so its other columns are blanked before
-    the shuffle: whole rows travel for rejected sales alone. Copies are collapsed next: rows
-    are counted map-side, so a sale whose copies make up a large share of the rows becomes
-    one row with a count. Whether an id reached the accepted set is then a window over
+    the shuffle: whole rows travel for rejected sales alone. Copies are collapsed next, those
+    from different tasks apart, so a sale whose copies make up a large share of the rows is counted
+    by several tasks and becomes a few rows with counts. Whether an id reached the accepted set is then a window over
     the few versions of each id. Finally the copies are written back out in chunks of
     at most ``copies_per_task`` rows, spread over tasks by a shuffle of the small
     chunk descriptors, so no task has to produce a hot sale's copies alone.
+
+    All rows are dealt in explicit numbers of parts, since adaptive execution would merge parts by their
+    compressed size, which says little about the memory that their rows take. The rows of ``source``, the table
+    that was checked, are counted for this.
     """
+    parts = _parts(checked, source)
     blanked = [F.when(~F.col("accepted"), F.col(c)).alias(c) for c in SALE_COLUMNS[1:]]
-    versions = checked.select("sale_id", *blanked, "accepted").groupBy(*SALE_COLUMNS, "accepted").agg(
-        F.count(F.lit(1)).alias("__n"))
+    version = [*SALE_COLUMNS, "accepted", "__from"]
+    rows = checked.select("sale_id", *blanked, "accepted", F.pmod(F.spark_partition_id(), F.lit(COUNTED_APART)).alias("__from"))
+    versions = rows.repartition(parts, *version).groupBy(*version).agg(F.count(F.lit(1)).alias("__n")).repartition(parts, "sale_id")
     reached = F.max(F.col("accepted")).over(Window.partitionBy("sale_id"))
     lost = versions.withColumn("__reached", reached).filter(~F.col("__reached"))
-    chunks = lost.select(*SALE_COLUMNS, "__n", F.explode(
+    chunks = lost.select(*SALE_COLUMNS, "__from", "__n", F.explode(
         F.sequence(F.lit(0), F.floor((F.col("__n") - 1) / copies_per_task).cast("long"))).alias("__chunk"))
     size = F.least(F.lit(copies_per_task).cast("long"), F.col("__n") - F.col("__chunk") * copies_per_task)
     # An explicit partition count keeps adaptive execution from merging the small
     # descriptor shuffle back into one task.
     tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(tasks, "sale_id", "__chunk").withColumn("__size", size)
+    spread = chunks.repartition(tasks, "sale_id", "__from", "__chunk").withColumn("__size", size)
     return spread.select(*SALE_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("__size").cast("int"))).alias(
         "__copy")).select(*SALE_COLUMNS)
 

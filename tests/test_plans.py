@@ -256,3 +256,12 @@ def test_sales_are_dealt_out_before_they_are_looked_up(spark, hot_star):
     fact, buyers, _ = hot_star
     orphans = plan(S.customer_orphans(fact, buyers))  # outermost first
     assert orphans.index("Join") < orphans.index("REPARTITION_BY_NUM")
+
+
+def test_sales_are_grouped_in_explicit_numbers_of_parts(spark, hot_star):
+    from strata.plans.sales import star as S
+
+    fact, buyers, products = hot_star
+    discarded = plan(S.discarded_sales(S.checked_sales(fact, buyers, products, names=False), source=fact))
+    by_sale = [line for line in discarded.split("\n") if "hashpartitioning(sale_id" in line]
+    assert len(by_sale) == 3 and all("REPARTITION_BY_NUM" in line for line in by_sale)
