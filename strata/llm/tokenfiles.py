@@ -30,17 +30,22 @@ from strata.session import scratch_root
 
 BLOCK_IDS = 1 << 22
 END = 1  # the id that ends each document
-REMEMBERED = 500_000  # words, and pieces of words, kept by a Python worker from one slice of text to the next
+REMEMBERED = 1_000_000  # words and pieces of words kept by a Python worker from one slice of text to the next
 
 
 #: The pieces into which the vocabulary's definition splits a text: letters L, numbers N and white space S.
 SPLIT = r"'(?:s|t|re|ve|m|ll|d)|[{L}]+|[{N}]|[^{S}{L}{N}]+"
-#: Words of Latin characters, which normalizing leaves alone but for lower case.
-PLAIN = re.compile("[\t-\r!-~\u00a1-\u012f\u0131-\u017f]+")
+#: Texts of Latin characters, which normalizing leaves alone but for white space and lower case.
+PLAIN = re.compile("[\t-\r -~\u00a1-\u012f\u0131-\u017f]+")
 PIECES = re.compile(SPLIT.format(**{kind: "".join(re.escape(c) for c in map(chr, range(0x180)) if regex.match(name, c))
                                     for kind, name in (("L", r"\p{L}"), ("N", r"\p{N}"), ("S", r"\s"))}))
 
 
+def plain(text: str) -> bool:
+    """Whether a text has Latin characters only, and no ``<|``, which starts a special token."""
+    return "<|" not in text and PLAIN.fullmatch(text) is not None
+
+
 class Pieces(dict):
     """The ids of a piece of a plain word in lower case, as little-endian 32-bit integers, merged by the library's model."""
 
@@ -48,10 +53,31 @@ class Pieces(dict):
         super().__init__()
         self.model = library.model
         self.characters = dict(enumerate(byte_characters()))
+        self.written = [i.to_bytes(4, "little") for i in range(library.get_vocab_size())]
 
     def __missing__(self, piece: str) -> bytes:
-        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
-        self[piece] = ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
+        written = self.written
+        self[piece] = ids = b"".join([written[token.id] for token in self.model.tokenize(letters)])
+        return ids
+
+
+class PlainWords(dict):
+    """The ids of a word of a plain text in lower case. Most words are one piece, or one with a mark after it."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        pieces = self.pieces
+        if word.isalpha():
+            ids = pieces[word]
+        elif word[:-1].isalpha() and not word[-1].isspace():
+            ids = pieces[word[:-1]] + pieces[word[-1]]
+        else:
+            ids = b"".join(map(pieces.__getitem__, PIECES.findall(word)))
+        self[word] = ids
         return ids
 
 
@@ -59,7 +85,8 @@ class Words(dict):
     """The ids of a word, as little-endian 32-bit integers, by the tokenizers library.
 
     The vocabulary drops white space, so a text's ids are those of its words one after the other, and each
-    different word is encoded once. Plain words are split here, and the library merges each different piece once.
+    different word is encoded once. Plain texts are put in lower case and split here, and the library merges each
+    different piece once.
     """
 
     def __init__(self, path: str):
@@ -69,22 +96,28 @@ class Words(dict):
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.pieces = Pieces(self.library)
+        self.plain = PlainWords(Pieces(self.library))
+        self.known = self, self.plain, self.plain.pieces
 
     def __missing__(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word) and "<|" not in word:  # which starts a special token
-            ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
+        if plain(word):
+            ids = self.plain[word.lower()]
         else:
             ids = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
+    def ids(self, text: str) -> bytes:
+        if plain(text):
+            return b"".join(map(self.plain.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        return b"".join(map(self.__getitem__, text.split(" ")))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        for known in (self, self.pieces):
-            if len(known) > REMEMBERED:
+        if sum(map(len, self.known)) > REMEMBERED:
+            for known in self.known:
                 known.clear()
         end = np.array([END], "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, text.split(" "))) + end if text else end for text in texts]
+        return [self.ids(text) + end if text else end for text in texts]
 
 
 @lru_cache(maxsize=1)

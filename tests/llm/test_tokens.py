@@ -62,3 +62,14 @@ def test_token_files_hold_documents_in_order(spark, tmp_path, monkeypatch):
         assert found[doc_id] == (start, ids.tobytes())
         assert zlib.crc32(found[doc_id][1]) == zlib.crc32(ids)
         start += len(ids)
+
+
+def test_words_beside_marks_and_line_breaks_are_kept_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, words = Tokenizer.from_file(path), tokenfiles.Words(path)
+    # Made-up texts in which every word of one kind stands before every one of the other.
+    names = ["".join(random.Random(i).choices("abcdefgh", k=9)) for i in range(40)]
+    every = [*(f"{a}.\n{b.title()}" for a in names[:20] for b in names[20:]), "it's a\tb\t c\r\n d² é!\x0b «ª» x1 \n\n", "don’t stop, it's\nfine."]
+    for text, found in zip(every, words.encode(every)):
+        assert np.frombuffer(found, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], ascii(text)
+    assert sum(map(len, (words, *(x for x in vars(words).values() if isinstance(x, dict))))) < 150
