op10_near_dedup: send only the texts and shingles that are needed

Symptom: grouping near duplicates shuffled 2988 MB for 0.51 GB of documents.
Evidence: all texts were sent three times, about 563 MB each: twice to pick out those of candidate pairs (12 % and 1 % of the documents), once to attach a component.
Fix: a bitmap of fixed size, 8 MB for any corpus, leaves out unwanted texts before the shuffle, and components are attached to the rare shingles of a text, not to the text.
Effect: at 0.6 GB of input CPU 925 -> 939 s, shuffle 3.67 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.44 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 169 -> 109 MB; at 6 GB of input CPU 7463 -> 6827 s, shuffle 45.89 -> 27.63 GB, spill 0.00 -> 0.00 GB, read 54.52 -> 54.52 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 726 -> 658 s, shuffle 1.27 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -34,6 +34,7 @@ REACH = 2  # rows before it in sorted order with which a set is compared
 SHINGLE = 5
 COUNTERS = 1 << 20  # for the frequency of shingles
 PARTS = 64  # in which the counters of all tasks are added up
+SLOTS = 1 << 26  # for the ids whose texts are wanted: 8 MB of bits at any size of the corpus
 
 
 def shingles(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
@@ -177,12 +178,27 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(run, "a long, b long")
 
 
+def wanted(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """Rows of ``docs`` (id, text) that may be among the ids of ``named``: all that are, and few others, found before any text is sent.
+
+    Each id marks one bit of a bitmap of fixed size, which goes to every task.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    marks = named.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("bucket")).where(
+        F.getbit(byte, (place % 8).cast("int")) == 1).select("id", "text")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) of row numbers whose full sets have ``percent`` of their union in common, at least."""
     pairs = stored(pairs, "pairs")
-    # The ids grow with the corpus, so they are never broadcast, and the plan is the same at any size.
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
-    texts = stored(docs.select(F.col("row").alias("id"), "text").join(named, "id", "left_semi"), "texts")
+    # The ids grow with the corpus, so they are never broadcast themselves, and the plan is the same at any size.
+    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = wanted(docs.select(F.col("row").alias("id"), "text"), named)
+    texts = stored(texts.join(named.hint("merge"), "id"), "texts")  # Spark would move a semi join to before the bitmap's
     both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
 
@@ -269,27 +285,33 @@ def missing(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     bits = max(6, (text_bytes(docs) >> 25).bit_length())  # hash ranges: 64 at least, then one for each 32 MB of text
 
     def rarest(batches):
+        """The rare shingles by which a set may be found, 40 bits of each: far less to send than the text."""
         for batch in slices(batches):
-            hashes, lengths, firsts = [], [], []
+            found = []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 own = shingles(text)
-                n = len(own)
-                first = n + 1 + -2 * percent * n // (100 + percent)  # a larger set has the rest of n in common, at least
-                every = n + 1 + -percent * n // 100  # and a smaller one
+                every = len(own) + 1 + -percent * len(own) // 100  # a smaller set has the rest in common, at least
                 order = np.argsort(counts.value[(own % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")[:every]
-                hashes.append(own[order])
-                firsts.append(np.arange(len(order)) < first)
-                lengths.append(len(order))
-            hashes, firsts = np.concatenate(hashes), np.concatenate(firsts)
+                found.append(planes(own[order] >> np.uint64(24), 5))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.binary())], ["row", "rare"])
+
+    def dealt(batches):
+        for batch in slices(batches, "rare"):
+            found = [from_planes(x, 5) for x in batch.column("rare").to_pylist()]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            n = batch.column("n_shingles").to_numpy()
+            first = n + 1 + -2 * percent * n // (100 + percent)  # a larger set has the rest of n in common, at least
+            firsts = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) < np.repeat(first, lengths)
             ids, own = (np.repeat(batch.column(c).to_numpy(), lengths) for c in ("row", "component"))
+            hashes = np.concatenate(found)
             order = np.argsort(hashes)
             hashes, ids, own = hashes[order], 2 * ids[order] + firsts[order], own[order]
-            buckets = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+            buckets = hashes >> (40 - bits)
             cuts = [*np.flatnonzero(np.diff(buckets, prepend=-1)).tolist(), len(hashes)]
             spans = list(zip(cuts, cuts[1:]))
             yield pa.RecordBatch.from_arrays([
                 pa.array([buckets[a] for a, _ in spans], pa.int64()),
-                pa.array([planes(hashes[a:b] >> np.uint64(24), 5) for a, b in spans], pa.binary()),
+                pa.array([planes(hashes[a:b], 5) for a, b in spans], pa.binary()),
                 *(pa.array([planes(x[a:b]) for a, b in spans], pa.binary()) for x in (ids, own ^ (ids >> 1)))],
                 ["bucket", "hashes", "ids", "groups"])
 
@@ -317,8 +339,9 @@ def missing(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    rows = docs.select("row", "text").join(sets.select(F.col("id").alias("row"), "component"), "row").mapInArrow(
-        rarest, "bucket long, hashes binary, ids binary, groups binary")
+    rare = docs.select("row", "text").mapInArrow(rarest, "row long, rare binary")
+    rows = rare.join(sets.select(F.col("id").alias("row"), "component", "n_shingles"), "row").mapInArrow(
+        dealt, "bucket long, hashes binary, ids binary, groups binary")
     met = stored(rows.groupBy("bucket").applyInArrow(meet, "bucket long, id long, entries binary"), "met")
     return met.join(sets.hint("merge"), "id").groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 

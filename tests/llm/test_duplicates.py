@@ -91,6 +91,17 @@ def test_no_link_is_missed_among_documents_almost_alike(spark):
     assert len(set(expected)) < 450 and found == dict(enumerate(expected))
 
 
+def test_only_wanted_texts_are_sent(spark):
+    docs = spark.range(20_000).selectExpr("id * 8589934592 + id AS id", "cast(id AS string) AS text")
+    named = docs.where("text % 40 = 7").select("id")
+    found = near.wanted(docs, named)
+    assert found.join(named, "id", "left_semi").count() == 500
+    assert found.count() < 550  # a few may share a bit with a wanted one
+    assert near.wanted(docs, named.limit(0)).count() == 0
+    plan = near.wanted(docs, named).join(named.distinct().hint("merge"), "id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+
+
 def test_frequencies_count_the_shingles_of_every_row(spark):
     texts = [None, "", *(" ".join(prose(40 + k, 30, 12)) for k in range(40))]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "row long, text string").repartition(3)
